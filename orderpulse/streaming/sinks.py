@@ -55,3 +55,50 @@ def latest_snapshot(spark: SparkSession, out_dir: str, fmt: str = "parquet", sch
 
 def tag_with_batch(df: DataFrame, batch_id: int, name: str = "batch_id") -> DataFrame:
     return df.withColumn(name, F.lit(batch_id).cast("bigint"))
+
+
+class KeyedSnapshotTable:
+    """A keyed table stored as numbered, immutable snapshots ``<path>/v=<n>``.
+
+    Version ``n`` is written from the newest version below ``n`` plus the
+    rows of batch ``n``, so rewriting version ``n`` after a failure gives the
+    same table, and readers of an older version are never disturbed. Writing
+    a version rewrites the table; a lakehouse format's MERGE would rewrite only
+    the files holding touched keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_id"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in fs.list_children(self.spark, self.path, dirs=True):
+            k, _, v = name.partition("=")
+            if k == "v" and v.isdigit() and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out.append(int(v))
+        return sorted(out)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version (below ``before`` if given), or None."""
+        found = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(f"{self.path}/v={found[-1]}") if found else None
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+    def upsert(self, rows: DataFrame, version: int, merge=None) -> DataFrame:
+        """Write version ``version``: known keys updated from ``rows``, new keys inserted.
+
+        ``merge(previous, rows)`` may replace the default rule (rows win).
+        """
+        previous = self.read(before=version)
+        if previous is None:
+            merged = rows
+        elif merge is not None:
+            merged = merge(previous, rows)
+        else:
+            merged = previous.join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
+        self.write(merged, version)
+        return merged
