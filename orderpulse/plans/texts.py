@@ -34,8 +34,8 @@ _typed = ",\n  ".join(
     for i, (name, t, pat) in enumerate(_LINE_CHECKS))
 _all_present = " AND ".join(f"{name} IS NOT NULL" for name, _, _ in _LINE_CHECKS)
 _PARSED_LINES_SQL = f"""
-WITH s AS (SELECT line_id, input_number, value, string_split(value, ',') AS p FROM line_text),
-t AS (SELECT line_id, input_number, value, len(p) >= 5 AS enough,
+WITH s AS (SELECT line_id, input_number, received_ts, value, string_split(value, ',') AS p FROM line_text),
+t AS (SELECT line_id, input_number, received_ts, value, len(p) >= 5 AS enough,
   {_typed}
   FROM s),
 v AS (SELECT *, coalesce(enough AND {_all_present}, false) AS valid FROM t)

@@ -69,28 +69,53 @@ def country_window_totals_stream(lines: DataFrame, headers: DataFrame, size: str
                                  header_watermark: str | None = None) -> DataFrame:
     """Stream-stream join of lines to headers, then quantity per ship country and window.
 
-    Only lines carry a watermark unless ``header_watermark`` is given; there is
-    no time bound between the sides, so join state is kept for the whole run
-    and a pair is found whichever side arrives first. Append mode emits each
-    window once, after the watermark passes its end.
+    There is no time bound between the sides, so join state is kept for the
+    whole run and a pair is found whichever side arrives first. Append mode
+    emits each window once, after the watermark passes its end; a pair whose
+    window had already closed when it appeared is dropped there.
+
+    With only a line watermark, the watermark follows every line's time, and
+    lateness is judged only per window. Spark's join would also discard late
+    input rows, so the join runs on unwatermarked inputs and the watermark is
+    declared on the union of the pairs with one marker row per line (no
+    country, no quantity); groups holding nothing but markers are removed
+    after aggregation. With ``header_watermark`` each input carries its own
+    watermark and the join's own lateness rules apply.
     """
-    l = lines.withWatermark("entry_ts", watermark)
-    h = headers
+    window = time_window("entry_ts", size, slide).alias("window")
     if header_watermark:
-        h = h.withColumnRenamed("entry_ts", "header_ts").withWatermark("header_ts", header_watermark)
-    joined = line_order_join(l, h)
-    return joined.groupBy("ship_country", time_window("entry_ts", size, slide).alias("window")) \
-        .agg(quantity_sum().alias("sum_quantity")) \
+        l = lines.withWatermark("entry_ts", watermark)
+        h = headers.withColumnRenamed("entry_ts", "header_ts").withWatermark("header_ts", header_watermark)
+        joined = line_order_join(l, h)
+        return joined.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity")) \
+            .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
+    pairs = line_order_join(lines, headers).select("ship_country", "quantity", "entry_ts", F.lit(1).alias("is_pair"))
+    markers = lines.select(F.lit(None).cast("string").alias("ship_country"), F.lit(None).cast("int").alias("quantity"),
+                           "entry_ts", F.lit(0).alias("is_pair"))
+    timed = pairs.unionByName(markers).withWatermark("entry_ts", watermark)
+    totals = timed.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity"),
+                                                       F.max("is_pair").alias("has_pair"))
+    return totals.where(F.col("has_pair") == 1) \
         .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
 
 
 def line_order_join_stream(lines: DataFrame, headers: DataFrame, watermark: str = "5 seconds",
                            header_watermark: str | None = None) -> DataFrame:
-    """Stream-stream inner join on order_id without a time bound (state kept for the run)."""
-    l = lines.withWatermark("entry_ts", watermark)
-    h = headers
-    if header_watermark:
-        h = h.withColumnRenamed("entry_ts", "header_ts").withWatermark("header_ts", header_watermark)
+    """Stream-stream inner join on order_id without a time bound (state kept for the run).
+
+    Spark's join discards input rows older than a watermark it sees on its
+    inputs, which without a time bound would lose pairs. With one watermark
+    it is declared on the join's output, where it travels downstream on
+    ``entry_ts``. With a watermark on each input, each is declared on its
+    own side and the event-time columns enter the join without the watermark
+    mark, so every pair is kept while the query's watermark is the lower of
+    the two.
+    """
+    if not header_watermark:
+        return line_order_join(lines, headers).withWatermark("entry_ts", watermark)
+    l = lines.withWatermark("entry_ts", watermark) \
+        .select("order_id", "quantity", F.col("entry_ts").alias("entry_ts", metadata={}))
+    h = headers.withWatermark("entry_ts", header_watermark).select("order_id", "ship_country", "employee_id")
     return line_order_join(l, h)
 
 

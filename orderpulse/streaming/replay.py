@@ -64,17 +64,34 @@ def run_available(start: Callable[[], StreamingQuery]) -> list[dict]:
     return list(query.recentProgress)
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[], StreamingQuery],
-           batches: Sequence[int] | None = None) -> list[dict]:
-    """Publish each batch to every feed and drain the query after each; returns all progress."""
+           batches: Sequence[int] | None = None, flush: bool = True) -> list[dict]:
+    """Publish each batch to every feed and drain the query after each; returns all progress.
+
+    While batches are fed, Spark's extra no-data batches are switched off, so
+    each delivery batch is one micro-batch exactly as when a backlog is read
+    one batch per trigger: rows are judged late against the watermark of the
+    batch before the previous one. With ``flush`` the run of the last batch
+    may add the no-data batch that closes what its watermark allows, as a
+    live trigger would.
+    """
     if batches is None:
         found = set()
         for feed in feeds:
             found.update(staged_batches(spark, feed))
         batches = sorted(found)
     progress = []
-    for b in batches:
-        for feed in feeds:
-            publish(spark, feed, b)
-        progress.extend(run_available(start))
+    saved = spark.conf.get(NO_DATA_BATCHES, "true")
+    try:
+        for i, b in enumerate(batches):
+            last = i == len(batches) - 1
+            spark.conf.set(NO_DATA_BATCHES, "true" if (last and flush) else "false")
+            for feed in feeds:
+                publish(spark, feed, b)
+            progress.extend(run_available(start))
+    finally:
+        spark.conf.set(NO_DATA_BATCHES, saved)
     return progress
