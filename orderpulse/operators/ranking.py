@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.session import shared_root
+
 
 def smallest_distinct(df: DataFrame, col: str, n: int) -> DataFrame:
     """The ``n`` smallest distinct non-null values of an integer column (all if fewer).
@@ -53,6 +55,7 @@ def with_positions(df: DataFrame, order: list[Column], position_col: str = "posi
     ordered = df.orderBy(*order) \
         .withColumn("_part", F.spark_partition_id()) \
         .withColumn("_row", F.monotonically_increasing_id())
+    shared_root(df.sparkSession)  # checkpoints go to the shared folder
     ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

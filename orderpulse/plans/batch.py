@@ -7,7 +7,7 @@ DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.windows import expand_windows, time_window, window_bounds
@@ -40,10 +40,26 @@ def lowest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 LOWEST_ORDERS_SQL = "SELECT DISTINCT order_id FROM order_records ORDER BY order_id LIMIT 100"
 
 
+def lines_of_orders(lines: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
+    """Lines whose order is (``keep``) or is not in ``ids``, a set of at most a few hundred ids.
+
+    The id set is broadcast (its size is bounded by construction). For the
+    semi-join its smallest and largest ids also bound ``order_id`` in the scan,
+    so Parquet row groups outside that range are skipped.
+    """
+    if not keep:
+        return lines.join(F.broadcast(ids), "order_id", "left_anti")
+    lo, hi = ids.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is None:
+        return lines.limit(0)
+    bounded = lines.where(F.col("order_id").between(lo, hi))
+    return bounded.join(F.broadcast(ids), "order_id", "left_semi")
+
+
 def lowest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the 100 lowest orders: a semi-join against a list of at most 100 ids."""
-    ids = lowest_orders(spark, data_dir)
-    return tables.order_lines(spark, data_dir).join(F.broadcast(ids), "order_id", "left_semi")
+    ids = lowest_orders(spark, data_dir).persist()
+    return lines_of_orders(tables.order_lines(spark, data_dir), ids)
 
 
 LOWEST_ORDER_LINES_SQL = """
@@ -55,7 +71,7 @@ WHERE order_id IN (SELECT DISTINCT order_id FROM order_records ORDER BY order_id
 def delete_lowest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the lines of the 100 lowest orders, written as a new snapshot of the lines table."""
     ids = lowest_orders(spark, data_dir)
-    kept = tables.order_lines(spark, data_dir).join(F.broadcast(ids), "order_id", "left_anti")
+    kept = lines_of_orders(tables.order_lines(spark, data_dir), ids, keep=False)
     snapshot = f"{run_folder(spark, 'order_lines_snapshot')}/order_lines"
     kept.write.parquet(snapshot)
     return spark.read.parquet(snapshot).select(*LINE_COLUMNS)
@@ -297,3 +313,41 @@ r AS (SELECT *, row_number() OVER (PARTITION BY window_start, order_id ORDER BY
 SELECT window_start, window_end, order_id, CAST(q AS BIGINT) AS quantity, product_id, unit_price, discount, entry_ts
 FROM r WHERE r = 1
 """
+
+
+def late_lines(spark: SparkSession, data_dir: str, size_s: int = 10, delay_s: int = 5) -> DataFrame:
+    """The lines a product-window stream with a watermark would drop as late.
+
+    Batches are replayed in ascending order, one micro-batch each; a line of
+    the batch at position p is late when its ``size_s`` window ends at or
+    before the greatest entry time of the batches up to position p - 2, less
+    ``delay_s`` (Spark judges lateness against the previous batch's
+    watermark). The per-batch bounds are one row per delivery batch, so they
+    are broadcast to the lines.
+    """
+    use_utc(spark)
+    lines = tables.order_lines(spark, data_dir)
+    per_batch = lines.groupBy("input_number").agg(F.max("entry_ts").alias("batch_max"))
+    ordered = Window.orderBy("input_number")
+    seen = per_batch.select(
+        "input_number",
+        F.max("batch_max").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("seen"))
+    bounds = seen.select("input_number",
+                         (F.lag("seen", 2).over(ordered) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("late_at"))
+    window = time_window("entry_ts", f"{size_s} seconds")
+    return lines.join(F.broadcast(bounds), "input_number") \
+        .select(*LINE_COLUMNS, window.start.alias("window_start"), window.end.alias("window_end"), "late_at") \
+        .where(F.col("window_end") <= F.col("late_at"))
+
+
+LATE_LINES_SQL = """
+WITH bm AS (SELECT input_number, max(entry_ts) AS batch_max FROM order_lines GROUP BY input_number),
+seen AS (SELECT input_number, max(batch_max) OVER (ORDER BY input_number ROWS UNBOUNDED PRECEDING) AS seen FROM bm),
+bounds AS (SELECT input_number, lag(seen, 2) OVER (ORDER BY input_number) - INTERVAL 5 SECOND AS late_at FROM seen),
+w AS (SELECT l.*, make_timestamp(epoch_us(l.entry_ts) // 10000000 * 10000000) AS window_start,
+             make_timestamp(epoch_us(l.entry_ts) // 10000000 * 10000000 + 10000000) AS window_end, b.late_at
+      FROM order_lines l JOIN bounds b USING (input_number))
+SELECT order_id, product_id, unit_price, quantity, discount, input_number, entry_ts, window_start, window_end,
+       late_at
+FROM w WHERE window_end <= late_at
+"""

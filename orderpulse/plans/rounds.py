@@ -12,7 +12,7 @@ from orderpulse.operators.changelog import total_changelog
 from orderpulse.operators.headers import latest_by_key
 from orderpulse.schemas import LINE_VALUES, ORDER_LINES, RECORD_COLUMNS
 from orderpulse.session import run_folder, use_utc
-from orderpulse.sources import files, tables
+from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
 from orderpulse.streaming.replay import replay
 
@@ -143,15 +143,20 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_header_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header deliveries merged batch by batch into a keyed orders table, one current row per order."""
     run = run_folder(spark, "order_header_latest")
-    records = tables.order_records(spark, data_dir)
+    # Deliveries are split by batch in one pass, so each upsert reads only its own batch.
+    staged = f"{run}/deliveries"
+    tables.order_records(spark, data_dir).withColumn("batch", F.col("input_number")) \
+        .write.partitionBy("batch").parquet(staged)
     table = sinks.KeyedSnapshotTable(spark, f"{run}/orders", "order_id")
-    batches = sorted(r[0] for r in records.select("input_number").distinct().collect())
+    batches = sorted(int(n.split("=", 1)[1]) for n in fs.list_children(spark, staged, dirs=True)
+                     if n.startswith("batch="))
 
     def merge(previous: DataFrame, rows: DataFrame) -> DataFrame:
         return latest_by_key(previous.unionByName(rows))
 
     for version, b in enumerate(batches):
-        table.upsert(latest_by_key(records.where(F.col("input_number") == b)), version, merge)
+        delivery = spark.read.parquet(f"{staged}/batch={b}").select(*RECORD_COLUMNS)
+        table.upsert(latest_by_key(delivery), version, merge)
     return table.read().select(*RECORD_COLUMNS)
 
 

@@ -120,8 +120,8 @@ def line_order_join_stream(lines: DataFrame, headers: DataFrame, watermark: str
 
 
 def headers_from_text_stream(text: DataFrame) -> DataFrame:
-    """Valid order headers parsed from a stream of header-dialect lines."""
-    parsed = parse_headers(text, keep=())
+    """Order headers parsed from a stream of header-dialect lines (empty numbers read as null)."""
+    parsed = parse_headers(text, keep=(), null_numbers=True)
     return parsed.where("valid").drop("valid")
 
 

@@ -26,9 +26,25 @@ CASES = [
     ("country_windows_by_total", batch.country_windows_by_total, batch.COUNTRY_WINDOWS_BY_TOTAL_SQL),
     ("order_first_line_reduce", batch.order_first_line_reduce, batch.ORDER_FIRST_LINE_REDUCE_SQL),
     ("order_sliding_reduce", batch.order_sliding_reduce, batch.ORDER_SLIDING_REDUCE_SQL),
+    ("late_lines", batch.late_lines, batch.LATE_LINES_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_data(spark, odd_dir, name, job, sql):
     assert_same_bag(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_late_lines_are_what_the_stream_drops(spark, small_dir):
+    """Stream result plus the late lines' windows equals every closed window's full total."""
+    from pyspark.sql import functions as F
+    from orderpulse.plans import streams
+    kept = streams.late_line_drop(spark, small_dir)
+    late = batch.late_lines(spark, small_dir)
+    closed_at = kept.agg(F.max("window_end")).first()[0]
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    full = lines.groupBy(F.window("entry_ts", "10 seconds").alias("w"), "product_id") \
+        .agg(F.sum("quantity").alias("q")).where(F.col("w.end") <= closed_at)
+    kept_total = kept.agg(F.sum("sum_quantity")).first()[0] or 0
+    late_total = late.where(F.col("window_end") <= closed_at).agg(F.sum("quantity")).first()[0] or 0
+    assert kept_total + late_total == full.agg(F.sum("q")).first()[0]
