@@ -24,9 +24,13 @@ LOWEST_ORDER_COUNT = 100
 LARGE_QUANTITY = 35
 
 
+BULK_ORDERS_VIEW_NAME = "bulk_orders"
+
+
 def large_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with quantity over 35, the bulk-orders selection."""
-    return agg.large_lines(tables.order_lines(spark, data_dir), LARGE_QUANTITY)
+    """Lines with quantity over 35, registered as the bulk-orders selection view and read through it."""
+    agg.large_lines(tables.order_lines(spark, data_dir), LARGE_QUANTITY).createOrReplaceTempView(BULK_ORDERS_VIEW_NAME)
+    return spark.table(BULK_ORDERS_VIEW_NAME)
 
 
 LARGE_LINES_SQL = "SELECT * FROM order_lines WHERE quantity > 35"

@@ -46,3 +46,31 @@ def test_processing_time_windows_cover_every_line(spark, small_dir):
     out = streams.processing_time_product_windows(spark, small_dir)
     total = spark.read.parquet(f"{small_dir}/order_lines.parquet").agg(F.sum("quantity")).first()[0]
     assert out.agg(F.sum("sum_quantity")).first()[0] == 2 * total
+
+
+def test_flagship_rows_come_sorted_by_window_start(spark, small_dir):
+    rows = streams.product_window_totals_stream(spark, small_dir).collect()
+    starts = [r.window_start for r in rows]
+    assert starts == sorted(starts)
+
+
+def test_live_product_totals_pick_up_new_files(spark, small_dir, scratch):
+    """The long-running job refreshes its snapshot as files land in the watched folder."""
+    from orderpulse.sources import files as src
+    from orderpulse.streaming import live, sinks
+    from orderpulse.streaming.replay import Feed, publish
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    feed = Feed(f"{scratch}/staging", f"{scratch}/in")
+    src.write_line_csv_by_batch(lines, feed.staging)
+    publish(spark, feed, 0)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    query = live.start_product_totals(spark, feed.landing, out, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+        publish(spark, feed, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    snapshot = sinks.latest_snapshot(spark, out)
+    want = lines.where("input_number <= 1").agg(F.sum("quantity")).first()[0]
+    assert snapshot.agg(F.sum("sum_quantity")).first()[0] == 2 * want
