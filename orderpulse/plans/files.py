@@ -130,7 +130,7 @@ def large_line_hop_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(HOP_RESULT)
 
 
-# --- reference SQL -------------------------------------------------------------------
+# --- SQL statements of the results -------------------------------------------------------------------
 
 LINE_CSV_TABLE_SQL = "SELECT * FROM order_lines"
 TEXT_FILE_LINES_SQL = "SELECT regexp_replace(value, '\\r$', '') AS value FROM line_text"

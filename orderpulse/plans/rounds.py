@@ -219,7 +219,7 @@ def order_append_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("order_id", "round_no", "product_id", "unit_price", "quantity", "discount")
 
 
-# --- reference SQL -------------------------------------------------------------------
+# --- SQL statements of the results -------------------------------------------------------------------
 # Change rounds folded per distinct line: count after round r is
 # greatest(0, count after r-1 + inserts in r - deletes in r), for rounds 1..5.
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.format import header_line, total_line
+from orderpulse.functions.format import total_line
 from orderpulse.operators.aggregates import quantity_sum
-from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_HEADER_FIELDS, ORDER_LINES, ORDER_RECORDS
+from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECORDS
 from orderpulse.session import run_folder, use_utc
 from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
-from orderpulse.streaming.replay import Feed, replay, run_available, staged_batches
+from orderpulse.streaming.replay import Feed, replay, staged_batches
 
 AVAILABLE_NOW = {"availableNow": True}
 # Rolling text output: a new file at least every 10 KiB; a line of two 64-bit
@@ -326,17 +326,8 @@ def text_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-__all__ = [
-    "product_window_totals_stream", "checkpoint_restart", "processing_time_product_windows", "late_line_drop",
-    "country_window_totals_stream", "country_window_totals_two_watermarks", "line_order_stream_join",
-    "line_order_join_two_watermarks", "arrival_stamp", "batch_tagged_lines", "large_line_csv_sink",
-    "line_csv_stream_read", "product_running_totals", "top_product_arrival_totals",
-    "monotonic_watermark_windows", "order_window_text_files", "text_line_stream", "run_available",
-    "header_line", "ORDER_HEADER_FIELDS",
-]
 
-
-# --- reference SQL -------------------------------------------------------------------
+# --- SQL statements of the results -------------------------------------------------------------------
 # Complete mode ignores the watermark, so the final snapshot is the batch result.
 
 def _windows(ts: str, size_s: int, slide_s: int) -> tuple[str, str, str]:

@@ -16,7 +16,6 @@ from orderpulse.functions.parse import parse_headers, parse_line_columns
 from orderpulse.functions.windows import second_label, time_window, window_bounds
 from orderpulse.operators.aggregates import large_lines, quantity_sum
 from orderpulse.operators.joins import line_order_join
-from orderpulse.streaming import sinks
 
 
 def start(df: DataFrame, mode: str, checkpoint: str, trigger: dict, fmt: str | None = None,
@@ -159,10 +158,3 @@ def arrival_stamped(lines: DataFrame) -> DataFrame:
     """Every row stamped with the processing time of its micro-batch."""
     return lines.withColumn("arrival_ts", F.current_timestamp())
 
-
-__all__ = [
-    "start", "product_window_totals_stream", "processing_time_windows_stream",
-    "country_window_totals_stream", "line_order_join_stream", "headers_from_text_stream",
-    "parsed_line_text_stream", "order_window_totals_from_text", "line_count_windows",
-    "large_lines_stream", "arrival_stamped", "sinks",
-]

@@ -32,8 +32,8 @@ def test_matches_sql(spark, odd_dir, name, job, sql):
     assert_same_bag(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_header_latest_matches_sql_on_small_data(spark, small_dir):
-    assert_same_bag(rounds.order_header_latest(spark, small_dir), small_dir, rounds.ORDER_HEADER_LATEST_SQL)
+def test_header_latest_matches_sql(spark, odd_dir):
+    assert_same_bag(rounds.order_header_latest(spark, odd_dir), odd_dir, rounds.ORDER_HEADER_LATEST_SQL)
 
 
 def test_header_latest_has_one_row_per_order(spark, odd_dir):
