@@ -69,18 +69,21 @@ def apply_rounds(counts: DataFrame, changes: DataFrame) -> DataFrame:
 def effective_deltas(counts: DataFrame, changes: DataFrame) -> DataFrame:
     """Net change in copies per (line, round) after clamping: ``delta = after - before``.
 
-    Only lines named by a change are looked up in ``counts`` (a null-safe
-    join), so a refresh reads no base rows that no change touches beyond the
-    lookup itself.
+    Only lines named by a change are looked up in ``counts``: a null-safe
+    semi-join against the touched lines (adaptive execution broadcasts them
+    when they measure small), so the count table is read once and only the
+    touched rows move on to be grouped with their steps.
     """
     steps = round_steps(changes).groupBy(*LINE_VALUES).agg(
         F.collect_list(F.struct("round_no", "ins", "dels").cast(STEP_TYPE)).alias("steps"))
-    c = counts.alias("c")
-    s = steps.alias("s")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in LINE_VALUES]
-    joined = s.join(c, cond, "left").select(
-        *[F.col(f"s.{k}").alias(k) for k in LINE_VALUES],
-        F.coalesce(F.col("c.copies"), F.lit(0)).alias("start"), F.col("s.steps").alias("steps"))
+    touched = steps.select(*[F.col(k).alias(f"_t_{k}") for k in LINE_VALUES])
+    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in LINE_VALUES]
+    found = counts.join(touched, cond, "left_semi").select(
+        *LINE_VALUES, F.col("copies").cast("bigint").alias("start"),
+        F.lit(None).cast(f"array<{STEP_TYPE}>").alias("steps"))
+    pending = steps.select(*LINE_VALUES, F.lit(0).cast("bigint").alias("start"), "steps")
+    joined = found.unionByName(pending).groupBy(*LINE_VALUES).agg(
+        F.sum("start").alias("start"), F.first("steps", ignorenulls=True).alias("steps"))
     history = joined.select(*LINE_VALUES, F.explode(_fold(F.col("start"), F.col("steps"))["h"]).alias("r"))
     return history.select(*LINE_VALUES, F.col("r.round_no").alias("round_no"),
                           (F.col("r.after") - F.col("r.before")).alias("delta")) \
