@@ -17,7 +17,7 @@ from orderpulse.operators.joins import (country_totals_current, country_window_t
 from orderpulse.operators.ranking import smallest_distinct, with_positions
 from orderpulse.operators.reduce import first_line_reduce
 from orderpulse.schemas import LINE_COLUMNS
-from orderpulse.session import run_folder, use_utc
+from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import tables
 
 LOWEST_ORDER_COUNT = 100
@@ -27,6 +27,7 @@ LARGE_QUANTITY = 35
 BULK_ORDERS_VIEW_NAME = "bulk_orders"
 
 
+@utc_job
 def large_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with quantity over 35, registered as the bulk-orders selection view and read through it."""
     agg.large_lines(tables.order_lines(spark, data_dir), LARGE_QUANTITY).createOrReplaceTempView(BULK_ORDERS_VIEW_NAME)
@@ -36,6 +37,7 @@ def large_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 LARGE_LINES_SQL = "SELECT * FROM order_lines WHERE quantity > 35"
 
 
+@utc_job
 def lowest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 lowest distinct order ids among the order headers."""
     return smallest_distinct(tables.order_records(spark, data_dir), "order_id", LOWEST_ORDER_COUNT)
@@ -60,6 +62,7 @@ def lines_of_orders(lines: DataFrame, ids: DataFrame, keep: bool = True) -> Data
     return bounded.join(F.broadcast(ids), "order_id", "left_semi")
 
 
+@utc_job
 def lowest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the 100 lowest orders: a semi-join against a list of at most 100 ids."""
     ids = lowest_orders(spark, data_dir).persist()
@@ -72,6 +75,7 @@ WHERE order_id IN (SELECT DISTINCT order_id FROM order_records ORDER BY order_id
 """
 
 
+@utc_job
 def delete_lowest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the lines of the 100 lowest orders, written as a new snapshot of the lines table."""
     ids = lowest_orders(spark, data_dir)
@@ -87,6 +91,7 @@ WHERE order_id NOT IN (SELECT DISTINCT order_id FROM order_records ORDER BY orde
 """
 
 
+@utc_job
 def order_quantity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity per order."""
     return agg.totals_by(tables.order_lines(spark, data_dir), ["order_id"], "quantity")
@@ -97,6 +102,7 @@ SELECT order_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM order_lines GROU
 """
 
 
+@utc_job
 def product_quantity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per product that carry a quantity."""
     return agg.count_present_by(tables.order_lines(spark, data_dir), "product_id", "quantity")
@@ -105,6 +111,7 @@ def product_quantity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_QUANTITY_COUNTS_SQL = "SELECT product_id, count(quantity) AS cnt FROM order_lines GROUP BY product_id"
 
 
+@utc_job
 def max_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest order id of the order headers."""
     return agg.max_value(tables.order_records(spark, data_dir), "order_id", "max_order_id")
@@ -113,6 +120,7 @@ def max_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_ORDER_ID_SQL = "SELECT max(order_id) AS max_order_id FROM order_records"
 
 
+@utc_job
 def product_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per product and delivery batch (the batch stands for its arrival stamp)."""
     return agg.totals_by(tables.order_lines(spark, data_dir), ["product_id", "input_number"])
@@ -126,6 +134,7 @@ FROM order_lines GROUP BY product_id, input_number
 PRODUCT_COUNT_VIEW_NAME = "ordered_item_count"
 
 
+@utc_job
 def product_count_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered-item-count view, registered under its name and read back through it."""
     view = agg.count_and_total_by(tables.order_lines(spark, data_dir), ["product_id"])
@@ -139,6 +148,7 @@ FROM order_lines GROUP BY product_id
 """
 
 
+@utc_job
 def orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that have lines but no header, with their line count and quantity."""
     return orphan_orders(tables.order_lines(spark, data_dir), tables.order_records(spark, data_dir))
@@ -151,6 +161,7 @@ GROUP BY order_id
 """
 
 
+@utc_job
 def country_quantity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line count and quantity per ship country, each line against its order's current header."""
     return country_totals_current(tables.order_lines(spark, data_dir), tables.order_records(spark, data_dir))
@@ -168,6 +179,7 @@ FROM order_lines l JOIN current c USING (order_id) GROUP BY c.ship_country
 """
 
 
+@utc_job
 def line_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line paired with every header row of its order."""
     return join_lines(tables.order_lines(spark, data_dir), tables.order_records(spark, data_dir))
@@ -187,9 +199,9 @@ def _window_sql(size_s: int, slide_s: int) -> tuple[str, str, str]:
     return f", range(0, {n}) AS r(k)", start, end
 
 
+@utc_job
 def product_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per product in 20-second windows every 10 seconds."""
-    use_utc(spark)
     lines = tables.order_lines(spark, data_dir)
     return lines.groupBy(time_window("entry_ts", "20 seconds", "10 seconds").alias("window"), "product_id") \
         .agg(agg.quantity_sum().alias("sum_quantity")) \
@@ -204,9 +216,9 @@ FROM order_lines{_W20[0]} GROUP BY ALL
 """
 
 
+@utc_job
 def order_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per order in 30-second windows every 10 seconds."""
-    use_utc(spark)
     lines = tables.order_lines(spark, data_dir)
     return lines.groupBy(time_window("entry_ts", "30 seconds", "10 seconds").alias("window"), "order_id") \
         .agg(agg.quantity_sum().alias("sum_quantity")) \
@@ -221,9 +233,9 @@ FROM order_lines{_W30[0]} GROUP BY ALL
 """
 
 
+@utc_job
 def order_tumbling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per order in disjoint 20-second windows."""
-    use_utc(spark)
     lines = tables.order_lines(spark, data_dir)
     return lines.groupBy(time_window("entry_ts", "20 seconds").alias("window"), "order_id") \
         .agg(agg.quantity_sum().alias("sum_quantity")) \
@@ -238,9 +250,9 @@ FROM order_lines{_T20[0]} GROUP BY ALL
 """
 
 
+@utc_job
 def line_window_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line once per 20-second window (every 10 seconds) that contains it."""
-    use_utc(spark)
     return expand_windows(tables.order_lines(spark, data_dir), "entry_ts", "20 seconds", "10 seconds",
                           ["order_id", "product_id", "quantity", "entry_ts"])
 
@@ -251,9 +263,9 @@ FROM order_lines{_W20[0]}
 """
 
 
+@utc_job
 def country_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per ship country in 30-second windows every 15 seconds over line-header pairs."""
-    use_utc(spark)
     return country_window_totals(tables.order_lines(spark, data_dir), tables.order_records(spark, data_dir))
 
 
@@ -267,6 +279,7 @@ GROUP BY ALL
 """
 
 
+@utc_job
 def country_windows_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country window totals numbered from the largest total down."""
     totals = country_sliding_totals(spark, data_dir)
@@ -284,6 +297,7 @@ FROM t
 """
 
 
+@utc_job
 def order_first_line_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order folded into one record: summed quantity plus its first line's fields."""
     return first_line_reduce(tables.order_lines(spark, data_dir), ["order_id"])
@@ -299,9 +313,9 @@ SELECT order_id, CAST(q AS BIGINT) AS quantity, product_id, unit_price, discount
 """
 
 
+@utc_job
 def order_sliding_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order and 30-second window every 10 seconds: summed quantity plus the window's first line."""
-    use_utc(spark)
     lines = tables.order_lines(spark, data_dir)
     out = first_line_reduce(lines, [time_window("entry_ts", "30 seconds", "10 seconds").alias("window"), "order_id"])
     return out.select(*window_bounds(), "order_id", "quantity", "product_id", "unit_price", "discount", "entry_ts")
@@ -319,6 +333,7 @@ FROM r WHERE r = 1
 """
 
 
+@utc_job
 def late_lines(spark: SparkSession, data_dir: str, size_s: int = 10, delay_s: int = 5) -> DataFrame:
     """The lines a product-window stream with a watermark would drop as late.
 
@@ -329,7 +344,6 @@ def late_lines(spark: SparkSession, data_dir: str, size_s: int = 10, delay_s: in
     watermark). The per-batch bounds are one row per delivery batch, so they
     are broadcast to the lines.
     """
-    use_utc(spark)
     lines = tables.order_lines(spark, data_dir)
     per_batch = lines.groupBy("input_number").agg(F.max("entry_ts").alias("batch_max"))
     ordered = Window.orderBy("input_number")

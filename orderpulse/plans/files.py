@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.format import total_line
 from orderpulse.operators.aggregates import quantity_sum, totals_by
 from orderpulse.schemas import LINE_COLUMNS, ORDER_LINES
-from orderpulse.session import run_folder, use_utc
+from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, tables
 
 LINES_TABLE = "order_lines_csv"
@@ -19,9 +19,9 @@ MAX_FILE_BYTES = 10 * 1024
 LONGEST_TOTAL_LINE = 41
 
 
+@utc_job
 def line_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog table declared over a folder of headerless order-line CSV, queried by SQL."""
-    use_utc(spark)
     run = run_folder(spark, "line_csv_table")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), f"{run}/order_lines")
     files.declare_file_table(spark, LINES_TABLE, ORDER_LINES, f"{run}/order_lines", "csv",
@@ -29,6 +29,7 @@ def line_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(LINE_COLUMNS)} FROM {LINES_TABLE}")
 
 
+@utc_job
 def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text staged as files of lines in receipt order, read back as a table of lines."""
     run = run_folder(spark, "text_file_lines")
@@ -36,6 +37,7 @@ def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_text_lines(spark, f"{run}/lines")
 
 
+@utc_job
 def line_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines written one folder per delivery batch, read back with the batch from the folder name."""
     run = run_folder(spark, "line_partitioned_sink")
@@ -44,9 +46,9 @@ def line_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[F.col(c).cast("int") if c == "input_number" else F.col(c) for c in LINE_COLUMNS])
 
 
+@utc_job
 def order_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines exported as headerless CSV, one folder per batch; per-batch counts read back."""
-    use_utc(spark)
     run = run_folder(spark, "order_batch_export")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), f"{run}/export")
     back = files.read_line_csv(spark, f"{run}/export")
@@ -54,6 +56,7 @@ def order_batch_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                             quantity_sum().alias("sum_quantity"))
 
 
+@utc_job
 def order_header_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers exported in the quoted dialect, one file set per batch; per-batch counts read back."""
     run = run_folder(spark, "order_header_export")
@@ -66,6 +69,7 @@ def order_header_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"), F.countDistinct(order_id).alias("distinct_orders"))
 
 
+@utc_job
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by(tables.order_lines(spark, data_dir), ["order_id"], "quantity")
 
@@ -84,6 +88,7 @@ def read_total_lines(spark: SparkSession, path: str) -> DataFrame:
                                         F.col("value").alias("line"))
 
 
+@utc_job
 def order_total_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-order totals written as size-capped text files of ``order_id,quantity`` lines."""
     run = run_folder(spark, "order_total_text_files")
@@ -91,6 +96,7 @@ def order_total_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_total_lines(spark, f"{run}/totals")
 
 
+@utc_job
 def order_total_text_snapshot(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Per-order totals written once into a new folder named ``output_<time of writing>``."""
     base = base or run_folder(spark, "order_total_text_snapshot")
@@ -105,13 +111,13 @@ HOP_SOURCE = "order_lines_hop_source"
 HOP_RESULT = "large_line_hop_max_result"
 
 
+@utc_job
 def large_line_hop_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greatest discount, batch and entry time per line key in 2-minute windows every minute, for large lines.
 
     The lines are declared as a catalog table over CSV files and the result is
     inserted into a declared result table, all in SQL.
     """
-    use_utc(spark)
     run = run_folder(spark, "large_line_hop_max")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), f"{run}/order_lines")
     files.declare_file_table(spark, HOP_SOURCE, ORDER_LINES, f"{run}/order_lines", "csv",

@@ -11,7 +11,7 @@ from orderpulse.operators.aggregates import quantity_sum
 from orderpulse.operators.changelog import total_changelog
 from orderpulse.operators.headers import latest_by_key
 from orderpulse.schemas import LINE_VALUES, ORDER_LINES, RECORD_COLUMNS
-from orderpulse.session import run_folder, use_utc
+from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
 from orderpulse.streaming.replay import replay
@@ -24,6 +24,7 @@ def _round_numbers(changes: DataFrame) -> list[int]:
     return sorted(r[0] for r in changes.select("round_no").distinct().collect())
 
 
+@utc_job
 def line_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """All change rounds applied to the order-lines bag, written as a new snapshot.
 
@@ -40,6 +41,7 @@ def line_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/order_lines_snapshot").select(*LINE_VALUES, "copies")
 
 
+@utc_job
 def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refresh, output) -> DataFrame:
     """Materialize a view once, then refresh it round by round from effective deltas.
 
@@ -68,6 +70,7 @@ def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refr
     return spark.read.parquet(f"{run}/views")
 
 
+@utc_job
 def product_count_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product line count and quantity kept current through change rounds without rescanning the lines."""
     out = _rounds_of_views(spark, data_dir, "product_count_view_rounds", views.aggregate_state,
@@ -75,6 +78,7 @@ def product_count_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("round_no").cast("int"), "product_id", "line_count", "sum_quantity")
 
 
+@utc_job
 def large_line_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity-over-35 selection view kept current through change rounds."""
     large = F.col("quantity") > LARGE_QUANTITY
@@ -89,13 +93,13 @@ CHANGELOG_SOURCE = "order_lines_files"
 CHANGELOG_TABLE = "order_totals_changelog"
 
 
+@utc_job
 def order_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-order totals over ascending batches, inserted into a result table as a changelog.
 
     The lines are declared as a catalog table over their CSV files and the
     changelog (``+I``, then ``-U``/``+U`` pairs) goes into a declared table.
     """
-    use_utc(spark)
     run = run_folder(spark, "order_totals_changelog")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), f"{run}/order_lines")
     files.declare_file_table(spark, CHANGELOG_SOURCE, ORDER_LINES, f"{run}/order_lines", "csv",
@@ -108,9 +112,9 @@ def order_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(CHANGELOG_TABLE)
 
 
+@utc_job
 def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-order totals in update mode; after each batch only changed totals, upserted into a keyed table."""
-    use_utc(spark)
     from orderpulse.plans.streams import AVAILABLE_NOW, line_stream, stage_lines_csv
 
     run = run_folder(spark, "order_totals_upserts")
@@ -140,6 +144,7 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(changes_dir).select("order_id", "input_number", "quantity")
 
 
+@utc_job
 def order_header_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header deliveries merged batch by batch into a keyed orders table, one current row per order."""
     run = run_folder(spark, "order_header_latest")
@@ -211,6 +216,7 @@ def append_order_rounds(spark: SparkSession, orders: DataFrame, headers_out: str
     return spark.read.parquet(lines_out), before, after
 
 
+@utc_job
 def order_append_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds of 0, 100, 200, 300 and 400 new orders, one line each, numbered after the highest id."""
     run = run_folder(spark, "order_append_rounds")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.format import total_line
 from orderpulse.operators.aggregates import quantity_sum
 from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECORDS
-from orderpulse.session import run_folder, use_utc
+from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
 from orderpulse.streaming.replay import Feed, replay, staged_batches
@@ -28,6 +28,7 @@ LONGEST_TOTAL_LINE = 41
 
 # --- staging -----------------------------------------------------------------
 
+@utc_job
 def stage_lines_csv(spark: SparkSession, data_dir: str, run: str) -> Feed:
     feed = Feed(f"{run}/staging/lines", f"{run}/landing/lines", name_prefix="lines")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), feed.staging)
@@ -35,6 +36,7 @@ def stage_lines_csv(spark: SparkSession, data_dir: str, run: str) -> Feed:
     return feed
 
 
+@utc_job
 def stage_headers_text(spark: SparkSession, data_dir: str, run: str) -> Feed:
     feed = Feed(f"{run}/staging/orders", f"{run}/landing/orders", name_prefix="orders")
     files.write_header_text_by_batch(tables.order_records(spark, data_dir), feed.staging)
@@ -59,8 +61,8 @@ def record_stream(spark: SparkSession, feed: Feed) -> DataFrame:
 
 # --- flagship: product window totals ------------------------------------------
 
+@utc_job
 def _product_window_totals(spark: SparkSession, data_dir: str, job: str, stop_after: int | None) -> DataFrame:
-    use_utc(spark)
     run = run_folder(spark, job)
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/snapshots", f"{run}/checkpoint"
@@ -79,19 +81,21 @@ def _product_window_totals(spark: SparkSession, data_dir: str, job: str, stop_af
     return sinks.latest_snapshot(spark, out).orderBy("window_start", "product_id")
 
 
+@utc_job
 def product_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per product in 20 s windows every 10 s, kept current as line batches stream in."""
     return _product_window_totals(spark, data_dir, "product_window_totals", None)
 
 
+@utc_job
 def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-window stream stopped after batch 2 and resumed from its checkpoint."""
     return _product_window_totals(spark, data_dir, "product_window_totals_restart", 2)
 
 
+@utc_job
 def processing_time_product_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product window totals on wall-clock arrival time (each micro-batch stamps its rows)."""
-    use_utc(spark)
     run = run_folder(spark, "processing_time_windows")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/snapshots", f"{run}/checkpoint"
@@ -103,9 +107,9 @@ def processing_time_product_windows(spark: SparkSession, data_dir: str) -> DataF
 
 # --- append-mode windows with lateness --------------------------------------------
 
+@utc_job
 def late_line_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 s product windows finalized once with a 5 s watermark; lines arriving after their window closed drop."""
-    use_utc(spark)
     run = run_folder(spark, "late_line_drop")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
@@ -114,9 +118,9 @@ def late_line_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@utc_job
 def country_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines joined to headers as two streams, then quantity per country in 30 s windows every 15 s."""
-    use_utc(spark)
     run = run_folder(spark, "country_window_totals")
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_headers_text(spark, data_dir, run)
@@ -128,9 +132,9 @@ def country_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+@utc_job
 def country_window_totals_two_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country window totals over the stream join with a 5 s watermark on each side's own entry time."""
-    use_utc(spark)
     run = run_folder(spark, "country_window_totals_two_watermarks")
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
@@ -142,8 +146,8 @@ def country_window_totals_two_watermarks(spark: SparkSession, data_dir: str) ->
     return spark.read.parquet(out)
 
 
+@utc_job
 def _stream_join(spark: SparkSession, data_dir: str, job: str, header_watermark: str | None) -> DataFrame:
-    use_utc(spark)
     run = run_folder(spark, job)
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
@@ -155,11 +159,13 @@ def _stream_join(spark: SparkSession, data_dir: str, job: str, header_watermark:
     return spark.read.parquet(out)
 
 
+@utc_job
 def line_order_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines and order headers joined as two streams, whichever side arrives first."""
     return _stream_join(spark, data_dir, "line_order_stream_join", None)
 
 
+@utc_job
 def line_order_join_two_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream join with a 5 s watermark on each side's own entry time."""
     return _stream_join(spark, data_dir, "line_order_join_two_watermarks", "5 seconds")
@@ -167,9 +173,9 @@ def line_order_join_two_watermarks(spark: SparkSession, data_dir: str) -> DataFr
 
 # --- per-batch sinks ---------------------------------------------------------------
 
+@utc_job
 def arrival_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed line stamped with the processing time of its micro-batch."""
-    use_utc(spark)
     run = run_folder(spark, "arrival_stamp")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
@@ -178,9 +184,9 @@ def arrival_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*LINE_COLUMNS, "arrival_ts")
 
 
+@utc_job
 def batch_tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch handed to a writer with its batch id; a retried batch replaces its output."""
-    use_utc(spark)
     run = run_folder(spark, "batch_tagged_lines")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
@@ -190,9 +196,9 @@ def batch_tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*LINE_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
+@utc_job
 def large_line_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with quantity over 35 streamed into CSV files, stopped after batch 2 and resumed."""
-    use_utc(spark)
     run = run_folder(spark, "large_line_csv_sink")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
@@ -208,9 +214,9 @@ def large_line_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ORDER_LINES).options(**files.CSV_OPTIONS).csv(out)
 
 
+@utc_job
 def line_csv_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headerless order-line CSV files read as a stream with the fixed schema, drained."""
-    use_utc(spark)
     run = run_folder(spark, "line_csv_stream_read")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
@@ -219,9 +225,9 @@ def line_csv_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*LINE_COLUMNS)
 
 
+@utc_job
 def product_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantity per product refreshed after every micro-batch, each refreshed result kept."""
-    use_utc(spark)
     run = run_folder(spark, "product_running_totals")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/snapshots", f"{run}/checkpoint"
@@ -241,9 +247,9 @@ def product_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_SCHEMA = "position INT, product_id INT, input_number INT, sum_quantity BIGINT"
 
 
+@utc_job
 def top_product_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest (product, arrival batch) totals, refreshed and written as CSV after every batch."""
-    use_utc(spark)
     run = run_folder(spark, "top_product_arrival_totals")
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/top10", f"{run}/checkpoint"
@@ -264,9 +270,9 @@ def top_product_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- text streams ------------------------------------------------------------------
 
+@utc_job
 def monotonic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines per 10 s window of receipt time; windows close as receipt time passes their end."""
-    use_utc(spark)
     run = run_folder(spark, "monotonic_watermark_windows")
     feed = stage_parquet(tables.line_text(spark, data_dir), run, "line_text")
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
@@ -276,6 +282,7 @@ def monotonic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out)
 
 
+@utc_job
 def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line text parsed as a stream, totalled per order in 30 s windows every 10 s, written as text lines.
 
@@ -283,7 +290,6 @@ def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     epoch seconds); invalid lines go to a quarantine table by a second query
     on the same stream. The returned rows are the text files read back.
     """
-    use_utc(spark)
     run = run_folder(spark, "order_window_text_files")
     feed = stage_parquet(tables.line_text(spark, data_dir), run, "line_text")
     out, quarantine = f"{run}/output", f"{run}/quarantine"
@@ -312,9 +318,9 @@ def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.get(parts, 1).cast("bigint").alias("quantity"), F.col("value").alias("line"))
 
 
+@utc_job
 def text_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines arriving as files, one file set per delivery batch, read as a replayable stream."""
-    use_utc(spark)
     run = run_folder(spark, "text_line_stream")
     feed = Feed(f"{run}/staging/text", f"{run}/landing/text", name_prefix="lines")
     files.write_text_by_batch(tables.line_text(spark, data_dir), F.col("value"), feed.staging)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from orderpulse.functions.parse import (DATE_PATTERN, DECIMAL_PATTERN, HEADER_LINE_PATTERN, INTEGER_PATTERN,
                                         batch_number_from_file, parse_headers, parse_lines)
 from orderpulse.schemas import HEADER_FIELD_NAMES
-from orderpulse.session import run_folder
+from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import tables
 
 
+@utc_job
 def line_text_parse(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Raw order-line text as typed columns plus ``valid``; ``strict`` fails on the first bad line."""
     return parse_lines(tables.line_text(spark, data_dir), strict=strict)
@@ -44,6 +45,7 @@ LINE_TEXT_PARSE_SQL = _PARSED_LINES_SQL + "SELECT line_id, " + ", ".join(
     f"CASE WHEN valid THEN {name} END AS {name}" for name, _, _ in _LINE_CHECKS) + ", valid FROM v"
 
 
+@utc_job
 def invalid_line_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of raw order-line text that cannot be parsed, kept verbatim with its batch."""
     raw = tables.line_text(spark, data_dir)
@@ -57,6 +59,7 @@ def invalid_line_text(spark: SparkSession, data_dir: str) -> DataFrame:
 INVALID_LINE_TEXT_SQL = _PARSED_LINES_SQL + "SELECT line_id, input_number, value FROM v WHERE NOT valid"
 
 
+@utc_job
 def parse_order_text(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     """Typed order headers from the raw order files, and the path of their quarantine table."""
     raw = tables.order_text(spark, data_dir)
@@ -68,12 +71,14 @@ def parse_order_text(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
     return valid, quarantine
 
 
+@utc_job
 def order_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order files in the quoted dialect as typed 14-column headers; bad lines quarantined."""
     valid, _ = parse_order_text(spark, data_dir)
     return valid
 
 
+@utc_job
 def order_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of raw order-header lines that do not fit the dialect or its types."""
     _, quarantine = parse_order_text(spark, data_dir)

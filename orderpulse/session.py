@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 import uuid
@@ -42,6 +43,17 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc_job(fn):
+    """Mark a named job: it runs with the session clock in UTC, where its windows and text stamps are defined."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs):
+        use_utc(spark)
+        return fn(spark, data_dir, *args, **kwargs)
+
+    return run
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
