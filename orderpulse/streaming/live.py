@@ -2,11 +2,15 @@
 
     python -m orderpulse.streaming.live product-totals --lines IN --output OUT --checkpoint CK
     python -m orderpulse.streaming.live country-totals --lines IN --orders IN2 --output OUT --checkpoint CK
+    python -m orderpulse.streaming.live order-totals-text --text IN --output OUT --quarantine Q --checkpoint CK
 
 Order-line folders receive headerless seven-field CSV files, order-header
 folders receive files in the quoted header dialect. Outputs are Parquet: the
 product totals as a complete snapshot per trigger under ``batch_id=<n>``,
-the country totals as finalized windows appended once.
+the country totals as finalized windows appended once. Raw order-line text
+files are totalled per order in 30 s windows every 10 s of arrival time and
+written as ``order_id,quantity`` lines to text files of at most 10 KiB, a new
+set per trigger (every 60 s), while unparsable lines go to a quarantine.
 """
 
 from __future__ import annotations
@@ -14,8 +18,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderpulse.functions.format import total_line
+
 from orderpulse.session import build_session
 from orderpulse.sources import files
 from orderpulse.streaming import jobs, sinks
@@ -37,16 +44,49 @@ def start_country_totals(spark: SparkSession, lines_dir: str, orders_dir: str, o
     return jobs.start(result, "append", checkpoint_dir, {"processingTime": every}, fmt="parquet", path=output_dir)
 
 
+TOTAL_LINES_PER_FILE = 10 * 1024 // 41
+
+
+def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str, quarantine_dir: str,
+                            checkpoint_dir: str, every: str = "60 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+    """Raw line text stamped on arrival, totalled per order and window, written as rolling text files."""
+    raw = files.stream_text_lines(spark, text_dir).select(
+        F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("int").alias("input_number"),
+        F.current_timestamp().alias("received_ts"), "value", "file_name")
+    parsed = jobs.parsed_line_text_stream(raw.drop("file_name"))
+    totals = jobs.order_window_totals_from_text(parsed)
+    lines = totals.select(total_line(F.col("order_id"), F.col("quantity")).alias("value"),
+                          F.unix_seconds(F.col("window_start")).alias("window_start_s"))
+    main = jobs.start(lines, "append", f"{checkpoint_dir}/totals", {"processingTime": every}, fmt="text",
+                      path=output_dir, partition_by=["window_start_s"],
+                      options={"maxRecordsPerFile": TOTAL_LINES_PER_FILE})
+    rejected = parsed.where(~F.col("valid")).select("received_ts", "value")
+    side = jobs.start(rejected, "append", f"{checkpoint_dir}/quarantine", {"processingTime": every},
+                      fmt="parquet", path=quarantine_dir)
+    return main, side
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["product-totals", "country-totals"])
-    parser.add_argument("--lines", required=True)
+    parser.add_argument("job", choices=["product-totals", "country-totals", "order-totals-text"])
+    parser.add_argument("--lines")
     parser.add_argument("--orders")
+    parser.add_argument("--text")
+    parser.add_argument("--quarantine")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--every")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"orderpulse-{args.job}")
+    if args.job == "order-totals-text":
+        if not (args.text and args.quarantine):
+            parser.error("order-totals-text needs --text and --quarantine")
+        main_query, _ = start_order_totals_text(spark, args.text, args.output, args.quarantine, args.checkpoint,
+                                                args.every or "60 seconds")
+        main_query.awaitTermination()
+        return
+    if not args.lines:
+        parser.error(f"{args.job} needs --lines")
     if args.job == "product-totals":
         query = start_product_totals(spark, args.lines, args.output, args.checkpoint, args.every or "10 seconds")
     else:

@@ -74,3 +74,28 @@ def test_live_product_totals_pick_up_new_files(spark, small_dir, scratch):
     snapshot = sinks.latest_snapshot(spark, out)
     want = lines.where("input_number <= 1").agg(F.sum("quantity")).first()[0]
     assert snapshot.agg(F.sum("sum_quantity")).first()[0] == 2 * want
+
+
+def test_live_order_totals_text_writes_capped_lines(spark, small_dir, scratch):
+    """Raw text files in a watched folder become order,quantity lines and a quarantine of bad lines."""
+    from orderpulse.sources import fs
+    from orderpulse.streaming import live
+    text = spark.read.parquet(f"{small_dir}/line_text.parquet")
+    watched = f"{scratch}/text"
+    text.select("value").write.text(f"{scratch}/staged")
+    fs.mkdirs(spark, watched)
+    for name in fs.list_children(spark, f"{scratch}/staged", dirs=False):
+        if not name.startswith(("_", ".")):
+            fs.move(spark, f"{scratch}/staged/{name}", f"{watched}/{name}")
+    main, side = live.start_order_totals_text(spark, watched, f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck",
+                                              every="1 second")
+    try:
+        main.processAllAvailable()
+        side.processAllAvailable()
+    finally:
+        main.stop()
+        side.stop()
+    bad = spark.read.parquet(f"{scratch}/bad").count()
+    assert 0 < bad < text.count()
+    sizes = fs.file_sizes(spark, f"{scratch}/out")
+    assert all(size <= 10 * 1024 for size in sizes.values())
