@@ -99,3 +99,19 @@ def test_live_order_totals_text_writes_capped_lines(spark, small_dir, scratch):
     assert 0 < bad < text.count()
     sizes = fs.file_sizes(spark, f"{scratch}/out")
     assert all(size <= 10 * 1024 for size in sizes.values())
+
+
+def test_two_watermark_country_totals_only_drop_late_pairs(spark, small_dir):
+    """Each emitted window total is the batch total for that window less pairs dropped as late."""
+    from orderpulse.plans import batch
+    got = streams.country_window_totals_two_watermarks(spark, small_dir).alias("g")
+    full = batch.country_sliding_totals(spark, small_dir).select(
+        "ship_country", F.date_format("window_start", "yyyy-MM-dd HH:mm:ss").alias("time_string"),
+        F.col("sum_quantity").alias("full"), F.lit(True).alias("present")).alias("f")
+    cond = [F.col("g.ship_country").eqNullSafe(F.col("f.ship_country")),
+            F.col("g.time_string") == F.col("f.time_string")]
+    joined = got.join(full, cond, "left")
+    assert got.count() > 0
+    assert joined.where(F.col("present").isNull()).count() == 0
+    assert joined.where(F.col("sum_quantity") > F.col("full")).count() == 0
+    assert joined.where(F.col("full").isNull() & F.col("sum_quantity").isNotNull()).count() == 0
