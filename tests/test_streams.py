@@ -115,3 +115,22 @@ def test_two_watermark_country_totals_only_drop_late_pairs(spark, small_dir):
     assert joined.where(F.col("present").isNull()).count() == 0
     assert joined.where(F.col("sum_quantity") > F.col("full")).count() == 0
     assert joined.where(F.col("full").isNull() & F.col("sum_quantity").isNotNull()).count() == 0
+
+
+def test_restart_resumes_without_reprocessing(spark, small_dir, scratch):
+    """Stopping after batch 2 and restarting reads every line exactly once across both runs."""
+    from orderpulse.streaming import jobs, sinks
+    from orderpulse.streaming.replay import replay, staged_batches
+    feed = streams.stage_lines_csv(spark, small_dir, scratch)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+
+    def start():
+        result = jobs.product_window_totals_stream(streams.line_stream(spark, feed))
+        return jobs.start(result, "complete", ck, {"availableNow": True}, foreach_batch=sinks.snapshot_writer(out))
+
+    batches = staged_batches(spark, feed)
+    first = replay(spark, [feed], start, [b for b in batches if b <= 2])
+    second = replay(spark, [feed], start, [b for b in batches if b > 2])
+    total = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
+    assert sum(p["numInputRows"] for p in first + second) == total
+    assert min(p["batchId"] for p in second) > max(p["batchId"] for p in first)
