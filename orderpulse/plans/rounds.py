@@ -20,8 +20,9 @@ LARGE_QUANTITY = 35
 
 
 def _round_numbers(changes: DataFrame) -> list[int]:
-    """The change rounds present, ascending (one small value per round)."""
-    return sorted(r[0] for r in changes.select("round_no").distinct().collect())
+    """Rounds 1 to the last round with a change; a round without changes still gets its view."""
+    last = changes.agg(F.max("round_no")).first()[0]
+    return list(range(1, (last or 0) + 1))
 
 
 @utc_job
@@ -41,7 +42,6 @@ def line_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/order_lines_snapshot").select(*LINE_VALUES, "copies")
 
 
-@utc_job
 def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refresh, output) -> DataFrame:
     """Materialize a view once, then refresh it round by round from effective deltas.
 

@@ -28,7 +28,6 @@ LONGEST_TOTAL_LINE = 41
 
 # --- staging -----------------------------------------------------------------
 
-@utc_job
 def stage_lines_csv(spark: SparkSession, data_dir: str, run: str) -> Feed:
     feed = Feed(f"{run}/staging/lines", f"{run}/landing/lines", name_prefix="lines")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), feed.staging)
@@ -36,7 +35,6 @@ def stage_lines_csv(spark: SparkSession, data_dir: str, run: str) -> Feed:
     return feed
 
 
-@utc_job
 def stage_headers_text(spark: SparkSession, data_dir: str, run: str) -> Feed:
     feed = Feed(f"{run}/staging/orders", f"{run}/landing/orders", name_prefix="orders")
     files.write_header_text_by_batch(tables.order_records(spark, data_dir), feed.staging)
@@ -61,7 +59,6 @@ def record_stream(spark: SparkSession, feed: Feed) -> DataFrame:
 
 # --- flagship: product window totals ------------------------------------------
 
-@utc_job
 def _product_window_totals(spark: SparkSession, data_dir: str, job: str, stop_after: int | None) -> DataFrame:
     run = run_folder(spark, job)
     feed = stage_lines_csv(spark, data_dir, run)
@@ -146,7 +143,6 @@ def country_window_totals_two_watermarks(spark: SparkSession, data_dir: str) ->
     return spark.read.parquet(out)
 
 
-@utc_job
 def _stream_join(spark: SparkSession, data_dir: str, job: str, header_watermark: str | None) -> DataFrame:
     run = run_folder(spark, job)
     lines_feed = stage_lines_csv(spark, data_dir, run)
