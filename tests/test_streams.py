@@ -134,3 +134,4 @@ def test_restart_resumes_without_reprocessing(spark, small_dir, scratch):
     total = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
     assert sum(p["numInputRows"] for p in first + second) == total
     assert min(p["batchId"] for p in second) > max(p["batchId"] for p in first)
+
