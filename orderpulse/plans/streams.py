@@ -282,36 +282,31 @@ def monotonic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame
 def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line text parsed as a stream, totalled per order in 30 s windows every 10 s, written as text lines.
 
-    Result lines go to rolling text files, one folder per window start (in
-    epoch seconds); invalid lines go to a quarantine table by a second query
-    on the same stream. The returned rows are the text files read back.
+    Each micro-batch's closed windows become ``order_id,quantity`` lines in a
+    new set of text files of at most 10 KiB, and the same rows with their
+    window go to a Parquet table, both keyed by batch id so a restart neither
+    loses nor repeats lines. Invalid lines go to a quarantine table by a
+    second query on the same stream. The returned rows are that table.
     """
     run = run_folder(spark, "order_window_text_files")
     feed = stage_parquet(tables.line_text(spark, data_dir), run, "line_text")
-    out, quarantine = f"{run}/output", f"{run}/quarantine"
+    quarantine = f"{run}/quarantine"
     text = spark.readStream.schema(LINE_TEXT).parquet(feed.landing)
     parsed = jobs.parsed_line_text_stream(text)
-    totals = jobs.order_window_totals_from_text(parsed)
-    lines = totals.select(total_line(F.col("order_id"), F.col("quantity")).alias("value"),
-                          F.unix_seconds(F.col("window_start")).alias("window_start_s"))
+    totals = jobs.order_window_totals_from_text(parsed) \
+        .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
     rejected = parsed.where(~F.col("valid")).select("line_id", "input_number", "value")
+    writer = sinks.text_lines_writer(f"{run}/lines", f"{run}/rows",
+                                     max_records_per_file=ROLL_BYTES // LONGEST_TOTAL_LINE)
 
     def start_queries():
-        main = jobs.start(lines, "append", f"{run}/checkpoint", AVAILABLE_NOW, fmt="text", path=out,
-                          partition_by=["window_start_s"],
-                          options={"maxRecordsPerFile": ROLL_BYTES // LONGEST_TOTAL_LINE})
         side = jobs.start(rejected, "append", f"{run}/checkpoint_quarantine", AVAILABLE_NOW, fmt="parquet",
                           path=quarantine)
         side.awaitTermination()
-        return main
+        return jobs.start(totals, "append", f"{run}/checkpoint", AVAILABLE_NOW, foreach_batch=writer)
 
     replay(spark, [feed], start_queries)
-    written = spark.read.text(out)
-    parts = F.split("value", ",")
-    start = F.timestamp_seconds(F.col("window_start_s"))
-    return written.select(start.alias("window_start"), (start + F.expr("INTERVAL 30 SECONDS")).alias("window_end"),
-                          F.get(parts, 0).cast("bigint").alias("order_id"),
-                          F.get(parts, 1).cast("bigint").alias("quantity"), F.col("value").alias("line"))
+    return spark.read.parquet(f"{run}/rows").select("window_start", "window_end", "order_id", "quantity", "line")
 
 
 @utc_job

@@ -54,12 +54,10 @@ def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str,
         F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("int").alias("input_number"),
         F.current_timestamp().alias("received_ts"), "value", "file_name")
     parsed = jobs.parsed_line_text_stream(raw.drop("file_name"))
-    totals = jobs.order_window_totals_from_text(parsed)
-    lines = totals.select(total_line(F.col("order_id"), F.col("quantity")).alias("value"),
-                          F.unix_seconds(F.col("window_start")).alias("window_start_s"))
-    main = jobs.start(lines, "append", f"{checkpoint_dir}/totals", {"processingTime": every}, fmt="text",
-                      path=output_dir, partition_by=["window_start_s"],
-                      options={"maxRecordsPerFile": TOTAL_LINES_PER_FILE})
+    totals = jobs.order_window_totals_from_text(parsed) \
+        .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
+    main = jobs.start(totals, "append", f"{checkpoint_dir}/totals", {"processingTime": every},
+                      foreach_batch=sinks.text_lines_writer(output_dir, max_records_per_file=TOTAL_LINES_PER_FILE))
     rejected = parsed.where(~F.col("valid")).select("received_ts", "value")
     side = jobs.start(rejected, "append", f"{checkpoint_dir}/quarantine", {"processingTime": every},
                       fmt="parquet", path=quarantine_dir)

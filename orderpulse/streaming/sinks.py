@@ -102,3 +102,26 @@ class KeyedSnapshotTable:
             merged = previous.join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
         self.write(merged, version)
         return merged
+
+
+def text_lines_writer(lines_dir: str, rows_dir: str | None = None, line_col: str = "line",
+                      max_records_per_file: int | None = None):
+    """``foreachBatch`` function writing each batch's ``line_col`` as UTF-8 text files.
+
+    Files go to ``lines_dir/batch_id=<id>`` (a new set per micro-batch, split
+    by row count so a size cap holds), and the full rows to
+    ``rows_dir/batch_id=<id>`` as Parquet when given. Both are keyed by batch
+    id, so a replayed batch replaces its earlier files.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        writer = df.select(F.col(line_col).alias("value")).write.mode("overwrite")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.text(batch_folder(lines_dir, batch_id))
+        if rows_dir:
+            df.write.mode("overwrite").parquet(batch_folder(rows_dir, batch_id))
+        df.unpersist()
+
+    return write
