@@ -57,6 +57,17 @@ def header_line(schema: T.StructType) -> Column:
     return F.concat_ws(", ", *[header_field(F.col(f.name), f.dataType) for f in schema.fields])
 
 
+# Longest ``<key>,<total>`` line of two 64-bit numbers, with its line feed.
+TOTAL_LINE_MAX_BYTES = 41
+# Text files of total lines are capped at 10 KiB unless a file holds a single line.
+TEXT_FILE_MAX_BYTES = 10 * 1024
+
+
+def lines_per_file(max_file_bytes: int = TEXT_FILE_MAX_BYTES, max_line_bytes: int = TOTAL_LINE_MAX_BYTES) -> int:
+    """Rows per text file that keep every file within ``max_file_bytes``."""
+    return max(1, max_file_bytes // max_line_bytes)
+
+
 def total_line(key: Column, total: Column) -> Column:
     """``<key>,<total>`` with a null total left empty, as in ``123,``."""
     return F.concat(key.cast("string"), F.lit(","), F.coalesce(total.cast("string"), F.lit("")))

@@ -7,16 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.functions.format import total_line
+from orderpulse.functions.format import TEXT_FILE_MAX_BYTES, lines_per_file, total_line
 from orderpulse.operators.aggregates import quantity_sum, totals_by
 from orderpulse.schemas import LINE_COLUMNS, ORDER_LINES
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, tables
 
 LINES_TABLE = "order_lines_csv"
-# A text file is closed once it would pass 10 KiB; every total line fits in 41 bytes.
-MAX_FILE_BYTES = 10 * 1024
-LONGEST_TOTAL_LINE = 41
+MAX_FILE_BYTES = TEXT_FILE_MAX_BYTES
 
 
 @utc_job
@@ -76,7 +74,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_total_lines(totals: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BYTES) -> None:
     """``order_id,quantity`` UTF-8 lines in text files of at most ``max_file_bytes``."""
-    per_file = max(1, max_file_bytes // LONGEST_TOTAL_LINE)
+    per_file = lines_per_file(max_file_bytes)
     totals.select(total_line(F.col("order_id"), F.col("quantity")).alias("value")) \
         .write.option("maxRecordsPerFile", per_file).text(path)
 

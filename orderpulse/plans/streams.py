@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.format import total_line
+from orderpulse.functions.format import lines_per_file, total_line
 from orderpulse.operators.aggregates import quantity_sum
 from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECORDS
 from orderpulse.session import run_folder, utc_job
@@ -20,10 +20,6 @@ from orderpulse.streaming import jobs, sinks
 from orderpulse.streaming.replay import Feed, replay, staged_batches
 
 AVAILABLE_NOW = {"availableNow": True}
-# Rolling text output: a new file at least every 10 KiB; a line of two 64-bit
-# numbers and a comma is at most 41 bytes with its line feed.
-ROLL_BYTES = 10 * 1024
-LONGEST_TOTAL_LINE = 41
 
 
 # --- staging -----------------------------------------------------------------
@@ -297,7 +293,7 @@ def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
     rejected = parsed.where(~F.col("valid")).select("line_id", "input_number", "value")
     writer = sinks.text_lines_writer(f"{run}/lines", f"{run}/rows",
-                                     max_records_per_file=ROLL_BYTES // LONGEST_TOTAL_LINE)
+                                     max_records_per_file=lines_per_file())
 
     def start_queries():
         side = jobs.start(rejected, "append", f"{run}/checkpoint_quarantine", AVAILABLE_NOW, fmt="parquet",

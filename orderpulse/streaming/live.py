@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderpulse.functions.format import total_line
+from orderpulse.functions.format import lines_per_file, total_line
 
 from orderpulse.session import build_session
 from orderpulse.sources import files
@@ -44,9 +44,6 @@ def start_country_totals(spark: SparkSession, lines_dir: str, orders_dir: str, o
     return jobs.start(result, "append", checkpoint_dir, {"processingTime": every}, fmt="parquet", path=output_dir)
 
 
-TOTAL_LINES_PER_FILE = 10 * 1024 // 41
-
-
 def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str, quarantine_dir: str,
                             checkpoint_dir: str, every: str = "60 seconds") -> tuple[StreamingQuery, StreamingQuery]:
     """Raw line text stamped on arrival, totalled per order and window, written as rolling text files."""
@@ -57,7 +54,7 @@ def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str,
     totals = jobs.order_window_totals_from_text(parsed) \
         .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
     main = jobs.start(totals, "append", f"{checkpoint_dir}/totals", {"processingTime": every},
-                      foreach_batch=sinks.text_lines_writer(output_dir, max_records_per_file=TOTAL_LINES_PER_FILE))
+                      foreach_batch=sinks.text_lines_writer(output_dir, max_records_per_file=lines_per_file()))
     rejected = parsed.where(~F.col("valid")).select("received_ts", "value")
     side = jobs.start(rejected, "append", f"{checkpoint_dir}/quarantine", {"processingTime": every},
                       fmt="parquet", path=quarantine_dir)
