@@ -115,7 +115,7 @@ def order_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 @utc_job
 def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-order totals in update mode; after each batch only changed totals, upserted into a keyed table."""
-    from orderpulse.plans.streams import AVAILABLE_NOW, line_stream, stage_lines_csv
+    from orderpulse.plans.streams import line_stream, stage_lines_csv
 
     run = run_folder(spark, "order_totals_upserts")
     feed = stage_lines_csv(spark, data_dir, run)
@@ -139,8 +139,8 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
         table.upsert(new, batch_id)
         df.unpersist()
 
-    replay(spark, [feed], lambda: jobs.start(totals, "update", f"{run}/checkpoint", AVAILABLE_NOW,
-                                             foreach_batch=upsert))
+    replay(spark, [feed], lambda trigger: jobs.start(totals, "update", f"{run}/checkpoint", trigger,
+                                                     foreach_batch=upsert))
     return spark.read.parquet(changes_dir).select("order_id", "input_number", "quantity")
 
 

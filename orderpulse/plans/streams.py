@@ -17,40 +17,38 @@ from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECOR
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
-from orderpulse.streaming.replay import Feed, replay, staged_batches
-
-AVAILABLE_NOW = {"availableNow": True}
+from orderpulse.streaming.replay import Feed, new_feed, replay, staged_batches
 
 
 # --- staging -----------------------------------------------------------------
 
 def stage_lines_csv(spark: SparkSession, data_dir: str, run: str) -> Feed:
-    feed = Feed(f"{run}/staging/lines", f"{run}/landing/lines", name_prefix="lines")
+    """Order lines as headerless CSV, split by delivery batch, ready to replay."""
+    feed = new_feed(spark, run, "lines")
     files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), feed.staging)
-    fs.mkdirs(spark, feed.landing)
     return feed
 
 
 def stage_headers_text(spark: SparkSession, data_dir: str, run: str) -> Feed:
-    feed = Feed(f"{run}/staging/orders", f"{run}/landing/orders", name_prefix="orders")
+    """Order headers in the quoted dialect, split by delivery batch, ready to replay."""
+    feed = new_feed(spark, run, "orders")
     files.write_header_text_by_batch(tables.order_records(spark, data_dir), feed.staging)
-    fs.mkdirs(spark, feed.landing)
     return feed
 
 
 def stage_parquet(df: DataFrame, run: str, name: str, batch_col: str = "input_number") -> Feed:
-    feed = Feed(f"{run}/staging/{name}", f"{run}/landing/{name}", name_prefix=name)
+    """Any table as Parquet, split by delivery batch, ready to replay."""
+    feed = new_feed(df.sparkSession, run, name)
     df.withColumn("batch", F.col(batch_col)).write.partitionBy("batch").parquet(feed.staging)
-    fs.mkdirs(df.sparkSession, feed.landing)
     return feed
 
 
 def line_stream(spark: SparkSession, feed: Feed) -> DataFrame:
-    return files.stream_line_csv(spark, feed.landing)
+    return files.stream_line_csv(spark, feed.source)
 
 
 def record_stream(spark: SparkSession, feed: Feed) -> DataFrame:
-    return spark.readStream.schema(ORDER_RECORDS).parquet(feed.landing)
+    return spark.readStream.schema(ORDER_RECORDS).parquet(feed.source)
 
 
 # --- flagship: product window totals ------------------------------------------
@@ -60,10 +58,10 @@ def _product_window_totals(spark: SparkSession, data_dir: str, job: str, stop_af
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/snapshots", f"{run}/checkpoint"
 
-    def start_query():
+    def start_query(trigger):
         # Built afresh for every start, as a restarted job would rebuild it.
         result = jobs.product_window_totals_stream(line_stream(spark, feed))
-        return jobs.start(result, "complete", checkpoint, AVAILABLE_NOW, foreach_batch=sinks.snapshot_writer(out))
+        return jobs.start(result, "complete", checkpoint, trigger, foreach_batch=sinks.snapshot_writer(out))
 
     batches = staged_batches(spark, feed)
     if stop_after is None:
@@ -93,7 +91,7 @@ def processing_time_product_windows(spark: SparkSession, data_dir: str) -> DataF
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/snapshots", f"{run}/checkpoint"
     result = jobs.processing_time_windows_stream(line_stream(spark, feed))
-    replay(spark, [feed], lambda: jobs.start(result, "complete", checkpoint, AVAILABLE_NOW,
+    replay(spark, [feed], lambda trigger: jobs.start(result, "complete", checkpoint, trigger,
                                              foreach_batch=sinks.snapshot_writer(out)))
     return sinks.latest_snapshot(spark, out)
 
@@ -107,7 +105,7 @@ def late_line_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
     result = jobs.product_window_totals_stream(line_stream(spark, feed), size="10 seconds", slide=None, sort=False)
-    replay(spark, [feed], lambda: jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+    replay(spark, [feed], lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
@@ -118,10 +116,10 @@ def country_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFram
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_headers_text(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    headers = jobs.headers_from_text_stream(files.stream_text_lines(spark, orders_feed.landing))
+    headers = jobs.headers_from_text_stream(files.stream_text_lines(spark, orders_feed.source))
     result = jobs.country_window_totals_stream(line_stream(spark, lines_feed), headers)
     replay(spark, [lines_feed, orders_feed],
-           lambda: jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
@@ -135,7 +133,7 @@ def country_window_totals_two_watermarks(spark: SparkSession, data_dir: str) ->
     result = jobs.country_window_totals_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed),
                                                header_watermark="5 seconds")
     replay(spark, [lines_feed, orders_feed],
-           lambda: jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
@@ -147,7 +145,7 @@ def _stream_join(spark: SparkSession, data_dir: str, job: str, header_watermark:
     result = jobs.line_order_join_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed),
                                          header_watermark=header_watermark)
     replay(spark, [lines_feed, orders_feed],
-           lambda: jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
@@ -172,7 +170,7 @@ def arrival_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
     result = jobs.arrival_stamped(line_stream(spark, feed))
-    replay(spark, [feed], lambda: jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+    replay(spark, [feed], lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out).select(*LINE_COLUMNS, "arrival_ts")
 
 
@@ -184,7 +182,7 @@ def batch_tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
     writer = sinks.snapshot_writer(out, transform=sinks.tag_with_batch)
     lines = line_stream(spark, feed)
-    replay(spark, [feed], lambda: jobs.start(lines, "append", checkpoint, AVAILABLE_NOW, foreach_batch=writer))
+    replay(spark, [feed], lambda trigger: jobs.start(lines, "append", checkpoint, trigger, foreach_batch=writer))
     return spark.read.parquet(out).select(*LINE_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
@@ -195,9 +193,9 @@ def large_line_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
 
-    def start_query():
+    def start_query(trigger):
         result = jobs.large_lines_stream(line_stream(spark, feed))
-        return jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="csv", path=out,
+        return jobs.start(result, "append", checkpoint, trigger, fmt="csv", path=out,
                           options=files.CSV_OPTIONS)
 
     batches = staged_batches(spark, feed)
@@ -213,7 +211,7 @@ def line_csv_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stage_lines_csv(spark, data_dir, run)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
     lines = line_stream(spark, feed)
-    replay(spark, [feed], lambda: jobs.start(lines, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+    replay(spark, [feed], lambda trigger: jobs.start(lines, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out).select(*LINE_COLUMNS)
 
 
@@ -231,7 +229,7 @@ def product_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         latest = df.agg(F.max("_latest")).first()[0]
         return df.select(F.lit(latest).cast("int").alias("input_number"), "product_id", "sum_quantity")
 
-    replay(spark, [feed], lambda: jobs.start(totals, "complete", checkpoint, AVAILABLE_NOW,
+    replay(spark, [feed], lambda trigger: jobs.start(totals, "complete", checkpoint, trigger,
                                              foreach_batch=sinks.snapshot_writer(out, transform=label)))
     return spark.read.parquet(out).select("input_number", "product_id", "sum_quantity")
 
@@ -254,8 +252,8 @@ def top_product_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
                           "product_id", "input_number", "sum_quantity").coalesce(1)
 
-    replay(spark, [feed], lambda: jobs.start(
-        totals, "complete", checkpoint, AVAILABLE_NOW,
+    replay(spark, [feed], lambda trigger: jobs.start(
+        totals, "complete", checkpoint, trigger,
         foreach_batch=sinks.snapshot_writer(out, fmt="csv", options={"header": "false"}, transform=top_ten)))
     return sinks.latest_snapshot(spark, out, fmt="csv", schema=TOP_SCHEMA, options={"header": "false"})
 
@@ -268,9 +266,9 @@ def monotonic_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame
     run = run_folder(spark, "monotonic_watermark_windows")
     feed = stage_parquet(tables.line_text(spark, data_dir), run, "line_text")
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    text = spark.readStream.schema(LINE_TEXT).parquet(feed.landing)
+    text = spark.readStream.schema(LINE_TEXT).parquet(feed.source)
     result = jobs.line_count_windows(text)
-    replay(spark, [feed], lambda: jobs.start(result, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+    replay(spark, [feed], lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
@@ -287,7 +285,7 @@ def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "order_window_text_files")
     feed = stage_parquet(tables.line_text(spark, data_dir), run, "line_text")
     quarantine = f"{run}/quarantine"
-    text = spark.readStream.schema(LINE_TEXT).parquet(feed.landing)
+    text = spark.readStream.schema(LINE_TEXT).parquet(feed.source)
     parsed = jobs.parsed_line_text_stream(text)
     totals = jobs.order_window_totals_from_text(parsed) \
         .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
@@ -295,11 +293,10 @@ def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     writer = sinks.text_lines_writer(f"{run}/lines", f"{run}/rows",
                                      max_records_per_file=lines_per_file())
 
-    def start_queries():
-        side = jobs.start(rejected, "append", f"{run}/checkpoint_quarantine", AVAILABLE_NOW, fmt="parquet",
+    def start_queries(trigger):
+        side = jobs.start(rejected, "append", f"{run}/checkpoint_quarantine", trigger, fmt="parquet",
                           path=quarantine)
-        side.awaitTermination()
-        return jobs.start(totals, "append", f"{run}/checkpoint", AVAILABLE_NOW, foreach_batch=writer)
+        return [side, jobs.start(totals, "append", f"{run}/checkpoint", trigger, foreach_batch=writer)]
 
     replay(spark, [feed], start_queries)
     return spark.read.parquet(f"{run}/rows").select("window_start", "window_end", "order_id", "quantity", "line")
@@ -309,17 +306,16 @@ def order_window_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text lines arriving as files, one file set per delivery batch, read as a replayable stream."""
     run = run_folder(spark, "text_line_stream")
-    feed = Feed(f"{run}/staging/text", f"{run}/landing/text", name_prefix="lines")
+    feed = new_feed(spark, run, "text")
     files.write_text_by_batch(tables.line_text(spark, data_dir), F.col("value"), feed.staging)
-    fs.mkdirs(spark, feed.landing)
     out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    stream = files.stream_text_lines(spark, feed.landing).select(
-        F.regexp_extract("file_name", r"^[A-Za-z]+_([0-9]+)-", 1).cast("int").alias("input_number"), "value")
-    replay(spark, [feed], lambda: jobs.start(stream, "append", checkpoint, AVAILABLE_NOW, fmt="parquet", path=out))
+    # Each delivery batch is published in its own folder, named b<batch>.
+    stream = files.stream_text_lines(spark, feed.source).select(
+        F.regexp_extract("file_path", r"/b([0-9]+)/text/[^/]*$", 1).cast("int").alias("input_number"), "value")
+    replay(spark, [feed], lambda trigger: jobs.start(stream, "append", checkpoint, trigger, fmt="parquet", path=out))
     return spark.read.parquet(out)
 
 
-
 # --- SQL statements of the results -------------------------------------------------------------------
 # Complete mode ignores the watermark, so the final snapshot is the batch result.
 

@@ -68,13 +68,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch ``path`` for new text files: ``value`` (trailing CR dropped) and the file's path."""
+    """Watch ``path`` for new text files: ``value`` (trailing CR dropped) and the file's full path."""
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(path)
     return raw.select(F.regexp_replace("value", "\r$", "").alias("value"),
-                      F.col("_metadata.file_name").alias("file_name"))
+                      F.col("_metadata.file_path").alias("file_path"))
 
 
 def declare_file_table(spark: SparkSession, name: str, schema: T.StructType, path: str, fmt: str = "csv",

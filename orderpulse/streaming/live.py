@@ -49,8 +49,8 @@ def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str,
     """Raw line text stamped on arrival, totalled per order and window, written as rolling text files."""
     raw = files.stream_text_lines(spark, text_dir).select(
         F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("int").alias("input_number"),
-        F.current_timestamp().alias("received_ts"), "value", "file_name")
-    parsed = jobs.parsed_line_text_stream(raw.drop("file_name"))
+        F.current_timestamp().alias("received_ts"), "value")
+    parsed = jobs.parsed_line_text_stream(raw)
     totals = jobs.order_window_totals_from_text(parsed) \
         .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
     main = jobs.start(totals, "append", f"{checkpoint_dir}/totals", {"processingTime": every},

@@ -1,17 +1,24 @@
 """Replay staged delivery batches into watched folders, one micro-batch per batch.
 
-Staging writes a whole table once, split by batch number into folders. A
-replay then moves batch b's files into each watched folder (a rename, no copy)
-and runs the streaming query with ``trigger(availableNow=True)`` until it has
-processed everything visible, including the no-data batch Spark runs when the
-watermark moves. Every start resumes from the query's checkpoint, exactly as
-a restarted production job would. With several feeds, all of batch b's files
-are published before the query runs, so batch b of each feed lands in the same
-micro-batch.
+Staging writes a whole table once, split by batch number into folders
+(``staging/<folder_col>=<b>/``). Publishing batch b gathers the files of
+every feed into one folder per batch (``assembly/b<b>/<feed>/``, renames
+only) and then renames that folder into ``landing/``. A stream reads its
+feed as ``landing/*/<feed>``, so all feeds' files of a batch appear at once
+and land in the same micro-batch.
+
+While batches are fed, one query runs on a short processing-time trigger and
+is drained after each publish; Spark's extra no-data batches are switched
+off, so each delivery batch is exactly one micro-batch, as when a backlog is
+read one batch per trigger: rows are judged late against the watermark of
+the batch before the previous one. The last batch is run by a fresh start
+with ``trigger(availableNow=True)`` from the same checkpoint; with ``flush``
+it may add the no-data batch that closes what the final watermark allows.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,15 +27,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.sources import fs
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+FEED_TRIGGER = {"processingTime": "100 milliseconds"}
+AVAILABLE_NOW = {"availableNow": True}
+
 
 @dataclass
 class Feed:
-    """Staged batches (``staging/<folder_col>=<b>/``) and the folder a stream watches."""
+    """One input of a replay: staged batches and the name of its folder inside each published batch."""
 
     staging: str
-    landing: str
+    name: str
+    root: str
     folder_col: str = "batch"
-    name_prefix: str = "part"
+
+    @property
+    def source(self) -> str:
+        """Path a stream reads this feed from (a glob over published batches)."""
+        return f"{self.root}/landing/*/{self.name}"
+
+
+def new_feed(spark: SparkSession, root: str, name: str) -> Feed:
+    """A feed under replay folder ``root``; its landing folder exists before any stream starts."""
+    fs.mkdirs(spark, f"{root}/landing")
+    return Feed(f"{root}/staging/{name}", name, root)
 
 
 def staged_batches(spark: SparkSession, feed: Feed) -> list[int]:
@@ -41,57 +63,101 @@ def staged_batches(spark: SparkSession, feed: Feed) -> list[int]:
     return sorted(out)
 
 
-def publish(spark: SparkSession, feed: Feed, batch: int) -> int:
-    """Move batch ``batch``'s data files into the watched folder; returns how many moved."""
-    src = f"{feed.staging}/{feed.folder_col}={batch}"
-    fs.mkdirs(spark, feed.landing)
+def publish(spark: SparkSession, feeds: Sequence[Feed], batch: int) -> int:
+    """Make batch ``batch`` of every feed visible at once; returns how many files it holds."""
+    root = feeds[0].root
+    assembly = f"{root}/assembly/b{batch}"
     moved = 0
-    for name in fs.list_children(spark, src, dirs=False):
-        if name.startswith(("_", ".")):
-            continue
-        fs.move(spark, f"{src}/{name}", f"{feed.landing}/{feed.name_prefix}_{batch}-{name}")
-        moved += 1
+    for feed in feeds:
+        src = f"{feed.staging}/{feed.folder_col}={batch}"
+        dst = f"{assembly}/{feed.name}"
+        fs.mkdirs(spark, dst)
+        for name in fs.list_children(spark, src, dirs=False):
+            if not name.startswith(("_", ".")):
+                fs.move(spark, f"{src}/{name}", f"{dst}/{name}")
+                moved += 1
+    fs.move(spark, assembly, f"{root}/landing/b{batch}")
     return moved
 
 
-def run_available(start: Callable[[], StreamingQuery]) -> list[dict]:
-    """Start a query (availableNow trigger), wait for it to drain, return its progress."""
-    query = start()
-    query.awaitTermination()
+def _queries(started) -> list[StreamingQuery]:
+    return list(started) if isinstance(started, (list, tuple)) else [started]
+
+
+def _check(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
-    return list(query.recentProgress)
 
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+def _last_data_batch(query: StreamingQuery) -> int:
+    ids = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    return max(ids) if ids else -1
 
 
-def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[], StreamingQuery],
+def drain(query: StreamingQuery, before: int, timeout_s: float = 600.0) -> None:
+    """Wait until a micro-batch with input rows newer than ``before`` has been committed.
+
+    ``processAllAvailable`` alone can return on a trigger that listed the
+    sources just before new files appeared; waiting for the batch itself
+    keeps each published delivery batch in a micro-batch of its own.
+    """
+    deadline = time.monotonic() + timeout_s
+    while True:
+        query.processAllAvailable()
+        _check(query)
+        if _last_data_batch(query) > before:
+            return
+        if time.monotonic() > deadline:
+            raise TimeoutError("published batch was not processed")
+        time.sleep(0.05)
+
+
+def run_available(start: Callable[[dict], StreamingQuery | list[StreamingQuery]]) -> list[dict]:
+    """Start the query (or queries) with an availableNow trigger, wait until drained, return progress."""
+    progress = []
+    for query in _queries(start(AVAILABLE_NOW)):
+        query.awaitTermination()
+        _check(query)
+        progress.extend(query.recentProgress)
+    return progress
+
+
+def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[dict], StreamingQuery | list],
            batches: Sequence[int] | None = None, flush: bool = True) -> list[dict]:
-    """Publish each batch to every feed and drain the query after each; returns all progress.
-
-    While batches are fed, Spark's extra no-data batches are switched off, so
-    each delivery batch is one micro-batch exactly as when a backlog is read
-    one batch per trigger: rows are judged late against the watermark of the
-    batch before the previous one. With ``flush`` the run of the last batch
-    may add the no-data batch that closes what its watermark allows, as a
-    live trigger would.
+    """Feed batches in ascending order, one micro-batch each; ``start(trigger)`` starts the job.
+
+    Returns the progress reports of every micro-batch run.
     """
     if batches is None:
         found = set()
         for feed in feeds:
             found.update(staged_batches(spark, feed))
         batches = sorted(found)
+    if not batches:
+        return []
     progress = []
     saved = spark.conf.get(NO_DATA_BATCHES, "true")
     try:
-        for i, b in enumerate(batches):
-            last = i == len(batches) - 1
-            spark.conf.set(NO_DATA_BATCHES, "true" if (last and flush) else "false")
-            for feed in feeds:
-                publish(spark, feed, b)
-            progress.extend(run_available(start))
+        spark.conf.set(NO_DATA_BATCHES, "false")
+        if len(batches) > 1:
+            queries = _queries(start(FEED_TRIGGER))
+            try:
+                for b in batches[:-1]:
+                    seen = [_last_data_batch(q) for q in queries]
+                    if publish(spark, feeds, b) == 0:
+                        continue
+                    for query, before in zip(queries, seen):
+                        drain(query, before)
+            finally:
+                for query in queries:
+                    query.stop()
+            for query in queries:
+                _check(query)
+                progress.extend(query.recentProgress)
+        spark.conf.set(NO_DATA_BATCHES, "true" if flush else "false")
+        publish(spark, feeds, batches[-1])
+        progress.extend(run_available(start))
     finally:
         spark.conf.set(NO_DATA_BATCHES, saved)
     return progress

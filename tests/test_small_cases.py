@@ -8,9 +8,9 @@ import datetime as dt
 
 from orderpulse.operators.changelog import total_changelog
 from orderpulse.schemas import ORDER_LINES
-from orderpulse.sources import files, fs
+from orderpulse.sources import files
 from orderpulse.streaming import jobs, sinks
-from orderpulse.streaming.replay import Feed, replay
+from orderpulse.streaming.replay import new_feed, replay
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -22,19 +22,17 @@ def _lines(spark, batches):
 
 
 def _windows(spark, scratch, batches, size, slide, watermark, mode):
-    feed = Feed(f"{scratch}/staging", f"{scratch}/landing")
+    feed = new_feed(spark, scratch, "lines")
     files.write_line_csv_by_batch(_lines(spark, batches), feed.staging)
-    fs.mkdirs(spark, feed.landing)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    result = jobs.product_window_totals_stream(files.stream_line_csv(spark, feed.landing), size=size, slide=slide,
+    result = jobs.product_window_totals_stream(files.stream_line_csv(spark, feed.source), size=size, slide=slide,
                                                watermark=watermark, sort=False)
     if mode == "append":
-        replay(spark, [feed], lambda: jobs.start(result, "append", ck, {"availableNow": True}, fmt="parquet",
-                                                 path=out))
+        replay(spark, [feed], lambda trigger: jobs.start(result, "append", ck, trigger, fmt="parquet", path=out))
         got = spark.read.parquet(out)
     else:
-        replay(spark, [feed], lambda: jobs.start(result, "complete", ck, {"availableNow": True},
-                                                 foreach_batch=sinks.snapshot_writer(out)))
+        replay(spark, [feed], lambda trigger: jobs.start(result, "complete", ck, trigger,
+                                                         foreach_batch=sinks.snapshot_writer(out)))
         got = sinks.latest_snapshot(spark, out)
     return {int((r.window_start - EPOCH).total_seconds()): r.sum_quantity for r in got.collect()}
 

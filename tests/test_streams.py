@@ -55,19 +55,19 @@ def test_flagship_rows_come_sorted_by_window_start(spark, small_dir):
 
 
 def test_live_product_totals_pick_up_new_files(spark, small_dir, scratch):
-    """The long-running job refreshes its snapshot as files land in the watched folder."""
+    """The long-running job refreshes its snapshot as files land in the watched folders."""
     from orderpulse.sources import files as src
     from orderpulse.streaming import live, sinks
-    from orderpulse.streaming.replay import Feed, publish
+    from orderpulse.streaming.replay import new_feed, publish
     lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
-    feed = Feed(f"{scratch}/staging", f"{scratch}/in")
+    feed = new_feed(spark, scratch, "lines")
     src.write_line_csv_by_batch(lines, feed.staging)
-    publish(spark, feed, 0)
+    publish(spark, [feed], 0)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    query = live.start_product_totals(spark, feed.landing, out, ck, every="1 second")
+    query = live.start_product_totals(spark, feed.source, out, ck, every="1 second")
     try:
         query.processAllAvailable()
-        publish(spark, feed, 1)
+        publish(spark, [feed], 1)
         query.processAllAvailable()
     finally:
         query.stop()
@@ -124,14 +124,13 @@ def test_restart_resumes_without_reprocessing(spark, small_dir, scratch):
     feed = streams.stage_lines_csv(spark, small_dir, scratch)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
 
-    def start():
+    def start(trigger):
         result = jobs.product_window_totals_stream(streams.line_stream(spark, feed))
-        return jobs.start(result, "complete", ck, {"availableNow": True}, foreach_batch=sinks.snapshot_writer(out))
+        return jobs.start(result, "complete", ck, trigger, foreach_batch=sinks.snapshot_writer(out))
 
     batches = staged_batches(spark, feed)
-    first = replay(spark, [feed], start, [b for b in batches if b <= 2])
+    first = replay(spark, [feed], start, [b for b in batches if b <= 2], flush=False)
     second = replay(spark, [feed], start, [b for b in batches if b > 2])
     total = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
     assert sum(p["numInputRows"] for p in first + second) == total
-    assert min(p["batchId"] for p in second) > max(p["batchId"] for p in first)
-
+    assert min(p["batchId"] for p in second) > max(p["batchId"] for p in first if p["numInputRows"])
