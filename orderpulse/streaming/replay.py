@@ -2,23 +2,22 @@
 
 Staging writes a whole table once, split by batch number into folders
 (``staging/<folder_col>=<b>/``). Publishing batch b gathers the files of
-every feed into one folder per batch (``assembly/b<b>/<feed>/``, renames
-only) and then renames that folder into ``landing/``. A stream reads its
-feed as ``landing/*/<feed>``, so all feeds' files of a batch appear at once
-and land in the same micro-batch.
-
-While batches are fed, one query runs on a short processing-time trigger and
-is drained after each publish; Spark's extra no-data batches are switched
-off, so each delivery batch is exactly one micro-batch, as when a backlog is
-read one batch per trigger: rows are judged late against the watermark of
-the batch before the previous one. The last batch is run by a fresh start
-with ``trigger(availableNow=True)`` from the same checkpoint; with ``flush``
-it may add the no-data batch that closes what the final watermark allows.
+every feed into one folder for the batch (``assembly/b<b>/<feed>/``, renames
+only, no copies) and then renames that folder into ``landing/``. A stream
+reads its feed as ``landing/*/<feed>``, so all feeds' files of a batch
+appear at once and land in the same micro-batch.
+
+After each publish the query is started from its checkpoint with
+``trigger(availableNow=True)`` and runs until drained, exactly as a restarted
+production job would. Spark's extra no-data batches are switched off while
+batches are fed, so each delivery batch is one micro-batch, as when a backlog
+is read one batch per trigger: rows are judged late against the watermark of
+the batch before the previous one. With ``flush`` the last batch may add the
+no-data batch that closes what the final watermark allows.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from orderpulse.sources import fs
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-FEED_TRIGGER = {"processingTime": "100 milliseconds"}
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -90,29 +88,6 @@ def _check(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _last_data_batch(query: StreamingQuery) -> int:
-    ids = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-    return max(ids) if ids else -1
-
-
-def drain(query: StreamingQuery, before: int, timeout_s: float = 600.0) -> None:
-    """Wait until a micro-batch with input rows newer than ``before`` has been committed.
-
-    ``processAllAvailable`` alone can return on a trigger that listed the
-    sources just before new files appeared; waiting for the batch itself
-    keeps each published delivery batch in a micro-batch of its own.
-    """
-    deadline = time.monotonic() + timeout_s
-    while True:
-        query.processAllAvailable()
-        _check(query)
-        if _last_data_batch(query) > before:
-            return
-        if time.monotonic() > deadline:
-            raise TimeoutError("published batch was not processed")
-        time.sleep(0.05)
-
-
 def run_available(start: Callable[[dict], StreamingQuery | list[StreamingQuery]]) -> list[dict]:
     """Start the query (or queries) with an availableNow trigger, wait until drained, return progress."""
     progress = []
@@ -139,25 +114,11 @@ def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[dict], S
     progress = []
     saved = spark.conf.get(NO_DATA_BATCHES, "true")
     try:
-        spark.conf.set(NO_DATA_BATCHES, "false")
-        if len(batches) > 1:
-            queries = _queries(start(FEED_TRIGGER))
-            try:
-                for b in batches[:-1]:
-                    seen = [_last_data_batch(q) for q in queries]
-                    if publish(spark, feeds, b) == 0:
-                        continue
-                    for query, before in zip(queries, seen):
-                        drain(query, before)
-            finally:
-                for query in queries:
-                    query.stop()
-            for query in queries:
-                _check(query)
-                progress.extend(query.recentProgress)
-        spark.conf.set(NO_DATA_BATCHES, "true" if flush else "false")
-        publish(spark, feeds, batches[-1])
-        progress.extend(run_available(start))
+        for i, b in enumerate(batches):
+            last = i == len(batches) - 1
+            spark.conf.set(NO_DATA_BATCHES, "true" if (last and flush) else "false")
+            publish(spark, feeds, b)
+            progress.extend(run_available(start))
     finally:
         spark.conf.set(NO_DATA_BATCHES, saved)
     return progress
