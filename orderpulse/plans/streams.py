@@ -8,11 +8,12 @@ from the same checkpoint. The result is what the job wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.format import lines_per_file, total_line
 from orderpulse.operators.aggregates import quantity_sum
+from orderpulse.operators.ranking import top_k
 from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECORDS
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
@@ -248,9 +249,7 @@ def top_product_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
              F.col("product_id").asc_nulls_last()]
 
     def top_ten(df: DataFrame, batch_id: int) -> DataFrame:
-        top = df.orderBy(*order).limit(10)
-        return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
-                          "product_id", "input_number", "sum_quantity").coalesce(1)
+        return top_k(df, order, 10).select("position", "product_id", "input_number", "sum_quantity").coalesce(1)
 
     replay(spark, [feed], lambda trigger: jobs.start(
         totals, "complete", checkpoint, trigger,
