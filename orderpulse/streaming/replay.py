@@ -13,7 +13,8 @@ production job would. Spark's extra no-data batches are switched off while
 batches are fed, so each delivery batch is one micro-batch, as when a backlog
 is read one batch per trigger: rows are judged late against the watermark of
 the batch before the previous one. With ``flush`` the last batch may add the
-no-data batch that closes what the final watermark allows.
+no-data batch that closes what the final watermark allows. A new stream's
+state partitions are sized from the staged input (see ``state_partitions``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderpulse.sources import fs
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Input bytes per state partition when sizing a new stream's state.
+BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -78,6 +82,14 @@ def publish(spark: SparkSession, feeds: Sequence[Feed], batch: int) -> int:
     return moved
 
 
+def state_partitions(spark: SparkSession, feeds: Sequence[Feed]) -> int:
+    """State partitions for a new stream over these feeds: one per 64 MiB of input, at least one per core,
+    never more than the session's shuffle partitions. The count is fixed by the first checkpoint."""
+    size = sum(sum(fs.file_sizes(spark, feed.staging).values()) for feed in feeds if fs.exists(spark, feed.staging))
+    wanted = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_STATE_PARTITION))
+    return max(1, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), wanted))
+
+
 def _queries(started) -> list[StreamingQuery]:
     return list(started) if isinstance(started, (list, tuple)) else [started]
 
@@ -113,7 +125,9 @@ def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[dict], S
         return []
     progress = []
     saved = spark.conf.get(NO_DATA_BATCHES, "true")
+    saved_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
     try:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions(spark, feeds)))
         for i, b in enumerate(batches):
             last = i == len(batches) - 1
             spark.conf.set(NO_DATA_BATCHES, "true" if (last and flush) else "false")
@@ -121,4 +135,5 @@ def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[dict], S
             progress.extend(run_available(start))
     finally:
         spark.conf.set(NO_DATA_BATCHES, saved)
+        spark.conf.set(SHUFFLE_PARTITIONS, saved_partitions)
     return progress
