@@ -47,6 +47,7 @@ CHANGE_SCHEMA = ("change_id long, round_no int, op string, order_id long, produc
 
 
 def test_rounds_clamp_and_null_keys(spark):
+    # Made-up lines and change rounds for the test.
     base = spark.createDataFrame([(1, None, 2.5, 10, 0.0), (1, None, 2.5, 10, 0.0), (2, 5, 1.0, 40, None)],
                                  LINE_SCHEMA)
     changes = spark.createDataFrame([
@@ -66,6 +67,7 @@ def test_rounds_clamp_and_null_keys(spark):
 
 
 def test_applied_changes_are_not_applied_twice(spark):
+    # A made-up line and change for the test.
     base = spark.createDataFrame([(1, 1, 1.0, 50, 0.0)], LINE_SCHEMA)
     changes = spark.createDataFrame([(1, 1, "insert", 1, 1, 1.0, 50, 0.0)], CHANGE_SCHEMA)
     once = ch.apply_rounds(ch.line_counts(base), ch.distinct_changes(changes))

@@ -21,6 +21,7 @@ def test_matches_sql(spark, odd_dir, name, job, sql):
 
 
 def test_line_edge_cases(spark):
+    # Made-up lines for the test, several deliberately malformed.
     rows = [
         (1, "007,12,1.5,3,0"),          # leading zeros
         (2, " 5, 6 ,2.25,4,0.05\r"),     # spaces and a trailing carriage return
@@ -44,12 +45,14 @@ def test_line_edge_cases(spark):
 
 
 def test_strict_mode_fails_on_bad_line(spark):
+    # A made-up valid line and a deliberately malformed one.
     df = spark.createDataFrame([(1, "1,2,3.0,4,0"), (2, "junk")], "line_id long, value string")
     with pytest.raises(Exception):
         parse_lines(df, strict=True).collect()
 
 
 def test_header_dialect_edge_cases(spark):
+    # A made-up header line and deliberately corrupted variants of it.
     good = ("7, 'ABCDE', , '2024-03-01', '2024-03-02', '', 2, 3.5, 'Name, Inc', '1 Road, Unit 2', "
             "'City', '', '00123', 'Country '")
     rows = [
