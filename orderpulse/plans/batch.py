@@ -57,7 +57,7 @@ def lines_of_orders(lines: DataFrame, ids: DataFrame, keep: bool = True) -> Data
         return lines.join(F.broadcast(ids), "order_id", "left_anti")
     lo, hi = ids.agg(F.min("order_id"), F.max("order_id")).first()
     if lo is None:
-        return lines.limit(0)
+        return lines.where(F.lit(False))
     bounded = lines.where(F.col("order_id").between(lo, hi))
     return bounded.join(F.broadcast(ids), "order_id", "left_semi")
 
