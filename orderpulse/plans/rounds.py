@@ -17,6 +17,10 @@ from orderpulse.streaming import jobs, sinks
 from orderpulse.streaming.replay import replay
 
 LARGE_QUANTITY = 35
+# Order ids per folder of the keyed tables, chosen so that a folder holds tens of
+# megabytes: header rows run to hundreds of bytes, total rows to about twenty.
+HEADER_RANGE = 1 << 16
+TOTALS_RANGE = 1 << 22
 
 
 def _round_numbers(changes: DataFrame) -> list[int]:
@@ -119,7 +123,7 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = run_folder(spark, "order_totals_upserts")
     feed = stage_lines_csv(spark, data_dir, run)
-    table = sinks.KeyedSnapshotTable(spark, f"{run}/totals", "order_id")
+    table = sinks.KeyedTable(spark, f"{run}/totals", "order_id", range_size=TOTALS_RANGE)
     changes_dir = f"{run}/changes"
     totals = line_stream(spark, feed).groupBy("order_id").agg(
         quantity_sum().alias("s"), F.count("quantity").alias("c"), F.max("input_number").alias("input_number"))
@@ -128,7 +132,7 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
         df.persist()
         new = df.select("order_id", F.col("input_number").cast("int"),
                         F.when(F.col("c") > 0, F.col("s")).alias("quantity"))
-        previous = table.read(before=batch_id)
+        previous = table.touched(new)
         changed = new
         if previous is not None:
             known = previous.select("order_id", F.col("quantity").alias("_prev"), F.lit(True).alias("_known"))
@@ -152,16 +156,16 @@ def order_header_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = f"{run}/deliveries"
     tables.order_records(spark, data_dir).withColumn("batch", F.col("input_number")) \
         .write.partitionBy("batch").parquet(staged)
-    table = sinks.KeyedSnapshotTable(spark, f"{run}/orders", "order_id")
+    table = sinks.KeyedTable(spark, f"{run}/orders", "order_id", range_size=HEADER_RANGE)
     batches = sorted(int(n.split("=", 1)[1]) for n in fs.list_children(spark, staged, dirs=True)
                      if n.startswith("batch="))
 
     def merge(previous: DataFrame, rows: DataFrame) -> DataFrame:
         return latest_by_key(previous.unionByName(rows))
 
-    for version, b in enumerate(batches):
+    for b in batches:
         delivery = spark.read.parquet(f"{staged}/batch={b}").select(*RECORD_COLUMNS)
-        table.upsert(latest_by_key(delivery), version, merge)
+        table.upsert(latest_by_key(delivery), b, merge)
     return table.read().select(*RECORD_COLUMNS)
 
 

@@ -57,51 +57,59 @@ def tag_with_batch(df: DataFrame, batch_id: int, name: str = "batch_id") -> Data
     return df.withColumn(name, F.lit(batch_id).cast("bigint"))
 
 
-class KeyedSnapshotTable:
-    """A keyed table stored as numbered, immutable snapshots ``<path>/v=<n>``.
-
-    Version ``n`` is written from the newest version below ``n`` plus the
-    rows of batch ``n``, so rewriting version ``n`` after a failure gives the
-    same table, and readers of an older version are never disturbed. Writing
-    a version rewrites the table; a lakehouse format's MERGE would rewrite only
-    the files holding touched keys.
+class KeyedTable:
+    """A table keyed by an integer column, stored in folders by key range, upserted in place.
+
+    An upsert reads only the key ranges its rows touch (a semi-join on the
+    range column, so Spark prunes the other folders), merges them with the
+    rows, stages the result and replaces just those folders with a dynamic
+    partition overwrite. Order ids grow over time, so new deliveries touch few
+    ranges. The merge must be idempotent: then a batch applied again, or a
+    retry after a failure part way through, leaves the table as one clean run
+    would.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "order_id"):
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", range_size: int = 1 << 20):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in fs.list_children(self.spark, self.path, dirs=True):
-            k, _, v = name.partition("=")
-            if k == "v" and v.isdigit() and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(v))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (below ``before`` if given), or None."""
-        found = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(f"{self.path}/v={found[-1]}") if found else None
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-
-    def upsert(self, rows: DataFrame, version: int, merge=None) -> DataFrame:
-        """Write version ``version``: known keys updated from ``rows``, new keys inserted.
-
-        ``merge(previous, rows)`` may replace the default rule (rows win).
-        """
-        previous = self.read(before=version)
+        self.range_size = range_size
+
+    def _range(self) -> F.Column:
+        return F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint").alias("key_range")
+
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first upsert."""
+        if not fs.exists(self.spark, self.path):
+            return None
+        return self.spark.read.parquet(self.path).drop("key_range")
+
+    def touched(self, rows: DataFrame) -> DataFrame | None:
+        """Current rows in the key ranges that ``rows`` touch, or None before the first upsert."""
+        current = self.read_with_ranges()
+        if current is None:
+            return None
+        ranges = rows.select(self._range()).distinct()
+        return current.join(ranges, "key_range", "left_semi").drop("key_range")
+
+    def read_with_ranges(self) -> DataFrame | None:
+        if not fs.exists(self.spark, self.path):
+            return None
+        return self.spark.read.parquet(self.path)
+
+    def upsert(self, rows: DataFrame, batch_id: int, merge=None) -> None:
+        """Merge ``rows`` into the table; by default a row replaces the current row of its key."""
+        previous = self.touched(rows)
         if previous is None:
             merged = rows
         elif merge is not None:
             merged = merge(previous, rows)
         else:
             merged = previous.join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
-        self.write(merged, version)
-        return merged
+        staging = f"{self.path}/_staging/batch_id={batch_id}"
+        merged.withColumn("key_range", self._range()).write.mode("overwrite").parquet(staging)
+        self.spark.read.parquet(staging).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(self.path)
 
 
 def text_lines_writer(lines_dir: str, rows_dir: str | None = None, line_col: str = "line",

@@ -15,6 +15,7 @@ CASES = [
     ("product_count_view_rounds", rounds.product_count_view_rounds, rounds.PRODUCT_COUNT_VIEW_ROUNDS_SQL),
     ("large_line_view_rounds", rounds.large_line_view_rounds, rounds.LARGE_LINE_VIEW_ROUNDS_SQL),
     ("order_totals_changelog", rounds.order_totals_changelog, rounds.ORDER_TOTALS_CHANGELOG_SQL),
+    ("order_totals_upserts", rounds.order_totals_upserts, rounds.ORDER_TOTALS_UPSERTS_SQL),
     ("order_append_rounds", rounds.order_append_rounds, rounds.ORDER_APPEND_ROUNDS_SQL),
     ("line_csv_table", files.line_csv_table, files.LINE_CSV_TABLE_SQL),
     ("text_file_lines", files.text_file_lines, files.TEXT_FILE_LINES_SQL),
@@ -102,3 +103,18 @@ def test_partitioned_sink_prunes_folders(spark, odd_dir):
     one = out.where(F.col("input_number") == 3)
     read = [r[0] for r in one.select(F.input_file_name()).distinct().collect()]
     assert read and all("input_number=3" in f for f in read)
+
+
+def test_keyed_table_replaces_only_touched_ranges(spark, scratch):
+    """Upserts rewrite the key ranges they touch and leave other folders as they were."""
+    from orderpulse.sources import fs
+    from orderpulse.streaming.sinks import KeyedTable
+    table = KeyedTable(spark, f"{scratch}/t", "order_id", range_size=10)
+    # Made-up keyed rows for the test.
+    table.upsert(spark.createDataFrame([(1, 1), (15, 1), (25, 1)], "order_id long, v int"), 0)
+    untouched = sorted(fs.file_sizes(spark, f"{scratch}/t/key_range=2"))
+    table.upsert(spark.createDataFrame([(2, 2), (15, 2)], "order_id long, v int"), 1)
+    table.upsert(spark.createDataFrame([(2, 2), (15, 2)], "order_id long, v int"), 1)
+    got = sorted(tuple(r) for r in table.read().select("order_id", "v").collect())
+    assert got == [(1, 1), (2, 2), (15, 2), (25, 1)]
+    assert sorted(fs.file_sizes(spark, f"{scratch}/t/key_range=2")) == untouched
