@@ -46,27 +46,26 @@ def lowest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 LOWEST_ORDERS_SQL = "SELECT DISTINCT order_id FROM order_records ORDER BY order_id LIMIT 100"
 
 
-def lines_of_orders(lines: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
-    """Lines whose order is (``keep``) or is not in ``ids``, a set of at most a few hundred ids.
+def lowest_order_ids(spark: SparkSession, data_dir: str, n: int = LOWEST_ORDER_COUNT) -> list[int]:
+    """The ``n`` lowest distinct order ids as a list: at most ``n`` values by construction."""
+    return [r[0] for r in smallest_distinct(tables.order_records(spark, data_dir), "order_id", n).collect()]
 
-    The id set is broadcast (its size is bounded by construction). For the
-    semi-join its smallest and largest ids also bound ``order_id`` in the scan,
-    so Parquet row groups outside that range are skipped.
+
+def lines_of_orders(lines: DataFrame, ids: list[int], keep: bool = True) -> DataFrame:
+    """Lines whose order is (``keep``) or is not in ``ids``, a short list of ids.
+
+    An ``IN`` filter on a short literal list reaches the Parquet scan, which
+    skips row groups outside the ids' range; no join or shuffle is needed.
+    Lines without an order id are never in the list.
     """
-    if not keep:
-        return lines.join(F.broadcast(ids), "order_id", "left_anti")
-    lo, hi = ids.agg(F.min("order_id"), F.max("order_id")).first()
-    if lo is None:
-        return lines.where(F.lit(False))
-    bounded = lines.where(F.col("order_id").between(lo, hi))
-    return bounded.join(F.broadcast(ids), "order_id", "left_semi")
+    member = F.col("order_id").isin(ids) if ids else F.lit(False)
+    return lines.where(member) if keep else lines.where(~member | F.col("order_id").isNull())
 
 
 @utc_job
 def lowest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the 100 lowest orders: a semi-join against a list of at most 100 ids."""
-    ids = lowest_orders(spark, data_dir).persist()
-    return lines_of_orders(tables.order_lines(spark, data_dir), ids)
+    """Lines of the 100 lowest orders, selected by the list of those ids."""
+    return lines_of_orders(tables.order_lines(spark, data_dir), lowest_order_ids(spark, data_dir))
 
 
 LOWEST_ORDER_LINES_SQL = """
@@ -78,8 +77,7 @@ WHERE order_id IN (SELECT DISTINCT order_id FROM order_records ORDER BY order_id
 @utc_job
 def delete_lowest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the lines of the 100 lowest orders, written as a new snapshot of the lines table."""
-    ids = lowest_orders(spark, data_dir)
-    kept = lines_of_orders(tables.order_lines(spark, data_dir), ids, keep=False)
+    kept = lines_of_orders(tables.order_lines(spark, data_dir), lowest_order_ids(spark, data_dir), keep=False)
     snapshot = f"{run_folder(spark, 'order_lines_snapshot')}/order_lines"
     kept.write.parquet(snapshot)
     return spark.read.parquet(snapshot).select(*LINE_COLUMNS)
