@@ -41,11 +41,6 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     """Sizes of the data files under ``path`` (recursive), skipping hidden and marker files."""
     fs, p = _fs(spark, path)

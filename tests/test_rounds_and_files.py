@@ -118,3 +118,10 @@ def test_keyed_table_replaces_only_touched_ranges(spark, scratch):
     got = sorted(tuple(r) for r in table.read().select("order_id", "v").collect())
     assert got == [(1, 1), (2, 2), (15, 2), (25, 1)]
     assert sorted(fs.file_sizes(spark, f"{scratch}/t/key_range=2")) == untouched
+
+
+def test_streamed_upserts_equal_the_batch_running_totals(spark, small_dir):
+    """The update-mode stream emits exactly the changed totals the batch computation derives."""
+    from orderpulse.operators.changelog import total_upserts
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    assert spark_bag(rounds.order_totals_upserts(spark, small_dir)) == spark_bag(total_upserts(lines))
