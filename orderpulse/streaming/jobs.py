@@ -104,7 +104,10 @@ def country_window_totals_stream(lines: DataFrame, headers: DataFrame, size: str
         joined = line_order_join(l, h)
         return joined.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity")) \
             .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
-    pairs = line_order_join(lines, headers).select("ship_country", "quantity", "entry_ts", F.lit(1).alias("is_pair"))
+    # Only the columns the totals need enter the join state.
+    pairs = lines.select("order_id", "quantity", "entry_ts") \
+        .join(headers.select("order_id", "ship_country"), "order_id", "inner") \
+        .select("ship_country", "quantity", "entry_ts", F.lit(1).alias("is_pair"))
     markers = lines.select(F.lit(None).cast("string").alias("ship_country"), F.lit(None).cast("int").alias("quantity"),
                            "entry_ts", F.lit(0).alias("is_pair"))
     timed = pairs.unionByName(markers).withWatermark("entry_ts", watermark)
