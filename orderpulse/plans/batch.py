@@ -367,3 +367,65 @@ SELECT order_id, product_id, unit_price, quantity, discount, input_number, entry
        late_at
 FROM w WHERE window_end <= late_at
 """
+
+
+@utc_job
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines delivered more than once as exact copies, with how often each arrived.
+
+    The feed is a bag, so copies are counted rather than dropped; this report
+    shows where they come from. The count combines map-side, so one line
+    repeated a great many times costs no more than any other.
+    """
+    lines = tables.order_lines(spark, data_dir)
+    return lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+REDELIVERED_LINES_SQL = """
+SELECT order_id, product_id, unit_price, quantity, discount, input_number, entry_ts, count(*) AS copies
+FROM order_lines GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+@utc_job
+def header_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose header arrived more than once: deliveries, distinct versions and what changed.
+
+    ``versions`` counts distinct header contents (the fourteen fields);
+    ``freight_changed`` and ``shipped_changed`` compare the earliest and the
+    current delivery (greatest entry time, then batch), null-safe.
+    """
+    from orderpulse.schemas import HEADER_FIELD_NAMES
+
+    headers = tables.order_records(spark, data_dir)
+    content = F.struct(*[F.col(c) for c in HEADER_FIELD_NAMES if c != "order_id"])
+    ordering = F.struct(F.col("entry_ts"), F.col("input_number"), content.alias("h"))
+    per_order = headers.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_distinct(content).alias("versions"),
+        F.min(ordering).alias("first"), F.max(ordering).alias("last"))
+    return per_order.where(F.col("deliveries") > 1).select(
+        "order_id", "deliveries", "versions",
+        F.col("first.entry_ts").alias("first_entry_ts"), F.col("last.entry_ts").alias("last_entry_ts"),
+        (~F.col("first.h.freight").eqNullSafe(F.col("last.h.freight"))).alias("freight_changed"),
+        (~F.col("first.h.shipped_date").eqNullSafe(F.col("last.h.shipped_date"))).alias("shipped_changed"))
+
+
+_HEADER_CONTENT = ["customer_id", "employee_id", "order_date", "required_date", "shipped_date", "ship_via", "freight",
+                   "ship_name", "ship_address", "ship_city", "ship_region", "ship_postal_code", "ship_country"]
+HEADER_REVISIONS_SQL = f"""
+WITH o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY order_id ORDER BY entry_ts, input_number,
+                       {', '.join(c + ' NULLS FIRST' for c in _HEADER_CONTENT)}) AS first_rank,
+    row_number() OVER (PARTITION BY order_id ORDER BY entry_ts DESC, input_number DESC,
+                       {', '.join(c + ' DESC NULLS LAST' for c in _HEADER_CONTENT)}) AS last_rank
+  FROM order_records),
+g AS (SELECT order_id, count(*) AS deliveries,
+             count(DISTINCT struct_pack({', '.join(c + ' := ' + c for c in _HEADER_CONTENT)})) AS versions
+      FROM order_records GROUP BY order_id HAVING count(*) > 1)
+SELECT g.order_id, g.deliveries, g.versions, f.entry_ts AS first_entry_ts, l.entry_ts AS last_entry_ts,
+       f.freight IS DISTINCT FROM l.freight AS freight_changed,
+       f.shipped_date IS DISTINCT FROM l.shipped_date AS shipped_changed
+FROM g JOIN o f ON f.order_id = g.order_id AND f.first_rank = 1
+       JOIN o l ON l.order_id = g.order_id AND l.last_rank = 1
+"""
