@@ -68,7 +68,7 @@ def _product_window_totals(spark: SparkSession, data_dir: str, job: str, stop_af
     if stop_after is None:
         replay(spark, [feed], start_query, batches)
     else:
-        replay(spark, [feed], start_query, [b for b in batches if b <= stop_after])
+        replay(spark, [feed], start_query, [b for b in batches if b <= stop_after], flush=False)
         replay(spark, [feed], start_query, [b for b in batches if b > stop_after])
     return sinks.latest_snapshot(spark, out).orderBy("window_start", "product_id")
 
@@ -200,7 +200,7 @@ def large_line_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
                           options=files.CSV_OPTIONS)
 
     batches = staged_batches(spark, feed)
-    replay(spark, [feed], start_query, [b for b in batches if b <= 2])
+    replay(spark, [feed], start_query, [b for b in batches if b <= 2], flush=False)
     replay(spark, [feed], start_query, [b for b in batches if b > 2])
     return spark.read.schema(ORDER_LINES).options(**files.CSV_OPTIONS).csv(out)
 
