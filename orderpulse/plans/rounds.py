@@ -125,24 +125,8 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stage_lines_csv(spark, data_dir, run)
     table = sinks.KeyedTable(spark, f"{run}/totals", "order_id", range_size=TOTALS_RANGE)
     changes_dir = f"{run}/changes"
-    totals = line_stream(spark, feed).groupBy("order_id").agg(
-        quantity_sum().alias("s"), F.count("quantity").alias("c"), F.max("input_number").alias("input_number"))
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        new = df.select("order_id", F.col("input_number").cast("int"),
-                        F.when(F.col("c") > 0, F.col("s")).alias("quantity"))
-        previous = table.touched(new)
-        changed = new
-        if previous is not None:
-            known = previous.select("order_id", F.col("quantity").alias("_prev"), F.lit(True).alias("_known"))
-            changed = new.join(known, "order_id", "left") \
-                .where(F.col("_known").isNull() | ~F.col("quantity").eqNullSafe(F.col("_prev"))) \
-                .select("order_id", "input_number", "quantity")
-        changed.write.mode("overwrite").parquet(sinks.batch_folder(changes_dir, batch_id))
-        table.upsert(new, batch_id)
-        df.unpersist()
-
+    totals = jobs.order_totals_stream(line_stream(spark, feed))
+    upsert = sinks.running_totals_writer(table, changes_dir)
     replay(spark, [feed], lambda trigger: jobs.start(totals, "update", f"{run}/checkpoint", trigger,
                                                      foreach_batch=upsert))
     return spark.read.parquet(changes_dir).select("order_id", "input_number", "quantity")

@@ -173,6 +173,18 @@ def large_lines_stream(lines: DataFrame, threshold: int = 35) -> DataFrame:
     return large_lines(lines, threshold)
 
 
+def order_totals_stream(lines: DataFrame) -> DataFrame:
+    """Running quantity total per order for update mode: new total and the latest batch number.
+
+    Batches arrive in ascending order, so the greatest batch number among an
+    updated order's lines is the batch being processed.
+    """
+    totals = lines.groupBy("order_id").agg(quantity_sum().alias("s"), F.count("quantity").alias("c"),
+                                           F.max("input_number").alias("input_number"))
+    return totals.select("order_id", F.col("input_number").cast("int"),
+                         F.when(F.col("c") > 0, F.col("s")).alias("quantity"))
+
+
 def arrival_stamped(lines: DataFrame) -> DataFrame:
     """Every row stamped with the processing time of its micro-batch."""
     return lines.withColumn("arrival_ts", F.current_timestamp())

@@ -3,6 +3,7 @@
     python -m orderpulse.streaming.live product-totals --lines IN --output OUT --checkpoint CK
     python -m orderpulse.streaming.live country-totals --lines IN --orders IN2 --output OUT --checkpoint CK
     python -m orderpulse.streaming.live order-totals-text --text IN --output OUT --quarantine Q --checkpoint CK
+    python -m orderpulse.streaming.live order-changelog --lines IN --table T --output OUT --checkpoint CK
 
 Order-line folders receive headerless seven-field CSV files, order-header
 folders receive files in the quoted header dialect. Outputs are Parquet: the
@@ -11,6 +12,8 @@ the country totals as finalized windows appended once. Raw order-line text
 files are totalled per order in 30 s windows every 10 s of arrival time and
 written as ``order_id,quantity`` lines to text files of at most 10 KiB, a new
 set per trigger (every 60 s), while unparsable lines go to a quarantine.
+Per-order totals are published as a changelog (``+I``, then ``-U``/``+U``
+pairs) per trigger, against a keyed table of current totals.
 """
 
 from __future__ import annotations
@@ -61,13 +64,23 @@ def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str,
     return main, side
 
 
+def start_order_changelog(spark: SparkSession, lines_dir: str, table_dir: str, output_dir: str,
+                          checkpoint_dir: str, every: str = "10 seconds") -> StreamingQuery:
+    """Per-order quantity totals kept current; every change published as changelog rows per trigger."""
+    table = sinks.KeyedTable(spark, table_dir, "order_id", range_size=1 << 22)
+    totals = jobs.order_totals_stream(files.stream_line_csv(spark, lines_dir))
+    return jobs.start(totals, "update", checkpoint_dir, {"processingTime": every},
+                      foreach_batch=sinks.running_totals_writer(table, output_dir, changelog=True))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["product-totals", "country-totals", "order-totals-text"])
+    parser.add_argument("job", choices=["product-totals", "country-totals", "order-totals-text", "order-changelog"])
     parser.add_argument("--lines")
     parser.add_argument("--orders")
     parser.add_argument("--text")
     parser.add_argument("--quarantine")
+    parser.add_argument("--table")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--every")
@@ -82,6 +95,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if not args.lines:
         parser.error(f"{args.job} needs --lines")
+    if args.job == "order-changelog":
+        if not args.table:
+            parser.error("order-changelog needs --table")
+        start_order_changelog(spark, args.lines, args.table, args.output, args.checkpoint,
+                              args.every or "10 seconds").awaitTermination()
+        return
     if args.job == "product-totals":
         query = start_product_totals(spark, args.lines, args.output, args.checkpoint, args.every or "10 seconds")
     else:

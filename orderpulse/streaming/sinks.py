@@ -133,3 +133,38 @@ def text_lines_writer(lines_dir: str, rows_dir: str | None = None, line_col: str
         df.unpersist()
 
     return write
+
+
+def running_totals_writer(table: "KeyedTable", out_dir: str, changelog: bool = False):
+    """``foreachBatch`` function for an update-mode running total per key.
+
+    Each batch holds the keys updated in it, with columns ``order_id``,
+    ``input_number`` and ``quantity`` (the new total). The previous totals of
+    those keys are read from ``table``; keys whose total is new or changed
+    (null differs from a number) are written to ``out_dir/batch_id=<id>``,
+    either as upserts or, with ``changelog``, as ``+I`` for a new key and a
+    ``-U``/``+U`` pair for a changed one. The keyed table is then upserted.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        new = df.select("order_id", "input_number", "quantity")
+        previous = table.touched(new)
+        if previous is None:
+            joined = new.select("*", F.lit(None).cast("bigint").alias("_prev"), F.lit(False).alias("_known"))
+        else:
+            known = previous.select("order_id", F.col("quantity").alias("_prev"), F.lit(True).alias("_known"))
+            joined = new.join(known, "order_id", "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
+        changed = joined.where(~F.col("_known") | ~F.col("quantity").eqNullSafe(F.col("_prev")))
+        if changelog:
+            rows = F.when(~F.col("_known"), F.array(F.struct(F.lit("+I").alias("op"), F.col("quantity"))))\
+                .otherwise(F.array(F.struct(F.lit("-U").alias("op"), F.col("_prev").alias("quantity")),
+                                   F.struct(F.lit("+U").alias("op"), F.col("quantity"))))
+            out = changed.select("order_id", "input_number", F.inline(rows))
+        else:
+            out = changed.select("order_id", "input_number", "quantity")
+        out.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
+        table.upsert(new, batch_id)
+        df.unpersist()
+
+    return write

@@ -134,3 +134,20 @@ def test_restart_resumes_without_reprocessing(spark, small_dir, scratch):
     total = spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
     assert sum(p["numInputRows"] for p in first + second) == total
     assert min(p["batchId"] for p in second) > max(p["batchId"] for p in first if p["numInputRows"])
+
+
+def test_streamed_changelog_equals_batch_changelog(spark, small_dir, scratch):
+    """The update-mode changelog sink emits the same rows as the changelog computed over all batches."""
+    from orderpulse.operators.changelog import total_changelog
+    from orderpulse.streaming import jobs, sinks
+    from orderpulse.streaming.replay import replay
+    from tests.conftest import spark_bag
+    feed = streams.stage_lines_csv(spark, small_dir, scratch)
+    table = sinks.KeyedTable(spark, f"{scratch}/totals", "order_id", range_size=1000)
+    totals = jobs.order_totals_stream(streams.line_stream(spark, feed))
+    writer = sinks.running_totals_writer(table, f"{scratch}/changelog", changelog=True)
+    replay(spark, [feed], lambda trigger: jobs.start(totals, "update", f"{scratch}/ck", trigger,
+                                                     foreach_batch=writer))
+    got = spark.read.parquet(f"{scratch}/changelog").select("order_id", "input_number", "op", "quantity")
+    lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
+    assert spark_bag(got) == spark_bag(total_changelog(lines))
