@@ -151,3 +151,28 @@ def test_streamed_changelog_equals_batch_changelog(spark, small_dir, scratch):
     got = spark.read.parquet(f"{scratch}/changelog").select("order_id", "input_number", "op", "quantity")
     lines = spark.read.parquet(f"{small_dir}/order_lines.parquet")
     assert spark_bag(got) == spark_bag(total_changelog(lines))
+
+
+def test_order_text_parsed_as_a_stream_equals_batch_parse(spark, small_dir, scratch):
+    """Raw order files read as a stream, one file set per trigger, parse to the same headers."""
+    from orderpulse.functions.parse import batch_number_from_file, parse_headers
+    from orderpulse.plans import texts
+    from orderpulse.schemas import HEADER_FIELD_NAMES
+    from orderpulse.sources import files as src
+    from orderpulse.streaming import jobs
+    from orderpulse.streaming.replay import new_feed, replay
+    from tests.conftest import spark_bag
+    raw = spark.read.parquet(f"{small_dir}/order_text.parquet")
+    feed = new_feed(spark, scratch, "orders")
+    src.write_text_by_batch(raw.withColumn("b", batch_number_from_file(F.col("file_name"))), F.col("value"),
+                            feed.staging, batch_col="b")
+    stream = src.stream_text_lines(spark, feed.source)
+    parsed = parse_headers(stream.withColumn("input_number",
+                                             F.regexp_extract("file_path", r"/b([0-9]+)/orders/", 1).cast("int")),
+                           keep=("input_number",))
+    out = f"{scratch}/out"
+    replay(spark, [feed], lambda trigger: jobs.start(parsed.where("valid").drop("valid"), "append", f"{scratch}/ck",
+                                                     trigger, fmt="parquet", path=out))
+    cols = [*HEADER_FIELD_NAMES, "input_number"]
+    assert spark_bag(spark.read.parquet(out).select(*cols)) == \
+        spark_bag(texts.order_text_parse(spark, small_dir).select(*cols))
