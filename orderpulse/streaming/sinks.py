@@ -97,9 +97,13 @@ class KeyedTable:
             return None
         return self.spark.read.parquet(self.path)
 
-    def upsert(self, rows: DataFrame, batch_id: int, merge=None) -> None:
-        """Merge ``rows`` into the table; by default a row replaces the current row of its key."""
-        previous = self.touched(rows)
+    def upsert(self, rows: DataFrame, batch_id: int, merge=None, previous: DataFrame | None = None) -> None:
+        """Merge ``rows`` into the table; by default a row replaces the current row of its key.
+
+        ``previous`` may pass in the touched rows already read for ``rows``.
+        """
+        if previous is None:
+            previous = self.touched(rows)
         if previous is None:
             merged = rows
         elif merge is not None:
@@ -164,7 +168,7 @@ def running_totals_writer(table: "KeyedTable", out_dir: str, changelog: bool = F
         else:
             out = changed.select("order_id", "input_number", "quantity")
         out.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
-        table.upsert(new, batch_id)
+        table.upsert(new, batch_id, previous=previous)
         df.unpersist()
 
     return write
