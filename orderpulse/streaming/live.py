@@ -85,29 +85,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--every")
     args = parser.parse_args(argv)
+    needed = {"product-totals": ["lines"], "country-totals": ["lines", "orders"],
+              "order-totals-text": ["text", "quarantine"], "order-changelog": ["lines", "table"]}[args.job]
+    missing = [f"--{name}" for name in needed if not getattr(args, name)]
+    if missing:
+        parser.error(f"{args.job} needs {' and '.join(missing)}")
     spark = build_session(app_name=f"orderpulse-{args.job}")
-    if args.job == "order-totals-text":
-        if not (args.text and args.quarantine):
-            parser.error("order-totals-text needs --text and --quarantine")
-        main_query, _ = start_order_totals_text(spark, args.text, args.output, args.quarantine, args.checkpoint,
-                                                args.every or "60 seconds")
-        main_query.awaitTermination()
-        return
-    if not args.lines:
-        parser.error(f"{args.job} needs --lines")
-    if args.job == "order-changelog":
-        if not args.table:
-            parser.error("order-changelog needs --table")
-        start_order_changelog(spark, args.lines, args.table, args.output, args.checkpoint,
-                              args.every or "10 seconds").awaitTermination()
-        return
     if args.job == "product-totals":
         query = start_product_totals(spark, args.lines, args.output, args.checkpoint, args.every or "10 seconds")
-    else:
-        if not args.orders:
-            parser.error("country-totals needs --orders")
+    elif args.job == "country-totals":
         query = start_country_totals(spark, args.lines, args.orders, args.output, args.checkpoint,
                                      args.every or "15 seconds")
+    elif args.job == "order-changelog":
+        query = start_order_changelog(spark, args.lines, args.table, args.output, args.checkpoint,
+                                      args.every or "10 seconds")
+    else:
+        query, _ = start_order_totals_text(spark, args.text, args.output, args.quarantine, args.checkpoint,
+                                           args.every or "60 seconds")
     query.awaitTermination()
 
 
