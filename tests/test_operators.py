@@ -88,3 +88,20 @@ def test_country_windows_equal_naive_pair_expansion(spark):
     pairs = line_order_join(ldf.withColumn("employee_id", F.lit(1)),
                             hdf.withColumn("employee_id", F.lit(1))).count()
     assert pairs == sum(1 for o, _, _ in lines for h, _ in headers if h == o)
+
+
+def test_empty_and_all_null_inputs(spark):
+    from orderpulse.operators import changes as ch
+    from orderpulse.operators import views
+    from orderpulse.operators.aggregates import max_value
+    empty_ids = spark.createDataFrame([], "order_id long")
+    assert smallest_distinct(empty_ids, "order_id", 5).count() == 0
+    nulls = spark.createDataFrame([(None,), (None,)], "order_id long")
+    assert smallest_distinct(nulls, "order_id", 5).count() == 0
+    assert max_value(empty_ids, "order_id", "m").collect()[0].m is None
+    assert with_positions(spark.createDataFrame([], "v int"), [F.col("v")]).count() == 0
+    # Made-up lines of one product whose quantities are all null.
+    lines = spark.createDataFrame([(1, 4, 1.0, None, 0.0), (1, 4, 1.0, None, 0.0)],
+                                  "order_id long, product_id int, unit_price float, quantity int, discount float")
+    view = views.aggregate_output(views.aggregate_state(ch.line_counts(lines))).collect()
+    assert [(r.product_id, r.line_count, r.sum_quantity) for r in view] == [(4, 2, None)]
