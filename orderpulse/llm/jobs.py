@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import hamming_topk, vantage_knn
+from orderpulse.llm import hamming_topk, simhash, vantage_knn
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -24,3 +24,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "embeddings")
     found = vantage_knn.nearest_vectors(rows, rows.where(F.col("vec_id") % QUERY_SHARE == 0), "vec_id", "embedding")
     return found.select("query_id", "rank", F.col("match_id").alias("vec_id"), "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document id among its near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")

@@ -24,7 +24,7 @@ from orderpulse.session import shared_root
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
-SHARD_POINTS = 65_536
+SHARD_POINTS = 32_768
 SAMPLE_POINTS = 20_000
 PAIRS_AT_ONCE = 1 << 18
 LANES = np.uint64(0x0101010101010101)
@@ -139,7 +139,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Documents are linked when their fingerprints differ in at most
     ``max_bits`` bits. Null and blank texts have the fingerprint 0 and are
     linked like any other. Rows with a null id take no part; rows that share
-    an id are one document with several texts. An empty table gives no rows.
+    an id are fingerprinted one by one. An empty table gives no rows.
     """
     spark = documents.sparkSession
     shared_root(spark)
@@ -147,9 +147,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     points = codes.groupBy("code").agg(F.min("id").alias("id")).checkpoint()
     total = points.count()
     depth = max(0, int(np.ceil(np.log2(max(1, total) / SHARD_POINTS))))
-    sample = points.where(F.pmod(F.xxhash64("code"), F.lit(max(1, total // SAMPLE_POINTS))) == 0).select("code").limit(
-        2 * SAMPLE_POINTS) if depth else points.limit(0).select("code")
-    routes = build_routes(np.sort(np.array([r[0] for r in sample.collect()], dtype="int64")).view("uint64"), depth)
+    sample = points.where(F.pmod(F.xxhash64("code"), F.lit(max(1, total // SAMPLE_POINTS))) == 0 if depth else F.lit(False))
+    routes = build_routes(np.sort(np.array([r[0] for r in sample.select("code").limit(2 * SAMPLE_POINTS).collect()], dtype="int64")).view("uint64"), depth)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -157,7 +156,6 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame({"shard": shards, "code": pdf["code"].to_numpy()[rows], "id": pdf["id"].to_numpy()[rows], "home": home})
 
     def link(table: pa.Table) -> pa.Table:
-        ids, order = np.unique(table["id"].to_numpy(), return_index=True)  # an id has one code, or several if rows share it
         ids = table["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         ids, values, home = ids[order], table["code"].to_numpy()[order].view("uint64"), table["home"].to_numpy()[order]
@@ -168,9 +166,6 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table({"a": ids[moved], "b": ids[groups[moved]]})
 
     links = points.mapInPandas(deal, "shard int, code long, id long, home boolean").groupBy("shard").applyInArrow(link, "a long, b long")
-    # Rows that share an id tie their fingerprints together.
-    tied = codes.join(points.withColumnRenamed("id", "b"), "code").where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b")
-    repeated = codes.groupBy("id").agg(F.count_distinct("code").alias("n")).where("n > 1").select(F.col("id").alias("a"))
-    found = smallest_reachable(links.union(tied.join(repeated, "a")))
+    found = smallest_reachable(links)
     named = points.join(found, "id", "left").select("code", F.coalesce("component_id", "id").alias("component_id"))
     return codes.join(named, "code").select("id", "code", "component_id")
