@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import hamming_topk, simhash, vantage_knn
+from orderpulse.llm import bpe, hamming_topk, quality, simhash, vantage_knn
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
+KEEP_SCORE = 0.7
 
 
 def similar_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,22 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest document id among its near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text they decode to.
+
+    ``tokenizer`` is the path of a tokenizer file with word ends; by default
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), file.read())
+    return encoded.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it reaches the bar for keeping it."""
+    scored = quality.quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select(F.col("id").alias("doc_id"), "held_out", "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
