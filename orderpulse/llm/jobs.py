@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, hamming_topk, quality, simhash, vantage_knn
+from orderpulse.llm import bpe, hamming_topk, packing, quality, simhash, vantage_knn
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -52,3 +52,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether it reaches the bar for keeping it."""
     scored = quality.quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.select(F.col("id").alias("doc_id"), "held_out", "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 words, equal texts apart; see ``packing.pack_documents``."""
+    return pack_texts(read_table(spark, data_dir, "documents"))
+
+
+def pack_texts(documents: DataFrame) -> DataFrame:
+    rows = documents.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).alias("words"), F.xxhash64("text").alias("copies"))
+    return packing.pack_documents(rows, "doc_id", "words", "source", "copies").withColumnRenamed("id", "doc_id")
