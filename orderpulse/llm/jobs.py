@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, hamming_topk, packing, quality, simhash, vantage_knn
+from orderpulse.llm import bpe, hamming_topk, packing, quality, simhash, vantage_knn, wrappers
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -62,3 +62,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_texts(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).alias("words"), F.xxhash64("text").alias("copies"))
     return packing.pack_documents(rows, "doc_id", "words", "source", "copies").withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and other side matter."""
+    found = wrappers.extract_pages(read_table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
