@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, hamming_topk, packing, quality, simhash, vantage_knn, wrappers
+from orderpulse.llm import bpe, hamming_topk, packing, quality, repeated_bytes, simhash, vantage_knn, wrappers
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -68,3 +68,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, without menus, adverts and other side matter."""
     found = wrappers.extract_pages(read_table(spark, data_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without its repeated strings of 400 bytes: sizes, and a digest of the rest."""
+    found = repeated_bytes.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
