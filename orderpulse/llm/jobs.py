@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, hamming_topk, packing, quality, repeated_bytes, simhash, vantage_knn, wrappers
+from orderpulse.llm import bpe, hamming_topk, packing, passages, quality, repeated_bytes, simhash, vantage_knn, wrappers
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -75,3 +75,9 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_bytes.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one, with its bytes in both texts."""
+    found = passages.shared_passages(read_table(spark, data_dir, "documents")).drop("text_key")
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
