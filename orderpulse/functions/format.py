@@ -16,10 +16,16 @@ def plain_number(c: Column, data_type: T.DataType) -> Column:
     """A number as plain decimal text (no exponent) that reads back to the same value."""
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         short = c.cast("string")
-        # Shortest round-trip form, except where Java would use an exponent.
-        wide = c.try_cast("decimal(38,12)").cast("string")
-        wide = F.regexp_replace(F.regexp_replace(wide, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-        return F.when(F.instr(short, "E") > 0, wide).otherwise(short)
+        # Shortest round-trip form. Where it has an exponent (-d.ddE-dd), the
+        # decimal point is moved in the text, so no digit is lost.
+        part = lambda i: F.regexp_extract(short, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+        digits = F.concat(part(2), F.regexp_replace(part(3), "0+$", ""))
+        power = part(4).try_cast("int")
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+        whole = F.rpad(digits, power + 1, "0")
+        rest = F.substring(digits, power + F.lit(2), F.length(digits))
+        wide = F.when(power < 0, small).when(rest == "", whole).otherwise(F.concat(whole, F.lit("."), rest))
+        return F.when(F.instr(short, "E") > 0, F.concat(part(1), wide)).otherwise(short)
     return c.cast("string")
 
 
@@ -42,14 +48,14 @@ def csv_line(schema: T.StructType) -> Column:
 
 
 def header_field(c: Column, data_type: T.DataType) -> Column:
-    """One field of the quoted header dialect: quoted strings and dates, bare numbers."""
+    """One field of the quoted header dialect: quoted strings and dates (a quote inside is doubled), bare numbers."""
     if isinstance(data_type, T.NumericType):
         return F.coalesce(plain_number(c, data_type), F.lit(""))
     if isinstance(data_type, T.DateType):
         text = F.date_format(c, "yyyy-MM-dd")
     else:
         text = c.cast("string")
-    return F.concat(F.lit("'"), F.coalesce(text, F.lit("")), F.lit("'"))
+    return F.concat(F.lit("'"), F.coalesce(F.replace(text, F.lit("'"), F.lit("''")), F.lit("")), F.lit("'"))
 
 
 def header_line(schema: T.StructType) -> Column:

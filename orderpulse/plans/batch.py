@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.windows import expand_windows, time_window, window_bounds
 from orderpulse.operators import aggregates as agg
+from orderpulse.operators.headers import latest_by_key
 from orderpulse.operators.joins import (country_totals_current, country_window_totals, line_order_join as join_lines,
                                         orphan_orders)
 from orderpulse.operators.ranking import smallest_distinct, with_positions
@@ -177,6 +178,37 @@ FROM order_lines l JOIN current c USING (order_id) GROUP BY c.ship_country
 """
 
 
+@utc_job
+def customer_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and value ordered per customer, each line priced once against its order's current header.
+
+    Customer codes are compared without outer spaces and in upper case. Lines
+    are totalled per order before the join, so revised headers add nothing.
+    """
+    headers = tables.order_records(spark, data_dir).select(
+        "order_id", F.upper(F.trim("customer_id")).alias("customer_id"), "entry_ts", "input_number")
+    priced = F.col("unit_price").cast("double") * F.col("quantity") * (1 - F.col("discount").cast("double"))
+    lines = tables.order_lines(spark, data_dir).withColumn("value", priced).groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.count("value").alias("priced"), F.sum("value").alias("value"))
+    return latest_by_key(headers).join(lines, "order_id", "left").groupBy("customer_id").agg(
+        F.count("*").alias("order_count"), F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
+        F.coalesce(F.sum(F.col("lines") - F.col("priced")), F.lit(0)).alias("unpriced_lines"), F.sum("value").alias("order_value"))
+
+
+CUSTOMER_ORDER_VALUE_SQL = """
+WITH current AS (
+  SELECT order_id, customer FROM (
+    SELECT order_id, upper(trim(customer_id)) AS customer,
+           row_number() OVER (PARTITION BY order_id
+                              ORDER BY entry_ts DESC, input_number DESC, upper(trim(customer_id)) DESC NULLS LAST) AS rn
+    FROM order_records) WHERE rn = 1)
+SELECT c.customer AS customer_id, count(DISTINCT c.order_id) AS order_count, count(l.order_id) AS line_count,
+       count(l.order_id) - count(l.unit_price::DOUBLE * l.quantity * l.discount) AS unpriced_lines,
+       sum(l.unit_price::DOUBLE * l.quantity * (1 - l.discount::DOUBLE)) AS order_value
+FROM current c LEFT JOIN order_lines l USING (order_id) GROUP BY c.customer
+"""
+
+
 @utc_job
 def line_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line paired with every header row of its order."""

@@ -23,10 +23,13 @@ HEADER_RANGE = 1 << 16
 TOTALS_RANGE = 1 << 22
 
 
+PLANNED_ROUNDS = 5
+
+
 def _round_numbers(changes: DataFrame) -> list[int]:
-    """Rounds 1 to the last round with a change; a round without changes still gets its view."""
+    """All planned rounds, and later ones that have changes; a round without changes repeats the view before it."""
     last = changes.agg(F.max("round_no")).first()[0]
-    return list(range(1, (last or 0) + 1))
+    return list(range(1, max(PLANNED_ROUNDS, last or 0) + 1))
 
 
 @utc_job
@@ -153,64 +156,45 @@ def order_header_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*RECORD_COLUMNS)
 
 
-# Header values given to appended orders, as in the order-entry sample data.
-APPENDED_HEADER = {
-    "customer_id": "ERNSH",
-    "employee_id": 1,
-    "order_date": "1996-07-04",
-    "required_date": "1996-08-01",
-    "shipped_date": "1996-07-16",
-    "ship_via": 1,
-    "freight": 140.51,
-    "ship_name": "ErnstHandel",
-    "ship_address": "Kirchgasse6",
-    "ship_city": "Graz",
-    "ship_region": "0",
-    "ship_postal_code": "8010",
-    "ship_country": "Austria",
-}
+# Header values given to appended orders; the shipping address stays empty.
+APPENDED_HEADER = {"customer_id": "ERNSH", "employee_id": 1, "order_date": "1996-07-04", "required_date": "1996-08-01",
+                   "shipped_date": "1996-07-16", "ship_via": 1, "freight": 140.51}
 APPENDED_LINE = {"product_id": 11, "unit_price": 14.0, "discount": 0.0}
 
 
-def append_order_rounds(spark: SparkSession, orders: DataFrame, headers_out: str, lines_out: str,
+def append_order_rounds(spark: SparkSession, orders: DataFrame, lines: DataFrame, orders_out: str, lines_out: str,
                         rounds: int = 5, per_round: int = 100) -> tuple[DataFrame, int, int]:
     """Append ``per_round * i`` new orders in round ``i``, each with one line, ids after the current maximum.
 
-    Returns the appended lines (with ``round_no``), and the highest order id
-    before and after, read from the orders table (the stored table plus the
-    appended rows).
+    Both tables are first copied to their output folders, and grow there by
+    whole rows whose ``input_number`` is the round. Returns the appended lines,
+    and the highest order id in the orders table before and after.
     """
-    before = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).first()[0]
-    first = before + 1
-    for i in range(rounds):
-        n = per_round * i
-        if n == 0:
-            continue
-        ids = spark.range(first, first + n).withColumnRenamed("id", "order_id")
-        header_cols = [F.col("order_id")] + [
-            (F.lit(v).cast("date") if k.endswith("_date") else F.lit(v)).alias(k) for k, v in APPENDED_HEADER.items()]
-        headers = ids.select(*header_cols, F.lit(i).alias("input_number"), F.current_timestamp().alias("entry_ts"))
-        headers.select(*[F.col(f.name).cast(f.dataType) for f in orders.schema.fields]) \
-            .write.mode("append").parquet(headers_out)
-        lines = ids.select("order_id", F.lit(i).cast("int").alias("round_no"),
-                           F.lit(APPENDED_LINE["product_id"]).cast("int").alias("product_id"),
-                           F.lit(APPENDED_LINE["unit_price"]).cast("float").alias("unit_price"),
-                           (F.lit(45) + F.col("order_id") % 10).cast("int").alias("quantity"),
-                           F.lit(APPENDED_LINE["discount"]).cast("float").alias("discount"))
-        lines.write.mode("append").parquet(lines_out)
-        first += n
-    after_table = orders.select("order_id").unionByName(spark.read.parquet(headers_out).select("order_id"))
-    after = after_table.agg(F.max("order_id")).first()[0]
-    return spark.read.parquet(lines_out), before, after
+    orders.write.parquet(orders_out)
+    lines.write.parquet(lines_out)
+    highest = lambda: spark.read.parquet(orders_out).agg(F.coalesce(F.max("order_id"), F.lit(0))).first()[0]
+    before = highest()
+    first, added = before + 1, lines.limit(0)
+    for i in range(1, rounds):
+        new = spark.range(first, first + per_round * i).select(
+            F.col("id").alias("order_id"), F.lit(i).alias("input_number"), F.current_timestamp().alias("entry_ts"),
+            (F.lit(45) + F.col("id") % 10).alias("quantity"), *[F.lit(v).alias(k) for k, v in {**APPENDED_HEADER, **APPENDED_LINE}.items()])
+        headers, new_lines = (new.select(*[(F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                           for f in table.schema.fields]) for table in (orders, lines))
+        headers.write.mode("append").parquet(orders_out)
+        new_lines.write.mode("append").parquet(lines_out)
+        added = added.union(new_lines)
+        first += per_round * i
+    return added, before, highest()
 
 
 @utc_job
 def order_append_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds of 0, 100, 200, 300 and 400 new orders, one line each, numbered after the highest id."""
     run = run_folder(spark, "order_append_rounds")
-    lines, _, _ = append_order_rounds(spark, tables.order_records(spark, data_dir), f"{run}/orders_appended",
-                                      f"{run}/order_lines_appended")
-    return lines.select("order_id", "round_no", "product_id", "unit_price", "quantity", "discount")
+    orders = tables.order_records(spark, data_dir)
+    added, _, _ = append_order_rounds(spark, orders, tables.order_lines(spark, data_dir), f"{run}/orders", f"{run}/order_lines")
+    return added.select("order_id", F.col("input_number").alias("round_no"), "product_id", "unit_price", "quantity", "discount")
 
 
 # --- SQL statements of the results -------------------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.parse import (DATE_PATTERN, DECIMAL_PATTERN, HEADER_LINE_PATTERN, INTEGER_PATTERN,
                                         batch_number_from_file, parse_headers, parse_lines)
+from orderpulse.operators.headers import latest_by_key
 from orderpulse.schemas import HEADER_FIELD_NAMES
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import tables
@@ -90,7 +91,7 @@ def _header_sql() -> str:
                "ship_via": ("INTEGER", INTEGER_PATTERN, False), "freight": ("FLOAT", DECIMAL_PATTERN, False)}
     dates = {"order_date", "required_date", "shipped_date"}
     typed, checks = [], []
-    line_pattern = HEADER_LINE_PATTERN.replace("'", "''")
+    line_pattern = HEADER_LINE_PATTERN.replace("*+", "*").replace("'", "''")
     for i, name in enumerate(HEADER_FIELD_NAMES, start=1):
         raw = f"coalesce(tokens[{i}], '')"
         quoted = f"starts_with({raw}, '''')"
@@ -122,3 +123,31 @@ ORDER_TEXT_PARSE_SQL = _PARSED_HEADERS_SQL + (
     + ", TRY_CAST(regexp_extract(file_name, '([0-9]+)(\\.[A-Za-z0-9]*)?$', 1) AS INTEGER) AS input_number "
     + "FROM t WHERE valid")
 ORDER_TEXT_REJECTS_SQL = _PARSED_HEADERS_SQL + "SELECT line_id, file_name, value FROM t WHERE NOT valid"
+
+
+@utc_job
+def raw_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per order from both raw text feeds, with or without a header or lines.
+
+    Text that can't be parsed goes to a quarantine table for each feed, with
+    its line id. An order's header is the last one of its newest file.
+    """
+    parsed = parse_lines(tables.line_text(spark, data_dir), keep=("line_id", "value"))
+    parsed.where(~F.col("valid")).select("line_id", "value").write.parquet(
+        f"{run_folder(spark, 'raw_order_assembly')}/rejected_lines")
+    lines = parsed.where("valid").groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("quantity").alias("sum_quantity"))
+    headers, _ = parse_order_text(spark, data_dir)
+    current = latest_by_key(headers.select("order_id", "input_number", "line_id", "customer_id", "ship_country"), order=("input_number", "line_id"))
+    return lines.join(current.withColumn("has_header", F.lit(True)), "order_id", "full").select(
+        "order_id", F.coalesce("has_header", F.lit(False)).alias("has_header"), "customer_id", "ship_country",
+        F.coalesce("line_count", F.lit(0)).alias("line_count"), "sum_quantity")
+
+
+RAW_ORDER_ASSEMBLY_SQL = f"""
+SELECT coalesce(l.order_id, h.order_id) AS order_id, h.order_id IS NOT NULL AS has_header, h.customer_id, h.ship_country,
+       coalesce(l.n, 0) AS line_count, l.total AS sum_quantity
+FROM (SELECT order_id, count(*) AS n, CAST(sum(quantity) AS BIGINT) AS total FROM ({_PARSED_LINES_SQL} SELECT * FROM v WHERE valid) GROUP BY order_id) l
+FULL JOIN (SELECT * FROM ({ORDER_TEXT_PARSE_SQL})
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY input_number DESC NULLS LAST, line_id DESC) = 1) h
+ON l.order_id = h.order_id
+"""

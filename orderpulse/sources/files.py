@@ -64,7 +64,7 @@ def stream_line_csv(spark: SparkSession, path: str, schema: T.StructType = ORDER
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as one row per line; only a line feed ends a line, a trailing CR is dropped."""
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("value"))
+    return raw.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(path)
-    return raw.select(F.regexp_replace("value", "\r$", "").alias("value"),
+    return raw.select(F.regexp_replace("value", r"\r\z", "").alias("value"),
                       F.col("_metadata.file_path").alias("file_path"))
 
 

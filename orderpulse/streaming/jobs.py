@@ -154,10 +154,15 @@ def parsed_line_text_stream(line_text: DataFrame) -> DataFrame:
 
 def order_window_totals_from_text(parsed: DataFrame, size: str = "30 seconds", slide: str = "10 seconds",
                                   watermark: str = "0 seconds") -> DataFrame:
-    """Quantity per order and sliding window on receipt time, from valid parsed lines."""
-    return parsed.where("valid").withWatermark("received_ts", watermark) \
+    """Quantity per order and sliding window on receipt time, from valid parsed lines.
+
+    Lines that can't be parsed count for the time only. They are dropped by a
+    flag of each group, since Spark would run a plain filter before the
+    watermark, and their time would be lost.
+    """
+    return parsed.withWatermark("received_ts", watermark) \
         .groupBy(time_window("received_ts", size, slide).alias("window"), "order_id") \
-        .agg(quantity_sum().alias("quantity")) \
+        .agg(quantity_sum().alias("quantity"), F.max("valid").alias("has_valid")).where("has_valid") \
         .select(*window_bounds(), "order_id", "quantity")
 
 

@@ -58,15 +58,13 @@ def tag_with_batch(df: DataFrame, batch_id: int, name: str = "batch_id") -> Data
 
 
 class KeyedTable:
-    """A table keyed by an integer column, stored in folders by key range, upserted in place.
-
-    An upsert reads only the key ranges its rows touch (a semi-join on the
-    range column, so Spark prunes the other folders), merges them with the
-    rows, stages the result and replaces just those folders with a dynamic
-    partition overwrite. Order ids grow over time, so new deliveries touch few
-    ranges. The merge must be idempotent: then a batch applied again, or a
-    retry after a failure part way through, leaves the table as one clean run
-    would.
+    """A table keyed by an integer column, stored by key range, where each upsert adds new versions of the ranges it touches.
+
+    Batch ``b`` writes its ranges to ``batch_id=<b>``, and they count once that
+    write is complete; of each range the newest complete version is current.
+    An upsert starts from the versions of earlier batches only, so repeating a
+    batch, or retrying one that stopped at any point, gives what one clean run
+    would. Order ids grow over time, so new deliveries touch few ranges.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "order_id", range_size: int = 1 << 20):
@@ -78,24 +76,26 @@ class KeyedTable:
     def _range(self) -> F.Column:
         return F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint").alias("key_range")
 
+    def _current(self, before: int | None = None) -> DataFrame | None:
+        """The newest version of each range, of batches before ``before`` if given; None if there is none."""
+        batches = [b for b in written_batches(self.spark, self.path) if before is None or b < before]
+        if not batches:
+            return None
+        stored = self.spark.read.option("basePath", self.path).parquet(*(batch_folder(self.path, b) for b in batches))
+        newest = stored.groupBy("key_range").agg(F.max("batch_id").alias("batch_id"))
+        return stored.join(newest, ["key_range", "batch_id"], "left_semi").drop("batch_id")
+
     def read(self) -> DataFrame | None:
         """The current rows, or None before the first upsert."""
-        if not fs.exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).drop("key_range")
+        current = self._current()
+        return None if current is None else current.drop("key_range")
 
-    def touched(self, rows: DataFrame) -> DataFrame | None:
-        """Current rows in the key ranges that ``rows`` touch, or None before the first upsert."""
-        current = self.read_with_ranges()
+    def touched(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame | None:
+        """Rows in the key ranges that ``rows`` touch, as they stood before batch ``batch_id``; None if there are none."""
+        current = self._current(batch_id)
         if current is None:
             return None
-        ranges = rows.select(self._range()).distinct()
-        return current.join(ranges, "key_range", "left_semi").drop("key_range")
-
-    def read_with_ranges(self) -> DataFrame | None:
-        if not fs.exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+        return current.join(rows.select(self._range()).distinct(), "key_range", "left_semi").drop("key_range")
 
     def upsert(self, rows: DataFrame, batch_id: int, merge=None, previous: DataFrame | None = None) -> None:
         """Merge ``rows`` into the table; by default a row replaces the current row of its key.
@@ -103,17 +103,15 @@ class KeyedTable:
         ``previous`` may pass in the touched rows already read for ``rows``.
         """
         if previous is None:
-            previous = self.touched(rows)
+            previous = self.touched(rows, batch_id)
         if previous is None:
             merged = rows
         elif merge is not None:
             merged = merge(previous, rows)
         else:
             merged = previous.join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
-        staging = f"{self.path}/_staging/batch_id={batch_id}"
-        merged.withColumn("key_range", self._range()).write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(self.path)
+        merged.withColumn("key_range", self._range()).repartitionByRange("key_range", self.key) \
+            .write.mode("overwrite").partitionBy("key_range").parquet(batch_folder(self.path, batch_id))
 
 
 def text_lines_writer(lines_dir: str, rows_dir: str | None = None, line_col: str = "line",
@@ -153,7 +151,7 @@ def running_totals_writer(table: "KeyedTable", out_dir: str, changelog: bool = F
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         new = df.select("order_id", "input_number", "quantity")
-        previous = table.touched(new)
+        previous = table.touched(new, batch_id)
         if previous is None:
             joined = new.select("*", F.lit(None).cast("bigint").alias("_prev"), F.lit(False).alias("_known"))
         else:

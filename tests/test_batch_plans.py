@@ -3,7 +3,7 @@
 import pytest
 
 from orderpulse.plans import batch
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, duck
 
 CASES = [
     ("large_lines", batch.large_lines, batch.LARGE_LINES_SQL),
@@ -50,3 +50,13 @@ def test_late_lines_are_what_the_stream_drops(spark, small_dir):
     kept_total = kept.agg(F.sum("sum_quantity")).first()[0] or 0
     late_total = late.where(F.col("window_end") <= closed_at).agg(F.sum("quantity")).first()[0] or 0
     assert kept_total + late_total == full.agg(F.sum("q")).first()[0]
+
+
+def test_customer_order_value_matches_sql(spark, odd_dir):
+    """Sums of floating-point values depend on their order, so they are compared within rounding."""
+    got = {r["customer_id"]: tuple(r)[1:] for r in batch.customer_order_value(spark, odd_dir).collect()}
+    want = {r[0]: r[1:] for r in duck(odd_dir).execute(batch.CUSTOMER_ORDER_VALUE_SQL).fetchall()}
+    assert got.keys() == want.keys() and len(got) > 10
+    for customer, row in want.items():
+        assert got[customer][:3] == row[:3], customer
+        assert got[customer][3] == (row[3] if row[3] is None else pytest.approx(row[3], rel=1e-9))

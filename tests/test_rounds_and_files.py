@@ -106,18 +106,55 @@ def test_partitioned_sink_prunes_folders(spark, odd_dir):
 
 
 def test_keyed_table_replaces_only_touched_ranges(spark, scratch):
-    """Upserts rewrite the key ranges they touch and leave other folders as they were."""
+    """Upserts write the key ranges they touch and no others."""
     from orderpulse.sources import fs
     from orderpulse.streaming.sinks import KeyedTable
     table = KeyedTable(spark, f"{scratch}/t", "order_id", range_size=10)
     # Made-up keyed rows for the test.
     table.upsert(spark.createDataFrame([(1, 1), (15, 1), (25, 1)], "order_id long, v int"), 0)
-    untouched = sorted(fs.file_sizes(spark, f"{scratch}/t/key_range=2"))
     table.upsert(spark.createDataFrame([(2, 2), (15, 2)], "order_id long, v int"), 1)
     table.upsert(spark.createDataFrame([(2, 2), (15, 2)], "order_id long, v int"), 1)
     got = sorted(tuple(r) for r in table.read().select("order_id", "v").collect())
     assert got == [(1, 1), (2, 2), (15, 2), (25, 1)]
-    assert sorted(fs.file_sizes(spark, f"{scratch}/t/key_range=2")) == untouched
+    assert set(fs.list_children(spark, f"{scratch}/t/batch_id=1", dirs=True)) == {"key_range=0", "key_range=1"}
+    assert len(fs.file_sizes(spark, f"{scratch}/t/batch_id=1")) == 2
+
+
+def test_keyed_table_ignores_an_unfinished_batch(spark, scratch):
+    """A batch that stopped part way counts for nothing, and its retry starts from the state before it."""
+    from orderpulse.streaming.sinks import KeyedTable, running_totals_writer
+    table = KeyedTable(spark, f"{scratch}/t", "order_id", range_size=10)
+    write = running_totals_writer(table, f"{scratch}/changes")
+    # Made-up totals for the test.
+    schema = "order_id long, input_number int, quantity long"
+    write(spark.createDataFrame([(1, 0, 5), (11, 0, 7), (12, 0, 1), (13, 0, 2)], schema), 0)
+    second = spark.createDataFrame([(1, 1, 6), (13, 1, 2), (14, 1, 3)], schema)
+    want = [(1, 6), (11, 7), (12, 1), (13, 2), (14, 3)]
+    for attempt in range(3):
+        write(second, 1)
+        assert sorted((r["order_id"], r["quantity"]) for r in table.read().collect()) == want
+        changes = spark.read.parquet(f"{scratch}/changes/batch_id=1").collect()
+        assert sorted((r["order_id"], r["quantity"]) for r in changes) == [(1, 6), (14, 3)]
+        os.remove(f"{scratch}/t/batch_id=1/_SUCCESS")
+        assert sorted(r["order_id"] for r in table.read().collect()) == [1, 11, 12, 13]
+
+
+def test_every_round_has_a_view_even_without_changes(spark, small_dir, scratch):
+    os.symlink(f"{small_dir}/order_lines.parquet", f"{scratch}/order_lines.parquet")
+    spark.read.parquet(f"{small_dir}/line_changes.parquet").where("round_no < 3").write.parquet(f"{scratch}/line_changes.parquet")
+    got = rounds.product_count_view_rounds(spark, scratch)
+    assert sorted(r[0] for r in got.select("round_no").distinct().collect()) == [1, 2, 3, 4, 5]
+    views = [got.where(F.col("round_no") == r).drop("round_no") for r in (2, 5)]
+    assert spark_bag(views[0]) == spark_bag(views[1])
+
+
+def test_appended_orders_are_in_both_tables(spark, small_dir, scratch):
+    orders, lines = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("order_records", "order_lines"))
+    added, before, after = rounds.append_order_rounds(spark, orders, lines, f"{scratch}/orders", f"{scratch}/lines")
+    assert added.count() == 1000 and after == before + 1000
+    for old, path in ((orders, "orders"), (lines, "lines")):
+        new = spark.read.parquet(f"{scratch}/{path}")
+        assert new.columns == old.columns and new.count() == old.count() + 1000
 
 
 def test_streamed_upserts_equal_the_batch_running_totals(spark, small_dir):

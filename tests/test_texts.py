@@ -12,6 +12,7 @@ CASES = [
     ("invalid_line_text", texts.invalid_line_text, texts.INVALID_LINE_TEXT_SQL),
     ("order_text_parse", texts.order_text_parse, texts.ORDER_TEXT_PARSE_SQL),
     ("order_text_rejects", texts.order_text_rejects, texts.ORDER_TEXT_REJECTS_SQL),
+    ("raw_order_assembly", texts.raw_order_assembly, texts.RAW_ORDER_ASSEMBLY_SQL),
 ]
 
 
