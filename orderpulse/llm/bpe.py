@@ -23,7 +23,7 @@ from orderpulse.session import run_folder
 
 LEXICON_WORDS = 60_000
 COUNTED_AT_ONCE = 300_000
-MEMO_WORDS = 200_000
+MEMO_WORDS = 600_000
 LONG_WORD = 64
 SPACE = regex.compile(r"\s+")
 SEPARATORS = regex.compile("[\x1c-\x1f]")  # white space to str.split, but not to the tokenizer
@@ -242,8 +242,8 @@ def encode_texts(documents: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(bpe, Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")))
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
                 ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
                                                   pa.array([bpe.decode(x).decode() for x in ids], pa.string())], ["id", "ids", "decoded"])
