@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.schemas import LINE_VALUES
 
+ORDERS_PER_RANGE = 1 << 20
 STEP_TYPE = "struct<round_no:int,ins:bigint,dels:bigint>"
 
 
@@ -42,16 +43,9 @@ def round_steps(changes: DataFrame) -> DataFrame:
 
 
 def _fold(start: Column, steps: Column) -> Column:
-    """Per-round (round_no, before, after) counts folding ``steps`` from ``start``."""
-    history_type = "array<struct<round_no:int,before:bigint,after:bigint>>"
-    init = F.struct(start.cast("bigint").alias("c"), F.array().cast(history_type).alias("h"))
-
-    def step(acc, x):
-        after = F.greatest(F.lit(0).cast("bigint"), acc["c"] + x["ins"] - x["dels"])
-        entry = F.struct(x["round_no"].alias("round_no"), acc["c"].alias("before"), after.alias("after"))
-        return F.struct(after.alias("c"), F.concat(acc["h"], F.array(entry)).alias("h"))
-
-    return F.aggregate(F.array_sort(steps), init, step)
+    """The count after folding ``steps`` from ``start``, round by round."""
+    return F.aggregate(F.array_sort(steps), start.cast("bigint"),
+                       lambda count, x: F.greatest(F.lit(0).cast("bigint"), count + x["ins"] - x["dels"]))
 
 
 def apply_rounds(counts: DataFrame, changes: DataFrame) -> DataFrame:
@@ -62,29 +56,30 @@ def apply_rounds(counts: DataFrame, changes: DataFrame) -> DataFrame:
                                         F.struct("round_no", "ins", "dels").cast(STEP_TYPE).alias("step"))
     folded = base.unionByName(steps).groupBy(*LINE_VALUES).agg(
         F.sum("n").alias("n"), F.collect_list("step").alias("steps"))
-    return folded.select(*LINE_VALUES, _fold(F.col("n"), F.col("steps"))["c"].alias("copies")) \
+    return folded.select(*LINE_VALUES, _fold(F.col("n"), F.col("steps")).alias("copies")) \
         .where(F.col("copies") > 0)
 
 
-def effective_deltas(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """Net change in copies per (line, round) after clamping: ``delta = after - before``.
+def order_range(order_id: Column) -> Column:
+    """The range of order ids a line is stored under; lines without one have a range of their own."""
+    return F.coalesce(F.floor(order_id / ORDERS_PER_RANGE), F.lit(-1)).cast("bigint")
+
 
-    Only lines named by a change are looked up in ``counts``: a null-safe
-    semi-join against the touched lines (adaptive execution broadcasts them
-    when they measure small), so the count table is read once and only the
-    touched rows move on to be grouped with their steps.
+def round_deltas(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Net change in copies per line that one round of ``changes`` makes, as (five values, copies).
+
+    ``stored`` holds the copies so far; a line's rows add up. Only lines named
+    by a change are looked up. If ``stored`` is kept by ``order_range``, ranges
+    that no change touches need not be read.
     """
-    steps = round_steps(changes).groupBy(*LINE_VALUES).agg(
-        F.collect_list(F.struct("round_no", "ins", "dels").cast(STEP_TYPE)).alias("steps"))
-    touched = steps.select(*[F.col(k).alias(f"_t_{k}") for k in LINE_VALUES])
-    cond = [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in LINE_VALUES]
-    found = counts.join(touched, cond, "left_semi").select(
-        *LINE_VALUES, F.col("copies").cast("bigint").alias("start"),
-        F.lit(None).cast(f"array<{STEP_TYPE}>").alias("steps"))
-    pending = steps.select(*LINE_VALUES, F.lit(0).cast("bigint").alias("start"), "steps")
-    joined = found.unionByName(pending).groupBy(*LINE_VALUES).agg(
-        F.sum("start").alias("start"), F.first("steps", ignorenulls=True).alias("steps"))
-    history = joined.select(*LINE_VALUES, F.explode(_fold(F.col("start"), F.col("steps"))["h"]).alias("r"))
-    return history.select(*LINE_VALUES, F.col("r.round_no").alias("round_no"),
-                          (F.col("r.after") - F.col("r.before")).alias("delta")) \
-        .where(F.col("delta") != 0)
+    steps = changes.groupBy(*LINE_VALUES).agg(
+        F.sum(F.when(F.col("op") == "insert", 1).otherwise(0)).cast("bigint").alias("ins"),
+        F.sum(F.when(F.col("op") == "delete", 1).otherwise(0)).cast("bigint").alias("dels"))
+    touched = steps.select(order_range(F.col("order_id")).alias("_t_range"), *[F.col(k).alias(f"_t_{k}") for k in LINE_VALUES])
+    place = F.col("order_range") if "order_range" in stored.columns else order_range(F.col("order_id"))
+    same = [place == F.col("_t_range")] + [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in LINE_VALUES]
+    none = F.lit(0).cast("bigint")
+    found = stored.join(touched, same, "left_semi").select(*LINE_VALUES, "copies", none.alias("ins"), none.alias("dels"))
+    counted = found.unionByName(steps.withColumn("copies", none)).groupBy(*LINE_VALUES).agg(*[F.sum(c).alias(c) for c in ("copies", "ins", "dels")])
+    change = F.greatest(none, F.col("copies") + F.col("ins") - F.col("dels")) - F.col("copies")
+    return counted.select(*LINE_VALUES, change.alias("copies")).where(F.col("copies") != 0)

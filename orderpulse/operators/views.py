@@ -28,11 +28,11 @@ def aggregate_state(counts: DataFrame) -> DataFrame:
 
 
 def refresh_aggregate(state: DataFrame, deltas: DataFrame) -> DataFrame:
-    """State after adding signed per-line ``delta`` rows; empty products disappear."""
+    """State after adding lines with signed ``copies``; empty products disappear."""
     change = deltas.select(
-        "product_id", F.col("delta").alias("line_count"),
-        (F.col("quantity").cast("bigint") * F.col("delta")).alias("quantity_sum"),
-        F.when(F.col("quantity").isNotNull(), F.col("delta")).otherwise(0).cast("bigint").alias("quantity_count"))
+        "product_id", F.col("copies").alias("line_count"),
+        (F.col("quantity").cast("bigint") * F.col("copies")).alias("quantity_sum"),
+        F.when(F.col("quantity").isNotNull(), F.col("copies")).otherwise(0).cast("bigint").alias("quantity_count"))
     merged = state.select(*AGGREGATE_STATE).unionByName(change).groupBy("product_id").agg(
         F.sum("line_count").cast("bigint").alias("line_count"),
         F.sum("quantity_sum").alias("quantity_sum"),
@@ -40,9 +40,9 @@ def refresh_aggregate(state: DataFrame, deltas: DataFrame) -> DataFrame:
     return merged.where(F.col("line_count") > 0)
 
 
-def aggregate_output(state: DataFrame) -> DataFrame:
-    """The view's rows: product_id, line_count, sum_quantity (null when no quantity is present)."""
-    return state.select("product_id", "line_count",
+def aggregate_output(state: DataFrame, *keep: str) -> DataFrame:
+    """The view's rows: product_id, line_count, sum_quantity (null when no quantity is present), after the ``keep`` columns."""
+    return state.select(*keep, "product_id", "line_count",
                         F.when(F.col("quantity_count") > 0, F.col("quantity_sum")).alias("sum_quantity"))
 
 
@@ -53,7 +53,7 @@ def selection_state(counts: DataFrame, predicate) -> DataFrame:
 
 def refresh_selection(state: DataFrame, deltas: DataFrame, predicate) -> DataFrame:
     """Selection view after adding the signed deltas of lines that satisfy ``predicate``."""
-    change = deltas.where(predicate).select(*LINE_VALUES, F.col("delta").alias("copies"))
+    change = deltas.where(predicate).select(*LINE_VALUES, "copies")
     merged = state.select(*LINE_VALUES, "copies").unionByName(change) \
         .groupBy(*LINE_VALUES).agg(F.sum("copies").cast("bigint").alias("copies"))
     return merged.where(F.col("copies") > 0)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderpulse.operators import changes as ch
 from orderpulse.operators import views
-from orderpulse.operators.aggregates import quantity_sum
-from orderpulse.operators.changelog import total_changelog
 from orderpulse.operators.headers import latest_by_key
 from orderpulse.schemas import LINE_VALUES, ORDER_LINES, RECORD_COLUMNS
 from orderpulse.session import run_folder, utc_job
@@ -49,40 +48,61 @@ def line_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/order_lines_snapshot").select(*LINE_VALUES, "copies")
 
 
-def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refresh, output) -> DataFrame:
-    """Materialize a view once, then refresh it round by round from effective deltas.
+COUNTS = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LINES.fields if f.name in LINE_VALUES),
+                    "copies bigint", "round_no int", "order_range bigint"])
 
-    Each round's view is stored as its own result (``round_no=<r>``) and is
-    computed only from the previous stored view and that round's deltas, so a
-    retried round rewrites the same rows.
+
+class RefreshedView:
+    """A view of the order lines in folder ``root``, kept current by rounds of changes.
+
+    Beside the view lie the counts of the distinct lines, by round and range
+    of order ids: those of the base as round 0, then what each round added or
+    removed. A round reads the counts of the lines it names, and the view
+    before it. It replaces only its own output, so it can be retried, and
+    applied in a later run than the rounds before.
     """
-    run = run_folder(spark, job)
-    counts_path = f"{run}/line_counts"
-    ch.line_counts(tables.order_lines(spark, data_dir)).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    pending = ch.distinct_changes(tables.line_changes(spark, data_dir))
-    deltas_path = f"{run}/deltas"
-    ch.effective_deltas(counts, pending).write.parquet(deltas_path)
-    deltas = spark.read.parquet(deltas_path)
-    state_path = f"{run}/state"
-    initial(counts).write.parquet(f"{state_path}/round_no=0")
-    previous = 0
-    for r in _round_numbers(pending):
-        state = spark.read.parquet(f"{state_path}/round_no={previous}")
-        refresh(state, deltas.where(F.col("round_no") == r).drop("round_no")) \
-            .write.mode("overwrite").parquet(f"{state_path}/round_no={r}")
-        output(spark.read.parquet(f"{state_path}/round_no={r}")) \
-            .write.mode("overwrite").parquet(f"{run}/views/round_no={r}")
-        previous = r
-    return spark.read.parquet(f"{run}/views")
+
+    def __init__(self, spark: SparkSession, root: str, refresh):
+        self.spark, self.root, self.refresh = spark, root, refresh
+
+    def _counts(self) -> DataFrame:
+        return self.spark.read.schema(COUNTS).parquet(f"{self.root}/line_counts")
+
+    def _store_counts(self, counts: DataFrame, round_no: int) -> None:
+        counts.withColumn("order_range", ch.order_range(F.col("order_id"))).repartitionByRange("order_range", "order_id") \
+            .write.mode("overwrite").partitionBy("order_range").parquet(f"{self.root}/line_counts/round_no={round_no}")
+
+    def create(self, lines: DataFrame, initial) -> None:
+        """Count the lines and store the view as it stands before any change."""
+        self._store_counts(ch.line_counts(lines), 0)
+        initial(self._counts().where("round_no = 0")).write.mode("overwrite").parquet(f"{self.root}/view/round_no=0")
+
+    def apply(self, changes: DataFrame, round_no: int) -> None:
+        """Apply the changes of one round; all rounds before it must have been applied."""
+        self._store_counts(ch.round_deltas(self._counts().where(F.col("round_no") < round_no), ch.distinct_changes(changes)), round_no)
+        before = self.spark.read.parquet(f"{self.root}/view/round_no={round_no - 1}")
+        self.refresh(before, self._counts().where(F.col("round_no") == round_no)) \
+            .write.mode("overwrite").parquet(f"{self.root}/view/round_no={round_no}")
+
+    def read(self) -> DataFrame:
+        """The views after every round, with their ``round_no``."""
+        return self.spark.read.parquet(f"{self.root}/view").where("round_no > 0")
+
+
+def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refresh) -> DataFrame:
+    view = RefreshedView(spark, run_folder(spark, job), refresh)
+    view.create(tables.order_lines(spark, data_dir), initial)
+    changes = tables.line_changes(spark, data_dir)
+    for r in _round_numbers(changes):
+        view.apply(changes.where(F.col("round_no") == r), r)
+    return view.read()
 
 
 @utc_job
 def product_count_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product line count and quantity kept current through change rounds without rescanning the lines."""
-    out = _rounds_of_views(spark, data_dir, "product_count_view_rounds", views.aggregate_state,
-                           views.refresh_aggregate, views.aggregate_output)
-    return out.select(F.col("round_no").cast("int"), "product_id", "line_count", "sum_quantity")
+    out = _rounds_of_views(spark, data_dir, "product_count_view_rounds", views.aggregate_state, views.refresh_aggregate)
+    return views.aggregate_output(out, "round_no")
 
 
 @utc_job
@@ -91,31 +111,36 @@ def large_line_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     large = F.col("quantity") > LARGE_QUANTITY
     out = _rounds_of_views(spark, data_dir, "large_line_view_rounds",
                            lambda c: views.selection_state(c, large),
-                           lambda s, d: views.refresh_selection(s, d, large),
-                           lambda s: s)
-    return out.select(F.col("round_no").cast("int"), *LINE_VALUES, "copies")
+                           lambda s, d: views.refresh_selection(s, d, large))
+    return out.select("round_no", *LINE_VALUES, "copies")
 
 
 CHANGELOG_SOURCE = "order_lines_files"
 CHANGELOG_TABLE = "order_totals_changelog"
+CHANGELOG = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("input_number", T.IntegerType()),
+                          T.StructField("op", T.StringType()), T.StructField("quantity", T.LongType())])
 
 
 @utc_job
 def order_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-order totals over ascending batches, inserted into a result table as a changelog.
+    """Per-order totals over ascending batches, written batch by batch to a result table as a changelog.
 
-    The lines are declared as a catalog table over their CSV files and the
-    changelog (``+I``, then ``-U``/``+U`` pairs) goes into a declared table.
+    The lines are declared as a catalog table over their CSV files and read
+    as a stream. The changelog (``+I``, then ``-U``/``+U`` pairs) goes into
+    the files of a declared table.
     """
+    from orderpulse.plans.streams import stage_lines_csv
+
     run = run_folder(spark, "order_totals_changelog")
-    files.write_line_csv_by_batch(tables.order_lines(spark, data_dir), f"{run}/order_lines")
-    files.declare_file_table(spark, CHANGELOG_SOURCE, ORDER_LINES, f"{run}/order_lines", "csv",
-                             {**files.CSV_OPTIONS, "recursiveFileLookup": "true"})
-    from pyspark.sql import types as T
-    result_schema = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("input_number", T.IntegerType()),
-                                  T.StructField("op", T.StringType()), T.StructField("quantity", T.LongType())])
-    files.declare_file_table(spark, CHANGELOG_TABLE, result_schema, f"{run}/changelog", "parquet")
-    total_changelog(spark.table(CHANGELOG_SOURCE)).write.insertInto(CHANGELOG_TABLE)
+    feed = stage_lines_csv(spark, data_dir, run)
+    below = {"recursiveFileLookup": "true"}
+    files.declare_file_table(spark, CHANGELOG_SOURCE, ORDER_LINES, f"{run}/landing", "csv", {**files.CSV_OPTIONS, **below})
+    files.declare_file_table(spark, CHANGELOG_TABLE, CHANGELOG, f"{run}/changelog", "parquet", below)
+    totals = jobs.order_totals_stream(spark.readStream.table(CHANGELOG_SOURCE))
+    table = sinks.KeyedTable(spark, f"{run}/totals", "order_id", range_size=TOTALS_RANGE)
+    write = sinks.running_totals_writer(table, f"{run}/changelog", changelog=True)
+    replay(spark, [feed], lambda trigger: jobs.start(totals, "update", f"{run}/checkpoint", trigger, foreach_batch=write))
+    spark.catalog.refreshTable(CHANGELOG_TABLE)
     return spark.table(CHANGELOG_TABLE)
 
 

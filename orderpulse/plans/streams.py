@@ -97,6 +97,20 @@ def processing_time_product_windows(spark: SparkSession, data_dir: str) -> DataF
     return sinks.latest_snapshot(spark, out)
 
 
+@utc_job
+def processing_time_country_windows(spark: SparkSession, data_dir: str, size: str = "30 seconds",
+                                    slide: str = "15 seconds") -> DataFrame:
+    """Country totals over the stream join, in windows of wall-clock arrival that have closed by the end of the run."""
+    run = run_folder(spark, "processing_time_country_windows")
+    lines_feed = stage_lines_csv(spark, data_dir, run)
+    orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
+    out, checkpoint = f"{run}/output", f"{run}/checkpoint"
+    result = jobs.processing_time_country_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed), size, slide)
+    replay(spark, [lines_feed, orders_feed],
+           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
+    return spark.read.parquet(out)
+
+
 # --- append-mode windows with lateness --------------------------------------------
 
 @utc_job
@@ -230,8 +244,15 @@ def product_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         latest = df.agg(F.max("_latest")).first()[0]
         return df.select(F.lit(latest).cast("int").alias("input_number"), "product_id", "sum_quantity")
 
+    write_labelled = sinks.snapshot_writer(out, transform=label)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()  # the totals are read twice
+        write_labelled(df, batch_id)
+        df.unpersist()
+
     replay(spark, [feed], lambda trigger: jobs.start(totals, "complete", checkpoint, trigger,
-                                             foreach_batch=sinks.snapshot_writer(out, transform=label)))
+                                             foreach_batch=write))
     return spark.read.parquet(out).select("input_number", "product_id", "sum_quantity")
 
 

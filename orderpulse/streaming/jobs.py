@@ -8,7 +8,7 @@ backfills and checks pass ``{"availableNow": True}`` to drain what is there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,6 +79,19 @@ def processing_time_country_stream(lines: DataFrame, headers: DataFrame, size: s
         .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
 
 
+def unmarked(stream: DataFrame, time_col: str, watermark: str) -> tuple[DataFrame, Column]:
+    """``stream`` with a watermark that its time column doesn't show, and the column that shows it again.
+
+    Spark's stream-stream join drops rows behind a watermark that it sees on
+    its inputs, which without a time bound would lose pairs. It sees it by the
+    metadata of the time column, so the join gets the column without them, and
+    the returned column, selected from the join's output, puts them back.
+    """
+    timed = stream.withWatermark(time_col, watermark)
+    plain = timed.withColumn(time_col, F.col(time_col).alias(time_col, metadata={}))
+    return plain, F.col(time_col).alias(time_col, metadata=timed.schema[time_col].metadata)
+
+
 def country_window_totals_stream(lines: DataFrame, headers: DataFrame, size: str = "30 seconds",
                                  slide: str = "15 seconds", watermark: str = "5 seconds",
                                  header_watermark: str | None = None) -> DataFrame:
@@ -90,12 +103,9 @@ def country_window_totals_stream(lines: DataFrame, headers: DataFrame, size: str
     window had already closed when it appeared is dropped there.
 
     With only a line watermark, the watermark follows every line's time, and
-    lateness is judged only per window. Spark's join would also discard late
-    input rows, so the join runs on unwatermarked inputs and the watermark is
-    declared on the union of the pairs with one marker row per line (no
-    country, no quantity); groups holding nothing but markers are removed
-    after aggregation. With ``header_watermark`` each input carries its own
-    watermark and the join's own lateness rules apply.
+    lateness is judged only per window (see ``unmarked``). With
+    ``header_watermark`` each input carries its own watermark and the join's
+    own lateness rules apply.
     """
     window = time_window("entry_ts", size, slide).alias("window")
     if header_watermark:
@@ -105,15 +115,10 @@ def country_window_totals_stream(lines: DataFrame, headers: DataFrame, size: str
         return joined.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity")) \
             .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
     # Only the columns the totals need enter the join state.
-    pairs = lines.select("order_id", "quantity", "entry_ts") \
-        .join(headers.select("order_id", "ship_country"), "order_id", "inner") \
-        .select("ship_country", "quantity", "entry_ts", F.lit(1).alias("is_pair"))
-    markers = lines.select(F.lit(None).cast("string").alias("ship_country"), F.lit(None).cast("int").alias("quantity"),
-                           "entry_ts", F.lit(0).alias("is_pair"))
-    timed = pairs.unionByName(markers).withWatermark("entry_ts", watermark)
-    totals = timed.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity"),
-                                                       F.max("is_pair").alias("has_pair"))
-    return totals.where(F.col("has_pair") == 1) \
+    timed, mark = unmarked(lines.select("order_id", "quantity", "entry_ts"), "entry_ts", watermark)
+    pairs = timed.join(headers.select("order_id", "ship_country"), "order_id", "inner") \
+        .select("ship_country", "quantity", mark)
+    return pairs.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity")) \
         .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
 
 
@@ -125,16 +130,14 @@ def line_order_join_stream(lines: DataFrame, headers: DataFrame, watermark: str
     inputs, which without a time bound would lose pairs. With one watermark
     it is declared on the join's output, where it travels downstream on
     ``entry_ts``. With a watermark on each input, each is declared on its
-    own side and the event-time columns enter the join without the watermark
-    mark, so every pair is kept while the query's watermark is the lower of
-    the two.
+    own side and hidden from the join, so every pair is kept, and ``entry_ts``
+    carries the query's watermark, the lower of the two, downstream.
     """
     if not header_watermark:
         return line_order_join(lines, headers).withWatermark("entry_ts", watermark)
-    l = lines.withWatermark("entry_ts", watermark) \
-        .select("order_id", "quantity", F.col("entry_ts").alias("entry_ts", metadata={}))
+    timed, mark = unmarked(lines, "entry_ts", watermark)
     h = headers.withWatermark("entry_ts", header_watermark).select("order_id", "ship_country", "employee_id")
-    return line_order_join(l, h)
+    return line_order_join(timed, h).select("order_id", "ship_country", "employee_id", "quantity", mark)
 
 
 def headers_from_text_stream(text: DataFrame) -> DataFrame:

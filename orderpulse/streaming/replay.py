@@ -1,9 +1,9 @@
 """Replay staged delivery batches into watched folders, one micro-batch per batch.
 
 Staging writes a whole table once, split by batch number into folders
-(``staging/<folder_col>=<b>/``). Publishing batch b gathers the files of
-every feed into one folder for the batch (``assembly/b<b>/<feed>/``, renames
-only, no copies) and then renames that folder into ``landing/``. A stream
+(``staging/<folder_col>=<b>/``). Publishing batch b gathers the folders of
+every feed in one for the batch (``assembly/b<b>/<feed>/``, one rename each,
+however many files they hold) and then renames that folder into ``landing/``. A stream
 reads its feed as ``landing/*/<feed>``, so all feeds' files of a batch
 appear at once and land in the same micro-batch.
 
@@ -13,8 +13,7 @@ production job would. Spark's extra no-data batches are switched off while
 batches are fed, so each delivery batch is one micro-batch, as when a backlog
 is read one batch per trigger: rows are judged late against the watermark of
 the batch before the previous one. With ``flush`` the last batch may add the
-no-data batch that closes what the final watermark allows. A new stream's
-state partitions are sized from the staged input (see ``state_partitions``).
+no-data batch that closes what the final watermark allows.
 """
 
 from __future__ import annotations
@@ -29,8 +28,6 @@ from orderpulse.sources import fs
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Input bytes per state partition when sizing a new stream's state.
-BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -65,29 +62,18 @@ def staged_batches(spark: SparkSession, feed: Feed) -> list[int]:
     return sorted(out)
 
 
-def publish(spark: SparkSession, feeds: Sequence[Feed], batch: int) -> int:
-    """Make batch ``batch`` of every feed visible at once; returns how many files it holds."""
+def publish(spark: SparkSession, feeds: Sequence[Feed], batch: int) -> None:
+    """Make batch ``batch`` of every feed visible at once."""
     root = feeds[0].root
     assembly = f"{root}/assembly/b{batch}"
-    moved = 0
+    fs.mkdirs(spark, assembly)
     for feed in feeds:
         src = f"{feed.staging}/{feed.folder_col}={batch}"
-        dst = f"{assembly}/{feed.name}"
-        fs.mkdirs(spark, dst)
-        for name in fs.list_children(spark, src, dirs=False):
-            if not name.startswith(("_", ".")):
-                fs.move(spark, f"{src}/{name}", f"{dst}/{name}")
-                moved += 1
+        if fs.exists(spark, src):
+            fs.move(spark, src, f"{assembly}/{feed.name}")
+        else:
+            fs.mkdirs(spark, f"{assembly}/{feed.name}")
     fs.move(spark, assembly, f"{root}/landing/b{batch}")
-    return moved
-
-
-def state_partitions(spark: SparkSession, feeds: Sequence[Feed]) -> int:
-    """State partitions for a new stream over these feeds: one per 64 MiB of input, at least one per core,
-    never more than the session's shuffle partitions. The count is fixed by the first checkpoint."""
-    size = sum(sum(fs.file_sizes(spark, feed.staging).values()) for feed in feeds if fs.exists(spark, feed.staging))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_STATE_PARTITION))
-    return max(1, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), wanted))
 
 
 def _queries(started) -> list[StreamingQuery]:
@@ -111,10 +97,12 @@ def run_available(start: Callable[[dict], StreamingQuery | list[StreamingQuery]]
 
 
 def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[dict], StreamingQuery | list],
-           batches: Sequence[int] | None = None, flush: bool = True) -> list[dict]:
+           batches: Sequence[int] | None = None, flush: bool = True, state_partitions: int | None = None) -> list[dict]:
     """Feed batches in ascending order, one micro-batch each; ``start(trigger)`` starts the job.
 
-    Returns the progress reports of every micro-batch run.
+    ``state_partitions`` is how many partitions a new stream's state gets, one
+    per core by default; its first checkpoint fixes the number. Returns the
+    progress reports of every micro-batch run.
     """
     if batches is None:
         found = set()
@@ -127,7 +115,7 @@ def replay(spark: SparkSession, feeds: Sequence[Feed], start: Callable[[dict], S
     saved = spark.conf.get(NO_DATA_BATCHES, "true")
     saved_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
     try:
-        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions(spark, feeds)))
+        spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
         for i, b in enumerate(batches):
             last = i == len(batches) - 1
             spark.conf.set(NO_DATA_BATCHES, "true" if (last and flush) else "false")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.operators import changes as ch
+from orderpulse.operators import views
 from orderpulse.plans import files, rounds
 from orderpulse.sources import fs
 from tests.conftest import assert_same_bag, spark_bag
@@ -62,8 +63,11 @@ def test_rounds_clamp_and_null_keys(spark):
     after = ch.apply_rounds(ch.line_counts(base), ch.distinct_changes(changes))
     got = {(r.order_id, r.product_id): r.copies for r in after.collect()}
     assert got == {(1, None): 1, (2, 5): 1}
-    deltas = {(r.order_id, r.round_no): r.delta for r in ch.effective_deltas(ch.line_counts(base),
-                                                                            ch.distinct_changes(changes)).collect()}
+    stored, deltas = ch.line_counts(base), {}
+    for n in (1, 2, 3):
+        found = ch.round_deltas(stored, ch.distinct_changes(changes.where(F.col("round_no") == n)))
+        deltas |= {(r.order_id, n): r.copies for r in found.collect()}
+        stored = stored.union(found)
     assert deltas == {(1, 1): -1, (2, 2): -1, (2, 3): 1}
 
 
@@ -144,8 +148,23 @@ def test_every_round_has_a_view_even_without_changes(spark, small_dir, scratch):
     spark.read.parquet(f"{small_dir}/line_changes.parquet").where("round_no < 3").write.parquet(f"{scratch}/line_changes.parquet")
     got = rounds.product_count_view_rounds(spark, scratch)
     assert sorted(r[0] for r in got.select("round_no").distinct().collect()) == [1, 2, 3, 4, 5]
-    views = [got.where(F.col("round_no") == r).drop("round_no") for r in (2, 5)]
-    assert spark_bag(views[0]) == spark_bag(views[1])
+    second, last = (got.where(F.col("round_no") == r).drop("round_no") for r in (2, 5))
+    assert spark_bag(second) == spark_bag(last)
+
+
+def test_a_round_can_be_retried_and_applied_later(spark, scratch):
+    # Made-up lines and changes for the test.
+    lines = spark.createDataFrame([(1, 7, 1.0, 10, 0.0), (5_000_000, 7, 1.0, 5, 0.0)], LINE_SCHEMA)
+    changes = [spark.createDataFrame([(n, n, op, 1, 7, 1.0, 10, 0.0)], CHANGE_SCHEMA) for n, op in ((1, "insert"), (2, "delete"), (3, "delete"), (4, "delete"))]
+    view = rounds.RefreshedView(spark, scratch, views.refresh_aggregate)
+    view.create(lines, views.aggregate_state)
+    for n in (1, 2, 2):
+        view.apply(changes[n - 1], n)
+    later = rounds.RefreshedView(spark, scratch, views.refresh_aggregate)
+    for n in (3, 3, 4):
+        later.apply(changes[n - 1], n)
+    got = {r["round_no"]: (r["line_count"], r["sum_quantity"]) for r in views.aggregate_output(later.read(), "round_no").collect()}
+    assert got == {1: (3, 25), 2: (2, 15), 3: (1, 5), 4: (1, 5)}
 
 
 def test_appended_orders_are_in_both_tables(spark, small_dir, scratch):

@@ -48,6 +48,22 @@ def test_processing_time_windows_cover_every_line(spark, small_dir):
     assert out.agg(F.sum("sum_quantity")).first()[0] == 2 * total
 
 
+def test_wall_clock_country_windows_close(spark, small_dir):
+    out = streams.processing_time_country_windows(spark, small_dir, "2 seconds", "1 second")
+    countries = {r[0] for r in spark.read.parquet(f"{small_dir}/order_records.parquet").select("ship_country").distinct().collect()}
+    rows = out.collect()
+    assert rows and {r["ship_country"] for r in rows} <= countries
+    assert len({(r["ship_country"], r["time_string"]) for r in rows}) == len(rows)
+
+
+def test_joined_lines_still_carry_their_watermark(spark, scratch):
+    from orderpulse.schemas import ORDER_LINES, ORDER_RECORDS
+    from orderpulse.streaming import jobs
+    lines, headers = (spark.readStream.schema(s).parquet(scratch) for s in (ORDER_LINES, ORDER_RECORDS))
+    joined = jobs.line_order_join_stream(lines, headers, header_watermark="5 seconds")
+    assert joined.schema["entry_ts"].metadata == lines.withWatermark("entry_ts", "5 seconds").schema["entry_ts"].metadata != {}
+
+
 def test_flagship_rows_come_sorted_by_window_start(spark, small_dir):
     rows = streams.product_window_totals_stream(spark, small_dir).collect()
     starts = [r.window_start for r in rows]

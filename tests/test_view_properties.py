@@ -50,15 +50,16 @@ def test_refreshed_views_equal_recomputation(spark, base, changes):
     rows = [(n, r, op, *POOL[i]) for n, (r, op, i) in enumerate(changes)]
     change_df = spark.createDataFrame(rows, CHANGE)
     counts = ch.line_counts(base_df)
-    deltas = ch.effective_deltas(counts, change_df).collect()
     want = simulate(base, changes)
 
     aggregate = views.aggregate_state(counts)
     large = F.col("quantity") > 35
     selection = views.selection_state(counts, large)
+    stored = counts.collect()
     for r in sorted(want):
-        delta_df = spark.createDataFrame([tuple(d[k] for k in ch.LINE_VALUES) + (d["delta"],)
-                                          for d in deltas if d["round_no"] == r], LINE + ", delta bigint")
+        deltas = ch.round_deltas(spark.createDataFrame(stored, LINE + ", copies bigint"), change_df.where(F.col("round_no") == r)).collect()
+        stored += deltas
+        delta_df = spark.createDataFrame(deltas, LINE + ", copies bigint")
         aggregate = views.refresh_aggregate(aggregate, delta_df)
         selection = views.refresh_selection(selection, delta_df, large)
         got_view = {x.product_id: (x.line_count, x.sum_quantity) for x in views.aggregate_output(aggregate).collect()}
