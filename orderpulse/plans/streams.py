@@ -100,15 +100,19 @@ def processing_time_product_windows(spark: SparkSession, data_dir: str) -> DataF
 @utc_job
 def processing_time_country_windows(spark: SparkSession, data_dir: str, size: str = "30 seconds",
                                     slide: str = "15 seconds") -> DataFrame:
-    """Country totals over the stream join, in windows of wall-clock arrival that have closed by the end of the run."""
+    """Country totals over the stream join, in windows of wall-clock arrival.
+
+    A join of two streams can't refresh windows that are still open, so the
+    stream writes its pairs, and the totals are taken over what it wrote.
+    """
     run = run_folder(spark, "processing_time_country_windows")
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
-    out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    result = jobs.processing_time_country_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed), size, slide)
+    out, checkpoint = f"{run}/pairs", f"{run}/checkpoint"
+    pairs = jobs.arrival_pairs_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed))
     replay(spark, [lines_feed, orders_feed],
-           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
-    return spark.read.parquet(out)
+           lambda trigger: jobs.start(pairs, "append", checkpoint, trigger, fmt="parquet", path=out))
+    return jobs.arrival_country_totals(spark.read.parquet(out), size, slide)
 
 
 # --- append-mode windows with lateness --------------------------------------------

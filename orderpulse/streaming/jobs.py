@@ -63,18 +63,14 @@ def processing_time_windows_stream(lines: DataFrame, key: str = "product_id", si
         .select(*window_bounds(), key, "sum_quantity")
 
 
-def processing_time_country_stream(lines: DataFrame, headers: DataFrame, size: str = "30 seconds",
-                                   slide: str = "15 seconds", watermark: str = "5 seconds") -> DataFrame:
-    """Country totals over the stream join, windowed on wall-clock arrival of the line's micro-batch.
+def arrival_pairs_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines joined to headers as two streams, each pair stamped with the time of the micro-batch that found it."""
+    return arrival_stamped(lines.select("order_id", "quantity").join(headers.select("order_id", "ship_country"), "order_id"))
 
-    A stream-stream join runs in append mode only, so each window is emitted
-    once wall-clock time has passed its end plus the watermark delay.
-    """
-    stamped = lines.withColumn("arrival_ts", F.current_timestamp())
-    joined = stamped.select("order_id", "quantity", "arrival_ts").join(
-        headers.select("order_id", "ship_country"), "order_id", "inner")
-    return joined.withWatermark("arrival_ts", watermark) \
-        .groupBy("ship_country", time_window("arrival_ts", size, slide).alias("window")) \
+
+def arrival_country_totals(pairs: DataFrame, size: str = "30 seconds", slide: str = "15 seconds") -> DataFrame:
+    """Quantity per ship country and window of wall-clock arrival."""
+    return pairs.groupBy("ship_country", time_window("arrival_ts", size, slide).alias("window")) \
         .agg(quantity_sum().alias("sum_quantity")) \
         .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
 

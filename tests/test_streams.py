@@ -48,12 +48,11 @@ def test_processing_time_windows_cover_every_line(spark, small_dir):
     assert out.agg(F.sum("sum_quantity")).first()[0] == 2 * total
 
 
-def test_wall_clock_country_windows_close(spark, small_dir):
-    out = streams.processing_time_country_windows(spark, small_dir, "2 seconds", "1 second")
-    countries = {r[0] for r in spark.read.parquet(f"{small_dir}/order_records.parquet").select("ship_country").distinct().collect()}
-    rows = out.collect()
-    assert rows and {r["ship_country"] for r in rows} <= countries
-    assert len({(r["ship_country"], r["time_string"]) for r in rows}) == len(rows)
+def test_wall_clock_country_windows_cover_every_pair(spark, small_dir):
+    lines, headers = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("order_lines", "order_records"))
+    pairs = lines.join(headers.select("order_id", "ship_country"), "order_id").groupBy("ship_country").agg(F.sum("quantity")).collect()
+    got = streams.processing_time_country_windows(spark, small_dir, "2 seconds", "1 second").groupBy("ship_country").agg(F.sum("sum_quantity")).collect()
+    assert {r[0]: r[1] for r in got} == {r[0]: r[1] and 2 * r[1] for r in pairs}
 
 
 def test_joined_lines_still_carry_their_watermark(spark, scratch):
