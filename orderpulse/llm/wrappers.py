@@ -216,10 +216,21 @@ def varies(wrapper: Element) -> bool:
 
 
 def main_text(page: str, wrapper: Element | None) -> str:
-    """The text in the wrapper's open slots; where the page marks its article, only and all of that."""
+    """The text in the wrapper's open slots.
+
+    Where articles hold most of that text, the rest is side matter. Where they
+    don't, they may be mere teasers, and all of it is kept. Without a wrapper,
+    or if all text is the host's template, the page's own articles decide.
+    """
     found = blocks(page)
     inside = [line for _, article, line in found if article]
-    return " ".join(inside or [line for path, _, line in found if not is_template(wrapper, path)])
+    if wrapper is None:
+        return " ".join(inside or [line for _, _, line in found])
+    slots = [(article, line) for path, article, line in found if not is_template(wrapper, path)]
+    marked = [line for article, line in slots if article]
+    if 2 * sum(map(len, marked)) > sum(len(line) for _, line in slots):
+        return " ".join(marked)
+    return " ".join([line for _, line in slots] or inside)
 
 
 def host_wrappers(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:

@@ -40,3 +40,11 @@ def test_copies_of_one_page_keep_their_text(spark):
     df = spark.createDataFrame([(i, "http://a.b", "<p>same</p>") for i in range(20)], "page_id long, url string, html string")
     assert {r["text"] for r in extract_pages(df).collect()} == {"same"}
     assert extract_pages(df.limit(0)).count() == 0
+
+
+def test_wrapper_decides_where_articles_are_teasers_or_hold_template_text():
+    teasers = "<body><div class=post><p>{0} is a long story, told from its beginning to its end</p></div><article>See {0}</article>"
+    pages = [teasers.format(f"Tale {i}") for i in range(5)]
+    assert main_text(pages[1], wrapper(*pages)) == "Tale 1 is a long story, told from its beginning to its end See Tale 1"
+    pages = [f"<body><div>Day {i}</div><article><p>Story number {i}</p><h4>Thank you for reading</h4></article>" for i in range(5)]
+    assert main_text(pages[1], wrapper(*pages)) == "Story number 1"
