@@ -37,6 +37,8 @@ NOISE_ROLES = set("alert alertdialog banner complementary contentinfo dialog for
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|object|canvas|audio|video)\b[^>]*+>.*?(?:</\1\s*+>|\Z)
 |<(/?)([a-z][a-z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)/?>|<[!?][^>]*+>|<[a-z/][^<>]*+>?|[^<]++|<""", re.I | re.S | re.X)
 NAMES = re.compile(r"""\b(class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.I)
+BESIDE = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
+WHOLE = {"html", "body", "main"}
 MAX_DEPTH = 60
 SEEN_OFTEN = 3
 BROADCAST_BYTES = 8 << 20
@@ -119,35 +121,53 @@ def align(wrapper: Element, page: Element) -> None:
 
 
 def is_noise(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the tag or role of an element says that it is side matter."""
     if tag in NOISE_TAGS or tag == "header" and not in_article:
         return True
-    for name, *values in NAMES.findall(attributes):
-        words = re.split(r"[^a-z]+", "".join(values).lower())
-        if not NOISE_ROLES.isdisjoint(words) if name.lower() == "role" else not NOISE_NAMES.isdisjoint(words):
-            return True
-    return False
+    return any(name.lower() == "role" and not NOISE_ROLES.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower())) for name, *values in NAMES.findall(attributes))
+
+
+def is_named_noise(tag: str, attributes: str) -> bool:
+    """Whether class or id say so. Names like has-sidebar tell what is inside or beside, not what the element is."""
+    if tag in WHOLE:
+        return False
+    names = " ".join("".join(values).lower() for name, *values in NAMES.findall(attributes) if name.lower() != "role")
+    return not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", BESIDE.sub(" ", names)))
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """(path of marks, inside an article, text) of every block of text outside menus, adverts and other side matter."""
-    found: list[tuple[tuple[str, ...], bool, str]] = []
+    """(path of marks, inside an article, text) of every block of text outside menus, adverts and other side matter.
+
+    An element whose class or id sounds like side matter is none if it holds a
+    main element, or an article with more text than all that is outside such elements.
+    """
+    found: list[tuple[tuple[str, ...], bool, str, tuple[int, ...], int]] = []
+    named: list[int] = []  # open elements that sound like side matter, by number
+    around: list[tuple[int, ...]] = []  # those around each article
+    inner: list[int] = []  # open articles, by number
+    cleared: set[int] = set()
+    count = 0
     text: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, noise, article
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, noise, article, named
     path: list[str] = []
     noise = article = 0
 
     def end_block() -> None:
         if text:
             if not noise and (line := " ".join(html.unescape("".join(text)).split())):
-                found.append((tuple(path[:MAX_DEPTH]), article > 0, line))
+                found.append((tuple(path[:MAX_DEPTH]), article > 0, line, tuple(named), inner[-1] if inner else -1))
             text.clear()
 
     def close(at: int) -> None:
         nonlocal noise, article
         end_block()
-        for _, was_noise, was_article in stack[at:]:
+        for _, was_noise, was_article, was_named in stack[at:]:
             noise -= was_noise
             article -= was_article
+            if was_article:
+                inner.pop()
+            if was_named:
+                named.pop()
         del stack[at:], path[at:]
 
     for token in TOKEN.finditer(page):
@@ -166,21 +186,38 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
                 close(at)
             continue
         side = bool(token[4] or tag in NOISE_TAGS or tag == "header") and is_noise(tag, token[4], article > 0)
-        if tag not in BLOCKS and not side:
+        sounds = bool(token[4]) and not side and is_named_noise(tag, token[4])
+        if tag not in BLOCKS and not side and not sounds:
             continue
         if tag in BLOCKS and stack:
             enders = CLOSED_BY_ITSELF.get(tag, {"p"})
             if stack[-1][0] in enders or stack[-1][0] == "p":
                 close(len(stack) - 1)
         end_block()
-        main = tag in ("article", "main") and not side
-        stack.append((tag, side, main))
+        main = tag in ("article", "main") and not side and not sounds
+        if main:
+            if tag == "main" and not noise:
+                cleared.update(named)
+            inner.append(len(around))
+            around.append(tuple(named))
+        if sounds:
+            count += 1
+            named.append(count)
+        stack.append((tag, side, main, sounds))
         noise += side
         article += main
         names = " ".join(sorted("".join(v) for n, *v in NAMES.findall(token[4]) if n.lower() == "class")) if token[4] else ""
         path.append(f"{tag}.{re.sub('[0-9]+', '0', names)}" if names else tag)
     end_block()
-    return found
+    if any(around):
+        sizes = [0] * len(around)
+        for _, _, line, names, number in found:
+            if number >= 0 and names == around[number]:
+                sizes[number] += len(line)
+        longest = max(range(len(sizes)), key=sizes.__getitem__)
+        if sizes[longest] > sum(len(line) for _, _, line, names, _ in found if cleared.issuperset(names)):
+            cleared.update(around[longest])
+    return [(path, article, line) for path, article, line, names, _ in found if cleared.issuperset(names)]
 
 
 def outline(found: list[tuple[tuple[str, ...], bool, str]]) -> Element:

@@ -48,3 +48,12 @@ def test_wrapper_decides_where_articles_are_teasers_or_hold_template_text():
     assert main_text(pages[1], wrapper(*pages)) == "Tale 1 is a long story, told from its beginning to its end See Tale 1"
     pages = [f"<body><div>Day {i}</div><article><p>Story number {i}</p><h4>Thank you for reading</h4></article>" for i in range(5)]
     assert main_text(pages[1], wrapper(*pages)) == "Story number 1"
+
+
+def test_names_of_elements_around_the_main_text_do_not_hide_it():
+    story = "<p>A story of some length</p><div class=share>Share</div>"
+    for page in (f"<html id=page-menu><body class='right-sidebar'><div>{story}</div>", f"<body><div class=has-navbar><div>{story}</div></div>",
+                 f"<body><div class='sidebar-right'><main class=widget>{story}</main></div>", f"<body><div id=social><article>{story}</article></div><p>End</p>",
+                 f"<main><h1></h1><div class=sidebar-layout><article>{story}</article></div></main>"):
+        assert main_text(page, None).startswith("A story of some length") and "Share" not in main_text(page, None), page
+    assert main_text("<div>The long text of this page</div><div class=related><article>Another</article></div>", None) == "The long text of this page"
