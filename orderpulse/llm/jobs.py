@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, hamming_topk, packing, passages, quality, repeated_bytes, simhash, vantage_knn, wrappers
+from orderpulse.llm import bpe, hamming_topk, packing, passages, quality, repeated_bytes, simhash, token_alignment, vantage_knn, wrappers
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -81,3 +81,16 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one, with its bytes in both texts."""
     found = passages.shared_passages(read_table(spark, data_dir, "documents")).drop("text_key")
     return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens cover every document: counts, and a digest of the aligned groups of ids.
+
+    ``tokenizers`` is the folder that holds ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as bpe, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as pieces:
+        found = token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), bpe.read(), pieces.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
