@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm import bpe, hamming_topk, packing, passages, quality, repeated_bytes, simhash, token_alignment, vantage_knn, wrappers
+from orderpulse.llm import benchmark_leaks, bpe, hamming_topk, packing, passages, quality, repeated_bytes, simhash, token_alignment, vantage_knn, wrappers
 from orderpulse.sources.tables import read_table
 
 QUERY_SHARE = 100
@@ -94,3 +94,10 @@ def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
         found = token_alignment.align_tokenizers(read_table(spark, data_dir, "documents"), bpe.read(), pieces.read())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of its words that also stand in test items, and a digest of those items' ids."""
+    found = benchmark_leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
