@@ -28,8 +28,8 @@ from orderpulse.session import run_folder, shared_root
 # How byte-level BPE splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = regex.compile(r"\s{10000}")  # the fast encoder can't split longer runs
-BLOCK_BYTES = 16 << 20
-ENCODED = "block long, id long, a array<int>, b array<int>"
+BLOCK_BYTES = 2 << 20
+ENCODED = "block long, id long, a array<int>, b array<int>, pairs array<struct<pair:long,docs:long>>"
 ALIGNED = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -49,6 +49,10 @@ class TokenPair:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(self.pieces.id_to_piece(list(range(size))))]
 
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of each token of A and of B."""
+        return np.array(list(map(len, self.a_bytes)), dtype="int64"), np.array(list(map(len, self.b_bytes)), dtype="int64")
+
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Ids of both tokenizers; none if the tokens of either don't spell the text after one space."""
         if not text:
@@ -120,24 +124,40 @@ def spelled(aligned: Aligned, rows: int) -> tuple[list[str], np.ndarray]:
     return ["".join(parts[i:j])[1:] for i, j in zip(ends[:-1], ends[1:])], np.bincount(docs[opens], minlength=rows)
 
 
+def lists(values: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype="int32"), np.concatenate(values))
+
+
 def encode(documents: DataFrame, bpe_json: str, piece_model: bytes, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
-    """Ids of both tokenizers for every document, in blocks of about ``block_bytes`` of text."""
+    """Ids of both tokenizers for every document, in blocks of about ``block_bytes`` of text.
+
+    The first row of a block also holds the block's distinct linked pairs, and how many documents link each.
+    """
+
+    def block_rows(block: int, ids: list, a: list[np.ndarray], b: list[np.ndarray], sizes: tuple) -> pa.RecordBatch:
+        columns = [pa.array([block] * len(ids), pa.int64()), pa.array(ids, pa.int64()), lists(a), lists(b)]
+        found = Aligned(pa.RecordBatch.from_arrays(columns[2:], ["a", "b"]), *sizes)
+        pairs, place = np.unique(found.pairs, return_inverse=True)
+        once = np.unique(found.docs * len(pairs) + place) % max(1, len(pairs))
+        counted = pa.StructArray.from_arrays([pairs, np.bincount(once, minlength=len(pairs))], ["pair", "docs"])
+        columns.append(pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * len(ids), pa.int32()), counted))
+        return pa.RecordBatch.from_arrays(columns, ["block", "id", "a", "b", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, block, size = TokenPair(bpe_json, piece_model), TaskContext.get().partitionId() << 32, 0
+        sizes, ids, a, b = pair.sizes(), [], [], []
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                rows = []
-                for text in part.column(1):
-                    text = text.as_py() or ""
-                    if size and size + len(text) > block_bytes:
-                        block, size = block + 1, 0
-                    size += len(text)
-                    rows.append((block, *pair.encode(text)))
-                blocks, a, b = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), part.column(0), pa.array(a, pa.list_(pa.int32())),
-                                                  pa.array(b, pa.list_(pa.int32()))], ["block", "id", "a", "b"])
+            for row_id, text in zip(batch.column(0), batch.column(1)):
+                text = text.as_py() or ""
+                if ids and size + len(text) > block_bytes:
+                    yield block_rows(block, ids, a, b, sizes)
+                    block, size, ids, a, b = block + 1, 0, [], [], []
+                size += len(text)
+                ids.append(row_id.as_py())
+                for side, found in zip((a, b), pair.encode(text)):
+                    side.append(np.array(found, dtype="int32"))
+        if ids:
+            yield block_rows(block, ids, a, b, sizes)
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, ENCODED)
@@ -163,30 +183,16 @@ def align_tokenizers(documents: DataFrame, bpe_json: str, piece_model: bytes, id
     spark = documents.sparkSession
     shared_root(spark)
     folder = run_folder(spark, "token_alignment")
-    pair = TokenPair(bpe_json, piece_model)
-    a_sizes, b_sizes = (np.array(list(map(len, x)), dtype="int64") for x in (pair.a_bytes, pair.b_bytes))
-    encode(documents, bpe_json, piece_model, id_col, text_col, block_bytes).write.parquet(f"{folder}/encoded")
-    encoded = spark.read.schema(ENCODED).parquet(f"{folder}/encoded")
-
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = np.flatnonzero(np.diff(batch.column("block").to_numpy(), prepend=-1))
-            for first, end in zip(starts, [*starts[1:], batch.num_rows]):
-                part = batch.slice(first, end - first)
-                found = Aligned(part, a_sizes, b_sizes)
-                pairs, place = np.unique(found.pairs, return_inverse=True)
-                once = np.unique(found.docs * len(pairs) + place) % max(1, len(pairs))
-                yield pa.RecordBatch.from_arrays([np.repeat(part.column("block")[0].as_py(), len(pairs)), pairs,
-                                                  np.bincount(once, minlength=len(pairs))], ["block", "pair", "docs"])
-
-    encoded.mapInArrow(linked, "block long, pair long, docs long").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("block long, pair long, docs long").parquet(f"{folder}/pairs")
+    sizes = TokenPair(bpe_json, piece_model).sizes()
+    encode(documents, bpe_json, piece_model, id_col, text_col, block_bytes).write.parquet(folder)
+    encoded = spark.read.schema(ENCODED)
+    pairs = encoded.parquet(folder).select("block", F.inline("pairs"))
     counts = pairs.groupBy("pair").agg(F.sum("docs").alias("n")).withColumn("a", F.shiftright("pair", 32))
     top = counts.groupBy("a").agg(F.max("n").alias("top"))
-    scored = pairs.select("block", "pair").join(counts.join(top, "a").select("pair", "n", (F.col("n") == F.col("top")).alias("best")), "pair")
+    scored = pairs.drop("docs").join(counts.join(top, "a").select("pair", "n", (F.col("n") == F.col("top")).alias("best")), "pair")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        found, rows = Aligned(table, a_sizes, b_sizes), table.num_rows
+        found, rows = Aligned(table, *sizes), table.num_rows
         known = known.sort_by("pair")
         place = np.searchsorted(known["pair"].to_numpy(), found.pairs)
         n, best = known["n"].to_numpy()[place], known["best"].to_numpy()[place]
@@ -196,4 +202,4 @@ def align_tokenizers(documents: DataFrame, bpe_json: str, piece_model: bytes, id
         return pa.table({"id": table["id"], "n_a": count(found.a_docs), "n_b": count(found.b_docs), "n_groups": n_groups,
                          "n_links": count(found.docs), "n_best": count(found.docs[best]), "count_sum": np.diff(upto), "groups": groups})
 
-    return encoded.groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(score, ALIGNED)
+    return encoded.parquet(folder).drop("pairs").groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(score, ALIGNED)
