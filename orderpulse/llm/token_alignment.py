@@ -29,7 +29,7 @@ from orderpulse.session import run_folder, shared_root
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = regex.compile(r"\s{10000}")  # the fast encoder can't split longer runs
 BLOCK_BYTES = 2 << 20
-ENCODED = "block long, id long, a array<int>, b array<int>, pairs array<struct<pair:long,docs:long>>"
+ENCODED = "block long, body binary, pairs array<struct<pair:long,docs:long>>"
 ALIGNED = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -96,7 +96,7 @@ class Aligned:
         left = np.repeat(np.arange(len(self.a)), links)
         right = np.arange(len(left)) - np.repeat(np.cumsum(links) - links - first, links)
         self.a_docs, self.b_docs, self.docs = a_docs, b_docs, a_docs[left]
-        self.pairs = (self.a[left].astype("int64") << 32) | self.b[right]
+        self.pairs = (self.a[left].astype("int64") << 32) | self.b[right].astype("int64")
 
 
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,7 @@ def spelled(aligned: Aligned, rows: int) -> tuple[list[str], np.ndarray]:
     groups = np.concatenate([aligned.a_groups, aligned.b_groups])
     side = np.repeat([0, 1], [len(aligned.a), len(aligned.b)])
     order = np.lexsort((side, groups))  # stable: ids of one side keep their order
-    ids, groups, side, docs = np.concatenate([aligned.a, aligned.b])[order], groups[order], side[order], docs[order]
+    ids, groups, side, docs = np.concatenate([aligned.a, aligned.b]).astype("int64")[order], groups[order], side[order], docs[order]
     opens = np.ones(len(ids), dtype=bool)
     opens[1:] = groups[1:] != groups[:-1]
     turns = np.zeros(len(ids), dtype=bool)
@@ -128,36 +128,45 @@ def lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype="int32"), np.concatenate(values))
 
 
+def stored(batch: pa.RecordBatch) -> bytes:
+    """A batch as compressed bytes, which ``pa.ipc.open_stream`` reads."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
 def encode(documents: DataFrame, bpe_json: str, piece_model: bytes, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
-    """Ids of both tokenizers for every document, in blocks of about ``block_bytes`` of text.
+    """Ids of both tokenizers for every document, one row per block of about ``block_bytes`` of text.
 
-    The first row of a block also holds the block's distinct linked pairs, and how many documents link each.
+    A block also holds its distinct linked pairs, and how many of its documents link each.
     """
 
-    def block_rows(block: int, ids: list, a: list[np.ndarray], b: list[np.ndarray], sizes: tuple) -> pa.RecordBatch:
-        columns = [pa.array([block] * len(ids), pa.int64()), pa.array(ids, pa.int64()), lists(a), lists(b)]
-        found = Aligned(pa.RecordBatch.from_arrays(columns[2:], ["a", "b"]), *sizes)
+    def packed(block: int, ids: list, a: list[np.ndarray], b: list[np.ndarray], sizes: tuple) -> pa.RecordBatch:
+        rows = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists(a), lists(b)], ["id", "a", "b"])
+        found = Aligned(rows, *sizes)
         pairs, place = np.unique(found.pairs, return_inverse=True)
         once = np.unique(found.docs * len(pairs) + place) % max(1, len(pairs))
         counted = pa.StructArray.from_arrays([pairs, np.bincount(once, minlength=len(pairs))], ["pair", "docs"])
-        columns.append(pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * len(ids), pa.int32()), counted))
-        return pa.RecordBatch.from_arrays(columns, ["block", "id", "a", "b", "pairs"])
+        return pa.RecordBatch.from_arrays([[block], pa.array([stored(rows)], pa.binary()), pa.ListArray.from_arrays([0, len(pairs)], counted)],
+                                          ["block", "body", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, block, size = TokenPair(bpe_json, piece_model), TaskContext.get().partitionId() << 32, 0
         sizes, ids, a, b = pair.sizes(), [], [], []
+        kind = np.min_scalar_type(max(map(len, sizes)))
         for batch in batches:
             for row_id, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
                 if ids and size + len(text) > block_bytes:
-                    yield block_rows(block, ids, a, b, sizes)
+                    yield packed(block, ids, a, b, sizes)
                     block, size, ids, a, b = block + 1, 0, [], [], []
                 size += len(text)
                 ids.append(row_id.as_py())
                 for side, found in zip((a, b), pair.encode(text)):
-                    side.append(np.array(found, dtype="int32"))
+                    side.append(np.array(found, dtype=kind))
         if ids:
-            yield block_rows(block, ids, a, b, sizes)
+            yield packed(block, ids, a, b, sizes)
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, ENCODED)
@@ -192,6 +201,7 @@ def align_tokenizers(documents: DataFrame, bpe_json: str, piece_model: bytes, id
     scored = pairs.drop("docs").join(counts.join(top, "a").select("pair", "n", (F.col("n") == F.col("top")).alias("best")), "pair")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
+        table = pa.ipc.open_stream(table["body"][0].as_buffer()).read_all()
         found, rows = Aligned(table, *sizes), table.num_rows
         known = known.sort_by("pair")
         place = np.searchsorted(known["pair"].to_numpy(), found.pairs)
