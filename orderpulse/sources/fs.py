@@ -41,6 +41,12 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` with all it holds. Callers pass only what they wrote themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     """Sizes of the data files under ``path`` (recursive), skipping hidden and marker files."""
     fs, p = _fs(spark, path)

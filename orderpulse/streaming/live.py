@@ -25,18 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.functions.format import lines_per_file, total_line
-
 from orderpulse.session import build_session
 from orderpulse.sources import files
 from orderpulse.streaming import jobs, sinks
 
+# Snapshots and table versions that stay readable after newer ones replace them.
+KEPT_BATCHES = 10
+
 
 def start_product_totals(spark: SparkSession, lines_dir: str, output_dir: str, checkpoint_dir: str,
                          every: str = "10 seconds") -> StreamingQuery:
     """Quantity per product in 20 s windows every 10 s, re-emitted in full at each trigger."""
     result = jobs.product_window_totals_stream(files.stream_line_csv(spark, lines_dir))
     return jobs.start(result, "complete", checkpoint_dir, {"processingTime": every},
-                      foreach_batch=sinks.snapshot_writer(output_dir))
+                      foreach_batch=sinks.snapshot_writer(output_dir, keep=KEPT_BATCHES))
 
 
 def start_country_totals(spark: SparkSession, lines_dir: str, orders_dir: str, output_dir: str,
@@ -67,7 +69,7 @@ def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str,
 def start_order_changelog(spark: SparkSession, lines_dir: str, table_dir: str, output_dir: str,
                           checkpoint_dir: str, every: str = "10 seconds") -> StreamingQuery:
     """Per-order quantity totals kept current; every change published as changelog rows per trigger."""
-    table = sinks.KeyedTable(spark, table_dir, "order_id", range_size=1 << 22)
+    table = sinks.KeyedTable(spark, table_dir, "order_id", range_size=1 << 22, keep=KEPT_BATCHES)
     totals = jobs.order_totals_stream(files.stream_line_csv(spark, lines_dir))
     return jobs.start(totals, "update", checkpoint_dir, {"processingTime": every},
                       foreach_batch=sinks.running_totals_writer(table, output_dir, changelog=True))

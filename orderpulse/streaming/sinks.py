@@ -21,12 +21,21 @@ def batch_folder(out_dir: str, batch_id: int) -> str:
 
 
 def snapshot_writer(out_dir: str, fmt: str = "parquet", options: dict | None = None,
-                    transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """``foreachBatch`` function writing each batch's rows to ``out_dir/batch_id=<id>``."""
+                    transform: Callable[[DataFrame, int], DataFrame] | None = None, keep: int | None = None):
+    """``foreachBatch`` function writing each batch's rows to ``out_dir/batch_id=<id>``.
+
+    With ``keep``, a snapshot that this writer wrote is removed once ``keep``
+    later ones are complete; earlier runs' snapshots stay.
+    """
+    written: list[int] = []
 
     def write(df: DataFrame, batch_id: int) -> None:
         out = transform(df, batch_id) if transform else df
         out.write.mode("overwrite").options(**(options or {})).format(fmt).save(batch_folder(out_dir, batch_id))
+        if keep is not None and batch_id not in written:
+            written.append(batch_id)
+            while len(written) > keep + 1:
+                fs.remove(df.sparkSession, batch_folder(out_dir, written.pop(0)))
 
     return write
 
@@ -58,44 +67,61 @@ def tag_with_batch(df: DataFrame, batch_id: int, name: str = "batch_id") -> Data
 
 
 class KeyedTable:
-    """A table keyed by an integer column, stored by key range, where each upsert adds new versions of the ranges it touches.
-
-    Batch ``b`` writes its ranges to ``batch_id=<b>``, and they count once that
-    write is complete; of each range the newest complete version is current.
-    An upsert starts from the versions of earlier batches only, so repeating a
-    batch, or retrying one that stopped at any point, gives what one clean run
-    would. Order ids grow over time, so new deliveries touch few ranges.
+    """A table keyed by an integer column, stored by key range, where each batch adds new versions of the ranges it touches.
+
+    Batch ``b`` writes its ranges to ``batch_id=<b>/key_range=<r>``, and they
+    count once that write is complete; of each range the newest complete
+    version is current. Which versions those are is read from the folder
+    names, so a batch opens only the current versions of its own ranges. It
+    starts from the versions of earlier batches only, so repeating a batch,
+    or retrying one that stopped at any point, gives what one clean run would.
+    Order ids grow over time, so new deliveries touch few ranges.
+
+    With ``keep``, a version that this object wrote is removed once it has been
+    out of date for ``keep`` batches: until then, readers that found it
+    can finish, and the latest batches can be retried.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", range_size: int = 1 << 20):
+    NO_KEY = "key_range=__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", range_size: int = 1 << 20, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.range_size = range_size
+        self.keep = keep
+        self._written: set[tuple[int, str]] = set()
 
     def _range(self) -> F.Column:
         return F.floor(F.col(self.key) / F.lit(self.range_size)).cast("bigint").alias("key_range")
 
-    def _current(self, before: int | None = None) -> DataFrame | None:
-        """The newest version of each range, of batches before ``before`` if given; None if there is none."""
-        batches = [b for b in written_batches(self.spark, self.path) if before is None or b < before]
-        if not batches:
+    def _versions(self, before: int | None = None) -> dict[str, list[int]]:
+        """The complete versions of each range folder, oldest first, of batches before ``before`` if given."""
+        versions: dict[str, list[int]] = {}
+        for batch in written_batches(self.spark, self.path):
+            if before is None or batch < before:
+                for folder in fs.list_children(self.spark, batch_folder(self.path, batch), dirs=True):
+                    versions.setdefault(folder, []).append(batch)
+        return versions
+
+    def _read(self, versions: dict[str, list[int]]) -> DataFrame | None:
+        paths = [f"{batch_folder(self.path, batches[-1])}/{folder}" for folder, batches in sorted(versions.items())]
+        if not paths:
             return None
-        stored = self.spark.read.option("basePath", self.path).parquet(*(batch_folder(self.path, b) for b in batches))
-        newest = stored.groupBy("key_range").agg(F.max("batch_id").alias("batch_id"))
-        return stored.join(newest, ["key_range", "batch_id"], "left_semi").drop("batch_id")
+        rows = self.spark.read.parquet(*paths)
+        return rows.where("not emptied").drop("emptied")
 
-    def read(self) -> DataFrame | None:
-        """The current rows, or None before the first upsert."""
-        current = self._current()
-        return None if current is None else current.drop("key_range")
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows, or those before batch ``before``; None if no range had been written."""
+        return self._read(self._versions(before))
 
     def touched(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame | None:
         """Rows in the key ranges that ``rows`` touch, as they stood before batch ``batch_id``; None if there are none."""
-        current = self._current(batch_id)
-        if current is None:
+        versions = self._versions(batch_id)
+        if not versions:
             return None
-        return current.join(rows.select(self._range()).distinct(), "key_range", "left_semi").drop("key_range")
+        names = {self.NO_KEY if r[0] is None else f"key_range={r[0]}" for r in rows.select(self._range()).distinct().collect()}
+        return self._read({name: versions[name] for name in names & versions.keys()})
 
     def upsert(self, rows: DataFrame, batch_id: int, merge=None, previous: DataFrame | None = None) -> None:
         """Merge ``rows`` into the table; by default a row replaces the current row of its key.
@@ -110,8 +136,30 @@ class KeyedTable:
             merged = merge(previous, rows)
         else:
             merged = previous.join(rows.select(self.key), self.key, "left_anti").unionByName(rows)
-        merged.withColumn("key_range", self._range()).repartitionByRange("key_range", self.key) \
-            .write.mode("overwrite").partitionBy("key_range").parquet(batch_folder(self.path, batch_id))
+        self.replace(merged, batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
+        """Write ``rows`` as the new versions of their key ranges.
+
+        ``touched`` may name keys whose ranges are to be replaced even if no row is left in them.
+        """
+        out = rows.withColumn("emptied", F.lit(False)).withColumn("key_range", self._range())
+        if touched is not None:
+            marks = touched.select(self._range()).distinct().withColumn("emptied", F.lit(True))
+            out = out.unionByName(marks, allowMissingColumns=True)
+        folder = batch_folder(self.path, batch_id)
+        out.repartitionByRange("key_range", self.key).write.mode("overwrite").partitionBy("key_range").parquet(folder)
+        if self.keep is not None:
+            self._written |= {(batch_id, name) for name in fs.list_children(self.spark, folder, dirs=True)}
+            self._clean(batch_id)
+
+    def _clean(self, batch_id: int) -> None:
+        """Remove own versions that a version at least ``keep`` batches old has replaced."""
+        for folder, batches in self._versions(batch_id - self.keep + 1).items():
+            for batch in batches[:-1]:
+                if (batch, folder) in self._written:
+                    fs.remove(self.spark, f"{batch_folder(self.path, batch)}/{folder}")
+                    self._written.discard((batch, folder))
 
 
 def text_lines_writer(lines_dir: str, rows_dir: str | None = None, line_col: str = "line",

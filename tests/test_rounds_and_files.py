@@ -143,6 +143,54 @@ def test_keyed_table_ignores_an_unfinished_batch(spark, scratch):
         assert sorted(r["order_id"] for r in table.read().collect()) == [1, 11, 12, 13]
 
 
+def test_keyed_table_reads_only_current_versions_of_touched_ranges(spark, scratch):
+    from orderpulse.streaming.sinks import KeyedTable
+    table = KeyedTable(spark, f"{scratch}/t", "order_id", range_size=10)
+    # Made-up keyed rows for the test.
+    rows = lambda *keys: spark.createDataFrame([(k, k) for k in keys], "order_id long, v long")
+    table.upsert(rows(), 0)
+    assert table.read() is None
+    for batch, keys in enumerate([(1, 11, 21, None), (2, 12), (3,), (13,)], 1):
+        table.upsert(rows(*keys), batch)
+    read = {tuple(f.split("/")[-3:-1]) for f in table.touched(rows(5, 15), 4).inputFiles()}
+    assert read == {("batch_id=3", "key_range=0"), ("batch_id=2", "key_range=1")}
+    assert table.touched(rows(99), 5) is None
+    assert sorted(r[0] or 0 for r in table.read().collect()) == [0, 1, 2, 3, 11, 12, 13, 21]
+
+
+def test_emptied_ranges_stay_empty(spark, scratch):
+    from orderpulse.streaming.sinks import KeyedTable
+    table = KeyedTable(spark, f"{scratch}/t", "order_id", range_size=10)
+    # Made-up keyed rows for the test.
+    first = spark.createDataFrame([(1, 1), (11, 1)], "order_id long, v int")
+    table.replace(first, 0)
+    table.replace(first.where("order_id > 20"), 1, touched=first.where("order_id = 1"))
+    assert [r["order_id"] for r in table.read().collect()] == [11]
+    assert sorted(r["order_id"] for r in table.read(before=1).collect()) == [1, 11]
+
+
+def test_clean_up_keeps_versions_that_readers_and_retries_need(spark, scratch):
+    from orderpulse.streaming.sinks import KeyedTable, snapshot_writer, written_batches
+    # Made-up keyed rows for the test.
+    rows = lambda v, *keys: spark.createDataFrame([(k, v) for k in keys], "order_id long, v int")
+    KeyedTable(spark, f"{scratch}/t", range_size=10).upsert(rows(0, 1, 11), 0)
+    table = KeyedTable(spark, f"{scratch}/t", range_size=10, keep=2)
+    for batch in range(1, 7):
+        table.upsert(rows(batch, 1), batch)
+        reader = table.read()
+        if batch > 1:
+            assert sorted(tuple(r) for r in earlier.collect()) == [(1, batch - 1), (11, 0)]
+        earlier = reader
+    table.upsert(rows(6, 1), 6)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 6), (11, 0)]
+    held = [b for b in range(7) if "key_range=0" in fs.list_children(spark, f"{scratch}/t/batch_id={b}")]
+    assert held == [0, 4, 5, 6]  # batch 0 was written by another object
+    write = snapshot_writer(f"{scratch}/s", keep=2)
+    for batch in (0, 1, 2, 3, 3, 4):
+        write(rows(batch, 1), batch)
+    assert written_batches(spark, f"{scratch}/s") == [2, 3, 4]
+
+
 def test_every_round_has_a_view_even_without_changes(spark, small_dir, scratch):
     os.symlink(f"{small_dir}/order_lines.parquet", f"{scratch}/order_lines.parquet")
     spark.read.parquet(f"{small_dir}/line_changes.parquet").where("round_no < 3").write.parquet(f"{scratch}/line_changes.parquet")
