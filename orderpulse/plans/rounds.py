@@ -57,7 +57,7 @@ class RefreshedView:
 
     Beside the view lie the counts of the distinct lines, by round and range
     of order ids: those of the base as round 0, then what each round added or
-    removed. A round reads the counts of the lines it names, and the view
+    removed. A round reads the counts in the ranges it names, and the view
     before it. It replaces only its own output, so it can be retried, and
     applied in a later run than the rounds before.
     """
@@ -72,6 +72,13 @@ class RefreshedView:
         counts.withColumn("order_range", ch.order_range(F.col("order_id"))).repartitionByRange("order_range", "order_id") \
             .write.mode("overwrite").partitionBy("order_range").parquet(f"{self.root}/line_counts/round_no={round_no}")
 
+    def _count_round(self, changes: DataFrame, round_no: int) -> DataFrame:
+        """Store and return what a round adds to and takes from the counts of the lines it names."""
+        ranges = [r[0] for r in changes.select(ch.order_range(F.col("order_id"))).distinct().collect()]
+        earlier = self._counts().where((F.col("round_no") < round_no) & F.col("order_range").isin(ranges))
+        self._store_counts(ch.round_deltas(earlier, ch.distinct_changes(changes)), round_no)
+        return self._counts().where(F.col("round_no") == round_no)
+
     def create(self, lines: DataFrame, initial) -> None:
         """Count the lines and store the view as it stands before any change."""
         self._store_counts(ch.line_counts(lines), 0)
@@ -79,20 +86,48 @@ class RefreshedView:
 
     def apply(self, changes: DataFrame, round_no: int) -> None:
         """Apply the changes of one round; all rounds before it must have been applied."""
-        self._store_counts(ch.round_deltas(self._counts().where(F.col("round_no") < round_no), ch.distinct_changes(changes)), round_no)
+        deltas = self._count_round(changes, round_no)
         before = self.spark.read.parquet(f"{self.root}/view/round_no={round_no - 1}")
-        self.refresh(before, self._counts().where(F.col("round_no") == round_no)) \
-            .write.mode("overwrite").parquet(f"{self.root}/view/round_no={round_no}")
+        self.refresh(before, deltas).write.mode("overwrite").parquet(f"{self.root}/view/round_no={round_no}")
 
     def read(self) -> DataFrame:
         """The views after every round, with their ``round_no``."""
         return self.spark.read.parquet(f"{self.root}/view").where("round_no > 0")
 
 
-def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refresh) -> DataFrame:
-    view = RefreshedView(spark, run_folder(spark, job), refresh)
-    view.create(tables.order_lines(spark, data_dir), initial)
-    changes = tables.line_changes(spark, data_dir)
+class RefreshedSelection(RefreshedView):
+    """The lines that satisfy ``predicate``, kept current by ranges of order ids.
+
+    A round reads and replaces only the ranges in which the selection changes;
+    the views before and after it share all others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, predicate, range_size: int = ch.ORDERS_PER_RANGE):
+        super().__init__(spark, root, None)
+        self.predicate = predicate
+        self.table = sinks.KeyedTable(spark, f"{root}/view", range_size=range_size)
+
+    def create(self, lines: DataFrame) -> None:
+        """Count the lines and store the selection before any change."""
+        self._store_counts(ch.line_counts(lines), 0)
+        self.table.replace(views.selection_state(self._counts().where("round_no = 0"), self.predicate), 0)
+
+    def apply(self, changes: DataFrame, round_no: int) -> None:
+        change = views.selection_state(self._count_round(changes, round_no), self.predicate)
+        before = self.table.touched(change, round_no)
+        after = views.refresh_selection(change.limit(0) if before is None else before, change, self.predicate)
+        self.table.replace(after, round_no, touched=change)
+
+    def read(self) -> DataFrame:
+        out = self._counts().where("false").select("round_no", *LINE_VALUES, "copies")
+        for round_no in sinks.written_batches(self.spark, self.table.path)[1:]:
+            view = self.table.read(before=round_no + 1)
+            if view is not None:
+                out = out.unionByName(view.withColumn("round_no", F.lit(round_no)))
+        return out
+
+
+def _apply_rounds(view: RefreshedView, changes: DataFrame) -> DataFrame:
     for r in _round_numbers(changes):
         view.apply(changes.where(F.col("round_no") == r), r)
     return view.read()
@@ -101,18 +136,17 @@ def _rounds_of_views(spark: SparkSession, data_dir: str, job: str, initial, refr
 @utc_job
 def product_count_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product line count and quantity kept current through change rounds without rescanning the lines."""
-    out = _rounds_of_views(spark, data_dir, "product_count_view_rounds", views.aggregate_state, views.refresh_aggregate)
-    return views.aggregate_output(out, "round_no")
+    view = RefreshedView(spark, run_folder(spark, "product_count_view_rounds"), views.refresh_aggregate)
+    view.create(tables.order_lines(spark, data_dir), views.aggregate_state)
+    return views.aggregate_output(_apply_rounds(view, tables.line_changes(spark, data_dir)), "round_no")
 
 
 @utc_job
 def large_line_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity-over-35 selection view kept current through change rounds."""
-    large = F.col("quantity") > LARGE_QUANTITY
-    out = _rounds_of_views(spark, data_dir, "large_line_view_rounds",
-                           lambda c: views.selection_state(c, large),
-                           lambda s, d: views.refresh_selection(s, d, large))
-    return out.select("round_no", *LINE_VALUES, "copies")
+    view = RefreshedSelection(spark, run_folder(spark, "large_line_view_rounds"), F.col("quantity") > LARGE_QUANTITY)
+    view.create(tables.order_lines(spark, data_dir))
+    return _apply_rounds(view, tables.line_changes(spark, data_dir))
 
 
 CHANGELOG_SOURCE = "order_lines_files"

@@ -215,6 +215,23 @@ def test_a_round_can_be_retried_and_applied_later(spark, scratch):
     assert got == {1: (3, 25), 2: (2, 15), 3: (1, 5), 4: (1, 5)}
 
 
+def test_a_round_replaces_only_the_ranges_it_changes(spark, scratch):
+    # Made-up lines and changes for the test.
+    line = lambda order, quantity=50: (order, 7, 1.0, quantity, 0.0)
+    view = rounds.RefreshedSelection(spark, scratch, F.col("quantity") > 35, range_size=10)
+    view.create(spark.createDataFrame([line(1), line(11), line(11), line(21), line(31, 5)], LINE_SCHEMA))
+    steps = [[("delete", line(1))], [("insert", line(12)), ("insert", line(32, 5))], [], [("delete", line(11)), ("insert", line(2))]]
+    for n in (1, 2, 2, 3, 4):
+        rows = [(10 * n + i, n, op, *values) for i, (op, values) in enumerate(steps[n - 1])]
+        view.apply(spark.createDataFrame(rows, CHANGE_SCHEMA), n)
+    written = [fs.list_children(spark, f"{scratch}/view/batch_id={n}", dirs=True) for n in range(5)]
+    assert written[1:] == [["key_range=0"], ["key_range=1"], [], ["key_range=0", "key_range=1"]]
+    got = {}
+    for r in view.read().collect():
+        got.setdefault(r["round_no"], {})[r["order_id"]] = r["copies"]
+    assert got == {1: {11: 2, 21: 1}, 2: {11: 2, 12: 1, 21: 1}, 3: {11: 2, 12: 1, 21: 1}, 4: {2: 1, 11: 1, 12: 1, 21: 1}}
+
+
 def test_appended_orders_are_in_both_tables(spark, small_dir, scratch):
     orders, lines = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("order_records", "order_lines"))
     added, before, after = rounds.append_order_rounds(spark, orders, lines, f"{scratch}/orders", f"{scratch}/lines")
