@@ -54,6 +54,28 @@ def country_window_totals(lines: DataFrame, headers: DataFrame, size: str = "30
         .select("ship_country", *window_bounds(), "sum_quantity")
 
 
+def country_window_losses(lines: DataFrame, headers: DataFrame, late_at: DataFrame, size: str = "30 seconds",
+                          slide: str = "15 seconds") -> DataFrame:
+    """Country windows that lost line-header pairs to lateness, with their total as published and in full.
+
+    A pair appears with the later delivery of its two rows. ``late_at`` gives
+    for each delivery batch (``input_number``) the time at or before which
+    windows were closed by then; null if none was. Lines are summed per order,
+    window and batch first, and headers counted, so the join sees subtotals.
+    """
+    per_window = lines.select("order_id", "input_number", "quantity", time_window("entry_ts", size, slide).alias("window")) \
+        .groupBy("order_id", "input_number", "window").agg(F.count("*").alias("n"), quantity_sum().alias("q"))
+    per_country = headers.groupBy("order_id", "ship_country", F.col("input_number").alias("header_batch")).agg(F.count("*").alias("k"))
+    pairs = per_window.join(per_country, "order_id") \
+        .groupBy("ship_country", "window", F.greatest("input_number", "header_batch").alias("input_number")) \
+        .agg(F.sum(F.col("n") * F.col("k")).alias("pairs"), F.sum(F.col("q") * F.col("k")).alias("q"))
+    late = F.coalesce(F.col("window.end") <= F.col("late_at"), F.lit(False))
+    return pairs.join(late_at, "input_number").groupBy("ship_country", "window").agg(
+        F.coalesce(F.sum(F.when(late, F.col("pairs"))), F.lit(0)).alias("dropped_pairs"),
+        F.sum(F.when(~late, F.col("q"))).alias("published_quantity"), F.sum("q").alias("full_quantity")) \
+        .where("dropped_pairs > 0").select("ship_country", *window_bounds(), "dropped_pairs", "published_quantity", "full_quantity")
+
+
 def orphan_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Orders with lines but no header: line count and quantity per such order."""
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"),

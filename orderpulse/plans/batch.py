@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from orderpulse.functions.windows import expand_windows, time_window, window_bounds
 from orderpulse.operators import aggregates as agg
 from orderpulse.operators.headers import latest_by_key
-from orderpulse.operators.joins import (country_totals_current, country_window_totals, line_order_join as join_lines,
-                                        orphan_orders)
+from orderpulse.operators.joins import (country_totals_current, country_window_losses, country_window_totals,
+                                        line_order_join as join_lines, orphan_orders)
 from orderpulse.operators.ranking import smallest_distinct, with_positions
 from orderpulse.operators.reduce import first_line_reduce
 from orderpulse.schemas import LINE_COLUMNS
@@ -363,6 +363,41 @@ FROM r WHERE r = 1
 """
 
 
+def lateness_bounds(lines: DataFrame, batches: DataFrame, delay_s: int) -> DataFrame:
+    """Per delivery batch, the time up to which a stream with a watermark of ``delay_s`` had closed windows: (input_number, late_at).
+
+    Spark judges a micro-batch against the watermark of the one before, which
+    follows the greatest entry time of the lines up to two batches back.
+    """
+    per_batch = batches.distinct().join(lines.groupBy("input_number").agg(F.max("entry_ts").alias("batch_max")), "input_number", "left")
+    ordered = Window.orderBy("input_number")
+    seen = per_batch.select("input_number", F.max("batch_max").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("seen"))
+    return seen.select("input_number", (F.lag("seen", 2).over(ordered) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("late_at"))
+
+
+@utc_job
+def country_window_corrections(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFrame:
+    """Country windows whose published total missed late lines or headers, with the total they should have had."""
+    lines, headers = tables.order_lines(spark, data_dir), tables.order_records(spark, data_dir)
+    batches = lines.select("input_number").union(headers.select("input_number"))
+    return country_window_losses(lines, headers, F.broadcast(lateness_bounds(lines, batches, delay_s)))
+
+
+COUNTRY_WINDOW_CORRECTIONS_SQL = f"""
+WITH seen AS (SELECT input_number, max(batch_max) OVER (ORDER BY input_number ROWS UNBOUNDED PRECEDING) AS seen
+              FROM (SELECT input_number, max(entry_ts) AS batch_max
+                    FROM (SELECT input_number, entry_ts FROM order_lines UNION ALL SELECT input_number, NULL FROM order_records) GROUP BY ALL)),
+bounds AS (SELECT input_number, lag(seen, 2) OVER (ORDER BY input_number) - INTERVAL 5 SECOND AS late_at FROM seen),
+pairs AS (SELECT l.quantity, l.entry_ts, h.ship_country, greatest(l.input_number, h.input_number) AS input_number
+          FROM order_lines l JOIN order_records h ON l.order_id = h.order_id),
+w AS (SELECT ship_country, quantity, input_number, {_W30_15[1]} AS window_start, {_W30_15[2]} AS window_end FROM pairs{_W30_15[0]}),
+judged AS (SELECT w.*, coalesce(window_end <= late_at, false) AS late FROM w JOIN bounds USING (input_number))
+SELECT ship_country, window_start, window_end, count(*) FILTER (late) AS dropped_pairs,
+       CAST(sum(quantity) FILTER (NOT late) AS BIGINT) AS published_quantity, CAST(sum(quantity) AS BIGINT) AS full_quantity
+FROM judged GROUP BY ALL HAVING count(*) FILTER (late) > 0
+"""
+
+
 @utc_job
 def late_lines(spark: SparkSession, data_dir: str, size_s: int = 10, delay_s: int = 5) -> DataFrame:
     """The lines a product-window stream with a watermark would drop as late.
@@ -375,13 +410,7 @@ def late_lines(spark: SparkSession, data_dir: str, size_s: int = 10, delay_s: in
     are broadcast to the lines.
     """
     lines = tables.order_lines(spark, data_dir)
-    per_batch = lines.groupBy("input_number").agg(F.max("entry_ts").alias("batch_max"))
-    ordered = Window.orderBy("input_number")
-    seen = per_batch.select(
-        "input_number",
-        F.max("batch_max").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("seen"))
-    bounds = seen.select("input_number",
-                         (F.lag("seen", 2).over(ordered) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("late_at"))
+    bounds = lateness_bounds(lines, lines.select("input_number"), delay_s)
     window = time_window("entry_ts", f"{size_s} seconds")
     return lines.join(F.broadcast(bounds), "input_number") \
         .select(*LINE_COLUMNS, window.start.alias("window_start"), window.end.alias("window_end"), "late_at") \

@@ -12,7 +12,7 @@ from orderpulse.operators.headers import latest_by_key
 from orderpulse.schemas import LINE_VALUES, ORDER_LINES, RECORD_COLUMNS
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
-from orderpulse.streaming import jobs, sinks
+from orderpulse.streaming import jobs, order_views, sinks
 from orderpulse.streaming.replay import replay
 
 LARGE_QUANTITY = 35
@@ -194,17 +194,48 @@ def order_totals_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(changes_dir).select("order_id", "input_number", "quantity")
 
 
+def _split_by_batch(table: DataFrame, path: str) -> set[int]:
+    """Store ``table`` with one folder per delivery batch, so that each batch can be read alone; returns the batch numbers."""
+    table.withColumn("batch", F.col("input_number")).write.partitionBy("batch").parquet(path)
+    return {int(n.split("=", 1)[1]) for n in fs.list_children(table.sparkSession, path, dirs=True) if n.startswith("batch=")}
+
+
+def _batch_view(spark: SparkSession, data_dir: str, job: str, grouped, names: list[str]) -> DataFrame:
+    """The order view ``grouped`` after each delivery batch of the tables ``names``, lines first."""
+    run = run_folder(spark, job)
+    deliveries = [tables.read_table(spark, data_dir, name) for name in names]
+    batches = [_split_by_batch(t, f"{run}/{name}") for t, name in zip(deliveries, names)]
+    view = order_views.OrderView(spark, f"{run}/state", grouped)
+    for b in sorted(set().union(*batches)):
+        delivered = [spark.read.schema(t.schema).parquet(f"{run}/{name}/batch={b}") if b in held else t.limit(0)
+                     for t, name, held in zip(deliveries, names, batches)]
+        view.apply(order_views.order_changes(*delivered), b)
+    return view.read()
+
+
+@utc_job
+def country_total_view_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and quantity per ship country after every batch; a late or revised header moves its order's earlier lines."""
+    found = _batch_view(spark, data_dir, "country_total_view", order_views.by_country, ["order_lines", "order_records"])
+    return found.select("input_number", "ship_country", "line_count",
+                        F.when(F.col("quantity_count") > 0, F.col("quantity_sum")).alias("sum_quantity"))
+
+
+@utc_job
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have each total quantity, after every batch."""
+    found = _batch_view(spark, data_dir, "order_size_distribution", order_views.by_size, ["order_lines"])
+    return found.select("input_number", "quantity", "order_count")
+
+
 @utc_job
 def order_header_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header deliveries merged batch by batch into a keyed orders table, one current row per order."""
     run = run_folder(spark, "order_header_latest")
     # Deliveries are split by batch in one pass, so each upsert reads only its own batch.
     staged = f"{run}/deliveries"
-    tables.order_records(spark, data_dir).withColumn("batch", F.col("input_number")) \
-        .write.partitionBy("batch").parquet(staged)
+    batches = sorted(_split_by_batch(tables.order_records(spark, data_dir), staged))
     table = sinks.KeyedTable(spark, f"{run}/orders", "order_id", range_size=HEADER_RANGE)
-    batches = sorted(int(n.split("=", 1)[1]) for n in fs.list_children(spark, staged, dirs=True)
-                     if n.startswith("batch="))
 
     def merge(previous: DataFrame, rows: DataFrame) -> DataFrame:
         return latest_by_key(previous.unionByName(rows))
@@ -319,6 +350,20 @@ ORDER_TOTALS_UPSERTS_SQL = _RUNNING + """
 SELECT order_id, input_number, total AS quantity FROM st WHERE seq = 1 OR total IS DISTINCT FROM previous
 """
 
+COUNTRY_TOTAL_VIEW_BATCHES_SQL = """
+WITH b AS (SELECT input_number AS batch FROM order_lines UNION SELECT input_number FROM order_records),
+h AS (SELECT batch, order_id, ship_country,
+             row_number() OVER (PARTITION BY batch, order_id ORDER BY entry_ts DESC, input_number DESC, ship_country DESC NULLS LAST) AS rn
+      FROM b JOIN order_records ON input_number <= batch)
+SELECT batch AS input_number, ship_country, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS sum_quantity
+FROM h JOIN order_lines l USING (order_id) WHERE rn = 1 AND l.input_number <= batch GROUP BY batch, ship_country
+"""
+ORDER_SIZE_DISTRIBUTION_SQL = """
+WITH b AS (SELECT DISTINCT input_number AS batch FROM order_lines),
+t AS (SELECT batch, order_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM b JOIN order_lines ON input_number <= batch GROUP BY ALL)
+SELECT batch AS input_number, quantity, count(*) AS order_count FROM t GROUP BY batch, quantity
+"""
+
 _HEADER_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in RECORD_COLUMNS if c not in ("order_id", "entry_ts",
                                                                                           "input_number"))
 ORDER_HEADER_LATEST_SQL = f"""

@@ -180,6 +180,19 @@ def line_order_join_two_watermarks(spark: SparkSession, data_dir: str) -> DataFr
     return _stream_join(spark, data_dir, "line_order_join_two_watermarks", "5 seconds")
 
 
+@utc_job
+def headerless_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines the stream join still holds without a header, after every batch, read from its saved state."""
+    run = run_folder(spark, "headerless_line_backlog")
+    feeds = [stage_lines_csv(spark, data_dir, run), stage_parquet(tables.order_records(spark, data_dir), run, "orders")]
+    checkpoint = f"{run}/checkpoint"
+    pairs = jobs.line_order_join_stream(line_stream(spark, feeds[0]), record_stream(spark, feeds[1]))
+    for b in sorted({b for feed in feeds for b in staged_batches(spark, feed)}):
+        replay(spark, feeds, lambda trigger: jobs.start(pairs, "append", checkpoint, trigger, fmt="parquet", path=f"{run}/pairs"), [b], flush=False)
+        jobs.waiting_lines(spark, checkpoint).write.parquet(f"{run}/backlog/input_number={b}")
+    return spark.read.parquet(f"{run}/backlog").select("input_number", "order_id", "line_count", "sum_quantity", "oldest_entry_ts")
+
+
 # --- per-batch sinks ---------------------------------------------------------------
 
 @utc_job
@@ -397,6 +410,13 @@ SELECT l.order_id, h.ship_country, h.employee_id, l.quantity, l.entry_ts
 FROM order_lines l JOIN order_records h ON l.order_id = h.order_id
 """
 
+HEADERLESS_LINE_BACKLOG_SQL = """
+WITH b AS (SELECT input_number AS batch FROM order_lines UNION SELECT input_number FROM order_records)
+SELECT batch AS input_number, order_id, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS sum_quantity, min(entry_ts) AS oldest_entry_ts
+FROM b JOIN order_lines l ON l.input_number <= batch
+WHERE NOT EXISTS (SELECT 1 FROM order_records r WHERE r.order_id = l.order_id AND r.input_number <= batch)
+GROUP BY batch, order_id
+"""
 LARGE_LINE_CSV_SINK_SQL = "SELECT * FROM order_lines WHERE quantity > 35"
 LINE_CSV_STREAM_READ_SQL = "SELECT * FROM order_lines"
 BATCH_TAGGED_LINES_SQL = """

@@ -8,7 +8,7 @@ backfills and checks pass ``{"availableNow": True}`` to drain what is there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -136,6 +136,22 @@ def line_order_join_stream(lines: DataFrame, headers: DataFrame, watermark: str
     return line_order_join(timed, h).select("order_id", "ship_country", "employee_id", "quantity", mark)
 
 
+def waiting_lines(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
+    """Per order, the lines that a stopped ``line_order_join_stream`` holds without any header.
+
+    They are read from the join's saved state, as of its last micro-batch or
+    an earlier one that is still kept. State is stored by order id, so an order
+    is compared within its own state partition's rows.
+    """
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", batch_id)
+    lines, headers = (reader.option("joinSide", side).load(checkpoint).select("value.*") for side in ("left", "right"))
+    per_order = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), quantity_sum().alias("sum_quantity"),
+                                              F.min("entry_ts").alias("oldest_entry_ts"))
+    return per_order.join(headers.select("order_id"), "order_id", "left_anti")
+
+
 def headers_from_text_stream(text: DataFrame) -> DataFrame:
     """Order headers parsed from a stream of header-dialect lines (empty numbers read as null)."""
     parsed = parse_headers(text, keep=(), null_numbers=True)

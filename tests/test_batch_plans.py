@@ -27,6 +27,7 @@ CASES = [
     ("order_first_line_reduce", batch.order_first_line_reduce, batch.ORDER_FIRST_LINE_REDUCE_SQL),
     ("order_sliding_reduce", batch.order_sliding_reduce, batch.ORDER_SLIDING_REDUCE_SQL),
     ("late_lines", batch.late_lines, batch.LATE_LINES_SQL),
+    ("country_window_corrections", batch.country_window_corrections, batch.COUNTRY_WINDOW_CORRECTIONS_SQL),
     ("redelivered_lines", batch.redelivered_lines, batch.REDELIVERED_LINES_SQL),
     ("header_revisions", batch.header_revisions, batch.HEADER_REVISIONS_SQL),
 ]

@@ -17,6 +17,8 @@ CASES = [
     ("large_line_view_rounds", rounds.large_line_view_rounds, rounds.LARGE_LINE_VIEW_ROUNDS_SQL),
     ("order_totals_changelog", rounds.order_totals_changelog, rounds.ORDER_TOTALS_CHANGELOG_SQL),
     ("order_totals_upserts", rounds.order_totals_upserts, rounds.ORDER_TOTALS_UPSERTS_SQL),
+    ("country_total_view_batches", rounds.country_total_view_batches, rounds.COUNTRY_TOTAL_VIEW_BATCHES_SQL),
+    ("order_size_distribution", rounds.order_size_distribution, rounds.ORDER_SIZE_DISTRIBUTION_SQL),
     ("order_append_rounds", rounds.order_append_rounds, rounds.ORDER_APPEND_ROUNDS_SQL),
     ("line_csv_table", files.line_csv_table, files.LINE_CSV_TABLE_SQL),
     ("text_file_lines", files.text_file_lines, files.TEXT_FILE_LINES_SQL),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.plans import streams
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, spark_bag
 
 CASES = [
     ("product_window_totals_stream", streams.product_window_totals_stream, streams.PRODUCT_WINDOW_TOTALS_SQL),
@@ -22,6 +22,7 @@ CASES = [
     ("top_product_arrival_totals", streams.top_product_arrival_totals, streams.TOP_PRODUCT_ARRIVAL_TOTALS_SQL),
     ("monotonic_watermark_windows", streams.monotonic_watermark_windows, streams.MONOTONIC_WATERMARK_WINDOWS_SQL),
     ("order_window_text_files", streams.order_window_text_files, streams.ORDER_WINDOW_TEXT_FILES_SQL),
+    ("headerless_line_backlog", streams.headerless_line_backlog, streams.HEADERLESS_LINE_BACKLOG_SQL),
     ("text_line_stream", streams.text_line_stream, streams.TEXT_LINE_STREAM_SQL),
 ]
 
@@ -31,6 +32,25 @@ def test_stream_matches_sql(spark, small_dir, name, job, sql):
     assert_same_bag(job(spark, small_dir), small_dir, sql)
 
 
+def test_last_backlog_is_the_orphan_lines(spark, odd_dir):
+    from orderpulse.plans import batch
+    backlog = streams.headerless_line_backlog(spark, odd_dir)
+    last = backlog.agg(F.max("input_number")).first()[0]
+    orphans = batch.orphan_lines(spark, odd_dir)
+    assert spark_bag(backlog.where(F.col("input_number") == last).select(*orphans.columns)) == spark_bag(orphans)
+
+
+def test_published_part_of_corrections_is_what_the_stream_published(spark, small_dir):
+    from orderpulse.functions.windows import second_label
+    from orderpulse.plans import batch
+    fixes = batch.country_window_corrections(spark, small_dir).withColumn("time_string", second_label(F.col("window_start")))
+    published = streams.country_window_totals_stream(spark, small_dir)
+    both = fixes.join(published, (fixes.time_string == published.time_string) & fixes.ship_country.eqNullSafe(published.ship_country), "left")
+    rows = both.select("published_quantity", "sum_quantity", "full_quantity", "dropped_pairs").collect()
+    assert rows and all(r["published_quantity"] == r["sum_quantity"] for r in rows)
+    assert any(r["published_quantity"] is not None for r in rows) and any(r["published_quantity"] != r["full_quantity"] for r in rows)
+
+
 def test_arrival_stamps_follow_batches(spark, small_dir):
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     out = streams.arrival_stamp(spark, small_dir)
