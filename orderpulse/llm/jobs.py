@@ -71,10 +71,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What stays of every document without its repeated strings of 400 bytes: sizes, and a digest of the rest."""
+    """What stays of every document without its repeated strings of 400 bytes: sizes, a digest of the rest, and the rest as text.
+
+    A cut can divide a character; what is left of it shows as U+FFFD in ``text``.
+    """
     found = repeated_bytes.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

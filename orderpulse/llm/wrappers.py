@@ -41,6 +41,7 @@ BESIDE = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S+")
 WHOLE = {"html", "body", "main"}
 MAX_DEPTH = 60
 SEEN_OFTEN = 3
+MERGED_GROUPS = 100  # groups in which the wrappers of one host are first merged
 BROADCAST_BYTES = 8 << 20
 
 
@@ -252,26 +253,41 @@ def varies(wrapper: Element) -> bool:
     return False
 
 
+def main_region(slots: list[tuple[tuple[str, ...], str]]) -> tuple[str, ...]:
+    """Path of the innermost element around more than half of the open text; empty if that is the whole page."""
+    sizes: dict[tuple[str, ...], int] = {}
+    for path, line in slots:
+        for depth in range(1, len(path)):
+            sizes[path[:depth]] = sizes.get(path[:depth], 0) + len(line)
+    half = sum(len(line) for _, line in slots) / 2
+    region = max((path for path, size in sizes.items() if size > half), key=len, default=())
+    return () if region and region[-1].partition(".")[0] in WHOLE else region
+
+
 def main_text(page: str, wrapper: Element | None) -> str:
-    """The text in the wrapper's open slots.
+    """All text of the main region, which the wrapper's open slots tell.
 
-    Where articles hold most of that text, the rest is side matter. Where they
-    don't, they may be mere teasers, and all of it is kept. Without a wrapper,
-    or if all text is the host's template, the page's own articles decide.
+    Where articles hold most of the text in slots, they are the region. Where
+    they don't, they may be mere teasers; then all slots count, and with them
+    whatever stands in the innermost element around most of their text, even
+    if the host repeats it on every page. Without a wrapper, or if all text
+    is the host's template, the page's own articles decide.
     """
     found = blocks(page)
     inside = [line for _, article, line in found if article]
     if wrapper is None:
         return " ".join(inside or [line for _, _, line in found])
-    slots = [(article, line) for path, article, line in found if not is_template(wrapper, path)]
-    marked = [line for article, line in slots if article]
-    if 2 * sum(map(len, marked)) > sum(len(line) for _, line in slots):
-        return " ".join(marked)
-    return " ".join([line for _, line in slots] or inside)
+    same = [is_template(wrapper, path) for path, _, _ in found]
+    slots = [block for block, template in zip(found, same) if not template]
+    if 2 * sum(len(line) for _, article, line in slots if article) > sum(len(line) for _, _, line in slots):
+        return " ".join(inside)
+    region = main_region([(path, line) for path, _, line in slots])
+    kept = [line for (path, _, line), template in zip(found, same) if not template or region and path[:len(region)] == region]
+    return " ".join(kept or inside)
 
 
 def host_wrappers(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    """(host, wrapper) over all pages. Each task aligns the pages it reads, then the tasks' wrappers are aligned."""
+    """(host, wrapper) over all pages. Each task aligns the pages it reads, then the tasks' wrappers are aligned in two steps."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, Element] = {}
@@ -286,10 +302,16 @@ def host_wrappers(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
         first, *rest = map(pickle.loads, table["wrapper"].to_pylist())
         for other in rest:
             align(first, other)
-        return pa.table({"host": table["host"][:1], "wrapper": pa.array([pickle.dumps(first)] if varies(first) else [None], pa.binary())})
+        return pa.table({"host": table["host"][:1], "wrapper": pa.array([pickle.dumps(first)], pa.binary())})
+
+    def finish(table: pa.Table) -> pa.Table:
+        whole = join(table)
+        return whole if varies(pickle.loads(whole["wrapper"][0].as_py())) else pa.table({"host": whole["host"], "wrapper": pa.array([None], pa.binary())})
 
     rows = pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("page")).dropna()
-    return rows.mapInArrow(learn, "host string, wrapper binary").groupBy("host").applyInArrow(join, "host string, wrapper binary")
+    known = "host string, wrapper binary"
+    parts = rows.mapInArrow(learn, known).groupBy("host", F.pmod(F.spark_partition_id(), F.lit(MERGED_GROUPS))).applyInArrow(join, known)
+    return parts.groupBy("host").applyInArrow(finish, known)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -42,12 +42,22 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert extract_pages(df.limit(0)).count() == 0
 
 
-def test_wrapper_decides_where_articles_are_teasers_or_hold_template_text():
+def test_wrapper_decides_where_articles_are_teasers():
     teasers = "<body><div class=post><p>{0} is a long story, told from its beginning to its end</p></div><article>See {0}</article>"
     pages = [teasers.format(f"Tale {i}") for i in range(5)]
     assert main_text(pages[1], wrapper(*pages)) == "Tale 1 is a long story, told from its beginning to its end See Tale 1"
-    pages = [f"<body><div>Day {i}</div><article><p>Story number {i}</p><h4>Thank you for reading</h4></article>" for i in range(5)]
-    assert main_text(pages[1], wrapper(*pages)) == "Story number 1"
+
+
+def test_text_that_all_articles_of_a_host_have_is_kept(spark):
+    """Whole made-up sites with their known main text: headings and closing lines in the article stay, those around it go."""
+    around = "<body><nav>Home</nav><div class=top><p>Welcome to {site}</p></div>{main}<div class=end><p>Write to us</p></div><footer>2020</footer>"
+    recipe = "<h3>Serves four people</h3><p>Take {i} eggs and {i} spoons of flour, and stir them well</p><p>Enjoy your meal</p>"
+    sites = {"a.b": "<article>{}</article>", "c.d": "<div class=text>{}</div>", "e.f": "<main><div class=text>{}</div></main>"}
+    rows = [(n * 10 + i, f"http://{site}/{i}", around.format(site=site, main=frame.format(recipe.format(i=i))))
+            for n, (site, frame) in enumerate(sites.items()) for i in range(6)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()
+    assert {r["id"]: r["text"] for r in found} == {
+        i: f"Serves four people Take {i % 10} eggs and {i % 10} spoons of flour, and stir them well Enjoy your meal" for i, _, _ in rows}
 
 
 def test_names_of_elements_around_the_main_text_do_not_hide_it():
