@@ -1,16 +1,18 @@
 """Align two tokenizers' tokens of the same text by the bytes they cover.
 
-Texts are encoded once, in blocks of a bounded size, and the ids stored. All
-tokens of a block are sorted by start; a group of tokens ends where the next
-start reaches the greatest end so far. How many documents link a pair of ids
-is counted over the corpus: every block hands in its distinct pairs once, and
-gets back the counts of those pairs only.
+Tokens of neither tokenizer reach from a word into the space after it, so each
+distinct word of a block of texts is encoded and aligned once. All tokens are
+sorted by start; a group of tokens ends where the next start reaches the
+greatest end so far. How many documents link a pair of ids is counted over the
+corpus: every block hands in its distinct pairs once, and gets back the counts
+of those pairs only.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from orderpulse.session import run_folder, shared_root
 # How byte-level BPE splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = regex.compile(r"\s{10000}")  # the fast encoder can't split longer runs
-BLOCK_BYTES = 2 << 20
-ENCODED = "block long, body binary, pairs array<struct<pair:long,docs:long>>"
+WORD_END = regex.compile(r"(?<=\S)(?= )")
+BLOCK_BYTES = 4 << 20
+KNOWN_WORDS = 200_000
+ENCODED = "block long, words binary, docs binary, pairs array<struct<pair:long,docs:long>>"
 ALIGNED = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -45,29 +49,28 @@ class TokenPair:
         self.a_bytes = [b""] * (1 + max(vocab.values()))
         for token, i in vocab.items():
             self.a_bytes[i] = token
-        size = self.pieces.get_piece_size()
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(self.pieces.id_to_piece(list(range(size))))]
+        names = self.pieces.id_to_piece(list(range(self.pieces.get_piece_size())))
+        if any("▁" in name.lstrip("▁") for name in names):
+            raise ValueError("the SentencePiece model has pieces that reach over the end of a word")
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
 
     def sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of each token of A and of B."""
         return np.array(list(map(len, self.a_bytes)), dtype="int64"), np.array(list(map(len, self.b_bytes)), dtype="int64")
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both tokenizers; none if the tokens of either don't spell the text after one space."""
-        if not text:
-            return [], []
-        spaced = " " + text
-        if LONG_SPACE.search(text):
-            if not self.slow:
-                self.slow = Tokenizer.from_str(self.source)
-                self.slow.encode_special_tokens = True
-            a = self.slow.encode(spaced, add_special_tokens=False).ids
-        else:
-            a = self.fast.encode_ordinary(spaced)
-        b, whole = self.pieces.encode(text), spaced.encode()
-        same = b"".join(map(self.a_bytes.__getitem__, a)) == whole == b"".join(map(self.b_bytes.__getitem__, b))
-        return (a, b) if same else ([], [])
+    def encode(self, words: list[str]) -> list[tuple | None]:
+        """Ids of both tokenizers for words that begin with a space; None if the tokens of either don't spell the word."""
+        a = [self.split_slowly(w) if LONG_SPACE.search(w) else self.fast.encode_ordinary(w) for w in words]
+        b = self.pieces.encode([w[1:] for w in words], num_threads=1)  # it adds the space itself, but not to nothing
+        b = [ids or [self.pieces.piece_to_id("▁")] for ids in b]
+        spell = lambda tokens, ids: b"".join(map(tokens.__getitem__, ids))
+        return [(x, y) if spell(self.a_bytes, x) == w.encode() == spell(self.b_bytes, y) else None for w, x, y in zip(words, a, b)]
+
+    def split_slowly(self, word: str) -> list[int]:
+        if not self.slow:
+            self.slow = Tokenizer.from_str(self.source)
+            self.slow.encode_special_tokens = True
+        return self.slow.encode(word, add_special_tokens=False).ids
 
 
 def groups_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -82,11 +85,11 @@ def groups_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Aligned:
-    """The tokens of one block of documents, end to end, with all their links."""
+    """The tokens of some words, end to end, with all their links."""
 
     def __init__(self, table: pa.Table | pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.a, a_docs = flat(table.column("a"))
-        self.b, b_docs = flat(table.column("b"))
+        self.a, self.a_words = flat(table.column("a"))
+        self.b, self.b_words = flat(table.column("b"))
         a_ends, b_ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
         a_starts, b_starts = a_ends - a_sizes[self.a], b_ends - b_sizes[self.b]
         groups = groups_of(np.concatenate([a_starts, b_starts]), np.concatenate([a_ends, b_ends]))
@@ -95,7 +98,7 @@ class Aligned:
         links = np.searchsorted(b_starts, a_ends, side="left") - first
         left = np.repeat(np.arange(len(self.a)), links)
         right = np.arange(len(left)) - np.repeat(np.cumsum(links) - links - first, links)
-        self.a_docs, self.b_docs, self.docs = a_docs, b_docs, a_docs[left]
+        self.words = self.a_words[left]
         self.pairs = (self.a[left].astype("int64") << 32) | self.b[right].astype("int64")
 
 
@@ -107,66 +110,90 @@ def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spelled(aligned: Aligned, rows: int) -> tuple[list[str], np.ndarray]:
-    """``a1,a2|b1;a3|b2`` of each document (ids by group), and its number of groups."""
-    docs = np.concatenate([aligned.a_docs, aligned.b_docs])
+    """``a1,a2|b1;a3|b2`` of each word (ids by group), and its number of groups."""
+    words = np.concatenate([aligned.a_words, aligned.b_words])
     groups = np.concatenate([aligned.a_groups, aligned.b_groups])
     side = np.repeat([0, 1], [len(aligned.a), len(aligned.b)])
     order = np.lexsort((side, groups))  # stable: ids of one side keep their order
-    ids, groups, side, docs = np.concatenate([aligned.a, aligned.b]).astype("int64")[order], groups[order], side[order], docs[order]
+    ids, groups, side, words = np.concatenate([aligned.a, aligned.b])[order], groups[order], side[order], words[order]
     opens = np.ones(len(ids), dtype=bool)
     opens[1:] = groups[1:] != groups[:-1]
     turns = np.zeros(len(ids), dtype=bool)
     turns[1:] = side[1:] != side[:-1]
-    mark = np.where(opens, 0, np.where(turns, 1, 2))
-    known, place = np.unique(mark * (1 << 32) + ids, return_inverse=True)
-    words = np.array([";|,"[k >> 32] + str(k & 0xFFFFFFFF) for k in known.tolist()], dtype=object)
-    parts, ends = words[place].tolist(), np.searchsorted(docs, np.arange(rows + 1))
-    return ["".join(parts[i:j])[1:] for i, j in zip(ends[:-1], ends[1:])], np.bincount(docs[opens], minlength=rows)
+    parts = [mark + str(i) for mark, i in zip(np.where(opens, ";", np.where(turns, "|", ",")).tolist(), ids.tolist())]
+    ends = np.searchsorted(words, np.arange(rows + 1))
+    return ["".join(parts[i:j])[1:] for i, j in zip(ends[:-1], ends[1:])], np.bincount(words[opens], minlength=rows)
 
 
-def lists(values: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype="int32"), np.concatenate(values))
+def lists(values: list) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype="int32"), np.fromiter(chain.from_iterable(values), dtype="int32"))
 
 
-def stored(batch: pa.RecordBatch) -> bytes:
-    """A batch as compressed bytes, which ``pa.ipc.open_stream`` reads."""
-    out = pa.BufferOutputStream()
+def stored(columns: dict) -> bytes:
+    """Columns as compressed bytes, which ``loaded`` reads."""
+    batch, out = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
     with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(batch)
     return out.getvalue().to_pybytes()
 
 
+def loaded(column: pa.ChunkedArray) -> pa.Table:
+    return pa.ipc.open_stream(column[0].as_buffer()).read_all()
+
+
+def linked_pairs(found: Aligned, docs: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of ids linked in a block, and in how many of its documents each is."""
+    pairs, place = np.unique(found.pairs, return_inverse=True)
+    if not len(pairs):
+        return pairs, pairs
+    starts = np.searchsorted(found.words, np.arange(rows + 1))
+    words, of = flat(docs)
+    held = np.unique(of * rows + words)  # each word once a document
+    words, of = held % rows, held // rows
+    sizes = starts[words + 1] - starts[words]
+    at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - starts[words], sizes)
+    return pairs, np.bincount(np.unique(np.repeat(of, sizes) * len(pairs) + place[at]) % len(pairs), minlength=len(pairs))
+
+
 def encode(documents: DataFrame, bpe_json: str, piece_model: bytes, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
-    """Ids of both tokenizers for every document, one row per block of about ``block_bytes`` of text.
+    """The distinct words of blocks of about ``block_bytes`` of text with their ids, and each document as numbers of such words.
 
     A block also holds its distinct linked pairs, and how many of its documents link each.
     """
 
-    def packed(block: int, ids: list, a: list[np.ndarray], b: list[np.ndarray], sizes: tuple) -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), lists(a), lists(b)], ["id", "a", "b"])
-        found = Aligned(rows, *sizes)
-        pairs, place = np.unique(found.pairs, return_inverse=True)
-        once = np.unique(found.docs * len(pairs) + place) % max(1, len(pairs))
-        counted = pa.StructArray.from_arrays([pairs, np.bincount(once, minlength=len(pairs))], ["pair", "docs"])
-        return pa.RecordBatch.from_arrays([[block], pa.array([stored(rows)], pa.binary()), pa.ListArray.from_arrays([0, len(pairs)], counted)],
-                                          ["block", "body", "pairs"])
+    def packed(block: int, ids: list, texts: list[list[int]], encoded: list[tuple | None], sizes: tuple) -> pa.RecordBatch:
+        changed = {i for i, found in enumerate(encoded) if found is None}
+        docs = lists([() if changed and not changed.isdisjoint(words) else words for words in texts])
+        words = {side: lists([x[k] if x else () for x in encoded]) for k, side in enumerate("ab")}
+        pairs, counts = linked_pairs(Aligned(pa.RecordBatch.from_pydict(words), *sizes), docs, len(encoded))
+        counted = pa.StructArray.from_arrays([pa.array(pairs, pa.int64()), pa.array(counts, pa.int64())], ["pair", "docs"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int64()), pa.array([stored(words)], pa.binary()), pa.array([stored({"id": pa.array(ids, pa.int64()), "words": docs})], pa.binary()),
+             pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), counted)], ["block", "words", "docs", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, block, size = TokenPair(bpe_json, piece_model), TaskContext.get().partitionId() << 32, 0
-        sizes, ids, a, b = pair.sizes(), [], [], []
-        kind = np.min_scalar_type(max(map(len, sizes)))
+        sizes, known = pair.sizes(), {}
+        ids, texts, number = [], [], {}
+
+        def end_block() -> pa.RecordBatch:
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            new = [w for w in number if w not in known]
+            known.update(zip(new, pair.encode(new)))
+            return packed(block, ids, texts, [known[w] for w in number], sizes)
+
         for batch in batches:
             for row_id, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or ""
                 if ids and size + len(text) > block_bytes:
-                    yield packed(block, ids, a, b, sizes)
-                    block, size, ids, a, b = block + 1, 0, [], [], []
+                    yield end_block()
+                    block, size, ids, texts, number = block + 1, 0, [], [], {}
                 size += len(text)
                 ids.append(row_id.as_py())
-                for side, found in zip((a, b), pair.encode(text)):
-                    side.append(np.array(found, dtype=kind))
+                texts.append([number.setdefault(w, len(number)) for w in WORD_END.split(" " + text)] if text else [])
         if ids:
-            yield packed(block, ids, a, b, sizes)
+            yield end_block()
 
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, ENCODED)
@@ -201,15 +228,23 @@ def align_tokenizers(documents: DataFrame, bpe_json: str, piece_model: bytes, id
     scored = pairs.drop("docs").join(counts.join(top, "a").select("pair", "n", (F.col("n") == F.col("top")).alias("best")), "pair")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        table = pa.ipc.open_stream(table["body"][0].as_buffer()).read_all()
-        found, rows = Aligned(table, *sizes), table.num_rows
+        words, docs = loaded(table["words"]), loaded(table["docs"])
+        found, rows = Aligned(words, *sizes), words.num_rows
         known = known.sort_by("pair")
         place = np.searchsorted(known["pair"].to_numpy(), found.pairs)
         n, best = known["n"].to_numpy()[place], known["best"].to_numpy()[place]
         groups, n_groups = spelled(found, rows)
-        upto = np.concatenate([[0], np.cumsum(n)])[np.searchsorted(found.docs, np.arange(rows + 1))]
-        count = lambda docs: np.bincount(docs, minlength=rows).astype("int64")
-        return pa.table({"id": table["id"], "n_a": count(found.a_docs), "n_b": count(found.b_docs), "n_groups": n_groups,
-                         "n_links": count(found.docs), "n_best": count(found.docs[best]), "count_sum": np.diff(upto), "groups": groups})
+        text, of = flat(docs["words"])
+        ends = np.searchsorted(of, np.arange(docs.num_rows + 1))
+
+        def total(of_words: np.ndarray) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(of_words[text], dtype="int64")])[ends])
+
+        count = lambda at: total(np.bincount(at, minlength=rows))
+        summed = np.diff(np.concatenate([[0], np.cumsum(n)])[np.searchsorted(found.words, np.arange(rows + 1))])
+        spelling = [groups[w] for w in text.tolist()]
+        return pa.table({"id": docs["id"], "n_a": count(found.a_words), "n_b": count(found.b_words), "n_groups": total(n_groups),
+                         "n_links": count(found.words), "n_best": count(found.words[best]), "count_sum": total(summed),
+                         "groups": pa.array([";".join(spelling[i:j]) for i, j in zip(ends[:-1], ends[1:])], pa.string())})
 
     return encoded.parquet(folder).drop("pairs").groupBy("block").cogroup(scored.groupBy("block")).applyInArrow(score, ALIGNED)

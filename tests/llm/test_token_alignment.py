@@ -25,7 +25,7 @@ def texts():
     letters = "aabcdeéïß中한३½ \t\n  '!_😀\x00"
     made = ["".join(rnd.choices(letters, k=rnd.randrange(1, 60))) for _ in range(150)]
     return [None, "", " ", "the cat sat on the mat", "the cat sat on the mat", "the cat " * 3000, "a<|endoftext|>b </s>", "under▁score",
-            " " * 12000 + "x", "unbelievable tokenization, naïvely", *made]
+            " " * 12000 + "x", "unbelievable tokenization, naïvely", "ends in a space ", "in two  ", "\n a \n b\n", *made]
 
 
 def plain(rows, bpe_json, model):
