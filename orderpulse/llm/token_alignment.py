@@ -11,6 +11,7 @@ of those pairs only.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,7 +31,8 @@ from orderpulse.session import run_folder, shared_root
 # How byte-level BPE splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = regex.compile(r"\s{10000}")  # the fast encoder can't split longer runs
-WORD_END = regex.compile(r"(?<=\S)(?= )")
+WORD_END = re.compile(r"(?<=\S) ")
+SPACES = re.compile(r"\s ")
 BLOCK_BYTES = 4 << 20
 KNOWN_WORDS = 200_000
 ENCODED = "block long, words binary, docs binary, pairs array<struct<pair:long,docs:long>>"
@@ -59,12 +61,13 @@ class TokenPair:
         return np.array(list(map(len, self.a_bytes)), dtype="int64"), np.array(list(map(len, self.b_bytes)), dtype="int64")
 
     def encode(self, words: list[str]) -> list[tuple | None]:
-        """Ids of both tokenizers for words that begin with a space; None if the tokens of either don't spell the word."""
-        a = [self.split_slowly(w) if LONG_SPACE.search(w) else self.fast.encode_ordinary(w) for w in words]
-        b = self.pieces.encode([w[1:] for w in words], num_threads=1)  # it adds the space itself, but not to nothing
+        """Ids of both tokenizers for words after a space; None if the tokens of either don't spell that."""
+        spaced = [" " + w for w in words]
+        a = [self.split_slowly(w) if len(w) > 10_000 and LONG_SPACE.search(w) else self.fast.encode_ordinary(w) for w in spaced]
+        b = self.pieces.encode(words, num_threads=1)  # it adds the space itself, but not to nothing
         b = [ids or [self.pieces.piece_to_id("▁")] for ids in b]
-        spell = lambda tokens, ids: b"".join(map(tokens.__getitem__, ids))
-        return [(x, y) if spell(self.a_bytes, x) == w.encode() == spell(self.b_bytes, y) else None for w, x, y in zip(words, a, b)]
+        spell = lambda tokens, ids: b"".join([tokens[i] for i in ids])
+        return [(x, y) if spell(self.a_bytes, x) == w.encode() == spell(self.b_bytes, y) else None for w, x, y in zip(spaced, a, b)]
 
     def split_slowly(self, word: str) -> list[int]:
         if not self.slow:
@@ -73,6 +76,11 @@ class TokenPair:
         return self.slow.encode(word, add_special_tokens=False).ids
 
 
+def split_words(text: str) -> list[str]:
+    """``text`` cut at spaces after other characters than white space."""
+    return (WORD_END.split(text) if SPACES.search(text) or text[0] == " " else text.split(" ")) if text else []
+
+
 def groups_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Group number of each interval; a group ends where the next start reaches the greatest end so far."""
     order = np.lexsort((ends, starts))
@@ -191,7 +199,7 @@ def encode(documents: DataFrame, bpe_json: str, piece_model: bytes, id_col: str,
                     block, size, ids, texts, number = block + 1, 0, [], [], {}
                 size += len(text)
                 ids.append(row_id.as_py())
-                texts.append([number.setdefault(w, len(number)) for w in WORD_END.split(" " + text)] if text else [])
+                texts.append([number.setdefault(w, len(number)) for w in split_words(text)])
         if ids:
             yield end_block()
 
