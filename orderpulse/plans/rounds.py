@@ -20,8 +20,7 @@ LARGE_QUANTITY = 35
 # megabytes: header rows run to hundreds of bytes, total rows to about twenty.
 HEADER_RANGE = 1 << 16
 TOTALS_RANGE = 1 << 22
-
-
+PRODUCTS_PER_RANGE = 1 << 6
 PLANNED_ROUNDS = 5
 
 
@@ -127,6 +126,46 @@ class RefreshedSelection(RefreshedView):
         return out
 
 
+class RefreshedPriceRanges(RefreshedView):
+    """Each product's lowest and highest price and number of orders, kept current by rounds of changes.
+
+    The copies of each (product, order, price) are kept by ranges of products.
+    A round recomputes the products that it changes, from their own rows, so a
+    range can also shrink when the line that set it goes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, range_size: int = PRODUCTS_PER_RANGE):
+        super().__init__(spark, root, None)
+        self.prices = sinks.KeyedTable(spark, f"{root}/prices", "product_id", range_size, spread=("order_id",))
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("product_id", "order_id", "unit_price").agg(F.sum("copies").alias("copies")).where("copies > 0")
+
+    def _store_view(self, prices: DataFrame, round_no: int, unchanged: DataFrame | None = None) -> None:
+        view = prices.groupBy("product_id").agg(F.min("unit_price").alias("min_price"), F.max("unit_price").alias("max_price"),
+                                                F.countDistinct("order_id").alias("order_count"))
+        view = view if unchanged is None else view.unionByName(unchanged)
+        view.write.mode("overwrite").parquet(f"{self.root}/view/round_no={round_no}")
+
+    def create(self, lines: DataFrame) -> None:
+        """Count the lines and store the ranges before any change."""
+        self._store_counts(ch.line_counts(lines), 0)
+        self.prices.replace(self._summed(self._counts().where("round_no = 0")), 0)
+        self._store_view(self.prices.read(), 0)
+
+    def apply(self, changes: DataFrame, round_no: int) -> None:
+        change = self._count_round(changes, round_no).select("product_id", "order_id", "unit_price", "copies")
+        named = change.select(F.col("product_id").alias("named")).distinct()
+        stored = self.prices.touched(change, round_no)
+        after = self._summed(change if stored is None else stored.unionByName(change))
+        self.prices.replace(after, round_no, touched=change)
+        is_named = F.col("product_id").eqNullSafe(F.col("named"))
+        now = self.prices.touched(change, round_no + 1)
+        before = self.spark.read.parquet(f"{self.root}/view/round_no={round_no - 1}")
+        self._store_view((after if now is None else now).join(named, is_named, "left_semi"), round_no, before.join(named, is_named, "left_anti"))
+
+
 def _apply_rounds(view: RefreshedView, changes: DataFrame) -> DataFrame:
     for r in _round_numbers(changes):
         view.apply(changes.where(F.col("round_no") == r), r)
@@ -149,6 +188,15 @@ def large_line_view_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return _apply_rounds(view, tables.line_changes(spark, data_dir))
 
 
+@utc_job
+def product_price_range_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price range and number of orders after every change round, deleted lines included."""
+    view = RefreshedPriceRanges(spark, run_folder(spark, "product_price_range_rounds"))
+    view.create(tables.order_lines(spark, data_dir))
+    found = _apply_rounds(view, tables.line_changes(spark, data_dir))
+    return found.select("round_no", "product_id", "min_price", "max_price", "order_count")
+
+
 CHANGELOG_SOURCE = "order_lines_files"
 CHANGELOG_TABLE = "order_totals_changelog"
 CHANGELOG = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("input_number", T.IntegerType()),
@@ -332,6 +380,11 @@ LARGE_LINE_VIEW_ROUNDS_SQL = _folded_counts_sql() + f"""
 SELECT CAST(round_no AS INTEGER) AS round_no, {_KEY}, CAST(copies AS BIGINT) AS copies
 FROM u WHERE copies > 0 AND quantity > 35
 """
+PRODUCT_PRICE_RANGE_ROUNDS_SQL = _folded_counts_sql() + """
+SELECT CAST(round_no AS INTEGER) AS round_no, product_id, min(unit_price) AS min_price, max(unit_price) AS max_price,
+       count(DISTINCT order_id) AS order_count
+FROM u WHERE copies > 0 GROUP BY round_no, product_id
+"""
 
 _RUNNING = """
 WITH pb AS (SELECT order_id, input_number, sum(quantity) AS s, count(quantity) AS c FROM order_lines GROUP BY ALL),

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.format import lines_per_file, total_line
-from orderpulse.operators.aggregates import quantity_sum
-from orderpulse.operators.ranking import top_k
+from orderpulse.functions.windows import second_label
+from orderpulse.operators.aggregates import quantity_sum, totals_by
 from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECORDS
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
+from orderpulse.streaming.product_pairs import ProductPairs
 from orderpulse.streaming.replay import Feed, new_feed, replay, staged_batches
 
 
@@ -100,19 +101,20 @@ def processing_time_product_windows(spark: SparkSession, data_dir: str) -> DataF
 @utc_job
 def processing_time_country_windows(spark: SparkSession, data_dir: str, size: str = "30 seconds",
                                     slide: str = "15 seconds") -> DataFrame:
-    """Country totals over the stream join, in windows of wall-clock arrival.
+    """Country totals over the stream join, in windows of wall-clock arrival, refreshed after every batch.
 
-    A join of two streams can't refresh windows that are still open, so the
-    stream writes its pairs, and the totals are taken over what it wrote.
+    Spark can't re-emit the open windows of a join of two streams, so each
+    batch's pairs are totalled on their own and merged with the stored totals.
     """
     run = run_folder(spark, "processing_time_country_windows")
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
-    out, checkpoint = f"{run}/pairs", f"{run}/checkpoint"
+    parts, keys = f"{run}/parts", ["ship_country", "window_start", "window_end"]
+    write = sinks.window_totals_writer(parts, f"{run}/refreshed", keys, lambda pairs: jobs.arrival_country_totals(pairs, size, slide))
     pairs = jobs.arrival_pairs_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed))
     replay(spark, [lines_feed, orders_feed],
-           lambda trigger: jobs.start(pairs, "append", checkpoint, trigger, fmt="parquet", path=out))
-    return jobs.arrival_country_totals(spark.read.parquet(out), size, slide)
+           lambda trigger: jobs.start(pairs, "append", f"{run}/checkpoint", trigger, foreach_batch=write))
+    return sinks.merged_totals(spark.read.parquet(parts), keys).select("ship_country", second_label(F.col("window_start")).alias("time_string"), "sum_quantity")
 
 
 # --- append-mode windows with lateness --------------------------------------------
@@ -281,18 +283,23 @@ def top_product_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest (product, arrival batch) totals, refreshed and written as CSV after every batch."""
     run = run_folder(spark, "top_product_arrival_totals")
     feed = stage_lines_csv(spark, data_dir, run)
-    out, checkpoint = f"{run}/top10", f"{run}/checkpoint"
-    totals = line_stream(spark, feed).groupBy("product_id", "input_number").agg(quantity_sum().alias("sum_quantity"))
-    order = [F.col("sum_quantity").desc_nulls_last(), F.col("input_number").asc(),
-             F.col("product_id").asc_nulls_last()]
+    out, options = f"{run}/top10", {"header": "false"}
+    order = [F.col("sum_quantity").desc_nulls_last(), F.col("input_number").asc(), F.col("product_id").asc_nulls_last()]
+    write = sinks.merged_top_writer(out, order, 10, lambda lines: totals_by(lines, ["product_id", "input_number"]), TOP_SCHEMA, options)
+    lines = line_stream(spark, feed)
+    replay(spark, [feed], lambda trigger: jobs.start(lines, "append", f"{run}/checkpoint", trigger, foreach_batch=write))
+    return sinks.latest_snapshot(spark, out, fmt="csv", schema=TOP_SCHEMA, options=options)
 
-    def top_ten(df: DataFrame, batch_id: int) -> DataFrame:
-        return top_k(df, order, 10).select("position", "product_id", "input_number", "sum_quantity").coalesce(1)
 
-    replay(spark, [feed], lambda trigger: jobs.start(
-        totals, "complete", checkpoint, trigger,
-        foreach_batch=sinks.snapshot_writer(out, fmt="csv", options={"header": "false"}, transform=top_ten)))
-    return sinks.latest_snapshot(spark, out, fmt="csv", schema=TOP_SCHEMA, options={"header": "false"})
+@utc_job
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two products, the orders that contain both, kept current as batches of lines arrive."""
+    run = run_folder(spark, "products_ordered_together")
+    feed = stage_lines_csv(spark, data_dir, run)
+    counts = ProductPairs(spark, f"{run}/state")
+    lines = line_stream(spark, feed)
+    replay(spark, [feed], lambda trigger: jobs.start(lines, "append", f"{run}/checkpoint", trigger, foreach_batch=counts.apply))
+    return counts.read()
 
 
 # --- text streams ------------------------------------------------------------------
@@ -417,6 +424,11 @@ FROM b JOIN order_lines l ON l.input_number <= batch
 WHERE NOT EXISTS (SELECT 1 FROM order_records r WHERE r.order_id = l.order_id AND r.input_number <= batch)
 GROUP BY batch, order_id
 """
+PRODUCTS_ORDERED_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_count
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL
+"""
 LARGE_LINE_CSV_SINK_SQL = "SELECT * FROM order_lines WHERE quantity > 35"
 LINE_CSV_STREAM_READ_SQL = "SELECT * FROM order_lines"
 BATCH_TAGGED_LINES_SQL = """

@@ -69,10 +69,9 @@ def arrival_pairs_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def arrival_country_totals(pairs: DataFrame, size: str = "30 seconds", slide: str = "15 seconds") -> DataFrame:
-    """Quantity per ship country and window of wall-clock arrival."""
+    """Quantity per ship country and window of wall-clock arrival: ship_country, window_start, window_end, sum_quantity."""
     return pairs.groupBy("ship_country", time_window("arrival_ts", size, slide).alias("window")) \
-        .agg(quantity_sum().alias("sum_quantity")) \
-        .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
+        .agg(quantity_sum().alias("sum_quantity")).select("ship_country", *window_bounds(), "sum_quantity")
 
 
 def unmarked(stream: DataFrame, time_col: str, watermark: str) -> tuple[DataFrame, Column]:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.operators.ranking import top_k
 from orderpulse.sources import fs
 
 
@@ -51,9 +52,9 @@ def written_batches(spark: SparkSession, out_dir: str) -> list[int]:
 
 
 def latest_snapshot(spark: SparkSession, out_dir: str, fmt: str = "parquet", schema=None,
-                    options: dict | None = None) -> DataFrame:
-    """The output of the most recent completely written batch."""
-    ids = written_batches(spark, out_dir)
+                    options: dict | None = None, before: int | None = None) -> DataFrame:
+    """The output of the most recent completely written batch, or of the last one before batch ``before``."""
+    ids = [b for b in written_batches(spark, out_dir) if before is None or b < before]
     if not ids:
         raise RuntimeError(f"no completed batch output under {out_dir}")
     reader = spark.read.format(fmt).options(**(options or {}))
@@ -80,16 +81,21 @@ class KeyedTable:
     With ``keep``, a version that this object wrote is removed once it has been
     out of date for ``keep`` batches: until then, readers that found it
     can finish, and the latest batches can be retried.
+
+    A key may have many rows if they are written with ``replace``; ``spread``
+    then names columns by which a key's rows are dealt over several files.
     """
 
     NO_KEY = "key_range=__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", range_size: int = 1 << 20, keep: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str = "order_id", range_size: int = 1 << 20, keep: int | None = None,
+                 spread: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.range_size = range_size
         self.keep = keep
+        self.spread = spread
         self._written: set[tuple[int, str]] = set()
 
     def _range(self) -> F.Column:
@@ -148,7 +154,7 @@ class KeyedTable:
             marks = touched.select(self._range()).distinct().withColumn("emptied", F.lit(True))
             out = out.unionByName(marks, allowMissingColumns=True)
         folder = batch_folder(self.path, batch_id)
-        out.repartitionByRange("key_range", self.key).write.mode("overwrite").partitionBy("key_range").parquet(folder)
+        out.repartitionByRange("key_range", self.key, *self.spread).write.mode("overwrite").partitionBy("key_range").parquet(folder)
         if self.keep is not None:
             self._written |= {(batch_id, name) for name in fs.list_children(self.spark, folder, dirs=True)}
             self._clean(batch_id)
@@ -162,6 +168,51 @@ class KeyedTable:
                     self._written.discard((batch, folder))
 
 
+def merged_top_writer(out_dir: str, order: list[F.Column], k: int, group: Callable[[DataFrame], DataFrame], schema: str,
+                      options: dict | None = None):
+    """``foreachBatch`` function keeping the first ``k`` groups over all batches, as CSV per batch.
+
+    A batch's groups must be complete in it. Then only its own first ``k`` can
+    still join the stored ones, so no total is kept after its batch.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        found, stored = group(df), written_batches(df.sparkSession, out_dir)
+        if any(b < batch_id for b in stored):
+            earlier = latest_snapshot(df.sparkSession, out_dir, "csv", schema, options, before=batch_id)
+            found = found.unionByName(earlier.select(found.columns))
+        top_k(found, order, k).select(*[part.split()[0] for part in schema.split(", ")]).coalesce(1) \
+            .write.mode("overwrite").options(**(options or {})).csv(batch_folder(out_dir, batch_id))
+
+    return write
+
+
+def window_totals_writer(parts_dir: str, refreshed_dir: str, keys: list[str], totals: Callable[[DataFrame], DataFrame]):
+    """``foreachBatch`` function for totals per ``keys``, one of which is a window that stays open over several batches.
+
+    Each batch's own totals (``sum_quantity``) go to ``parts_dir``, and the
+    refreshed totals of the windows it touched to ``refreshed_dir``, from the
+    parts alone; rows of earlier batches aren't read again. ``merged_totals``
+    of all parts gives every window.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        totals(df).write.mode("overwrite").parquet(batch_folder(parts_dir, batch_id))
+        part = spark.read.parquet(batch_folder(parts_dir, batch_id))
+        found = part
+        earlier = [batch_folder(parts_dir, b) for b in written_batches(spark, parts_dir) if b < batch_id]
+        if earlier:
+            found = found.unionByName(spark.read.parquet(*earlier).join(part.select("window_start").distinct(), "window_start", "left_semi"))
+        merged_totals(found, keys).write.mode("overwrite").parquet(batch_folder(refreshed_dir, batch_id))
+
+    return write
+
+
+def merged_totals(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(F.sum("sum_quantity").alias("sum_quantity"))
+
+
 def text_lines_writer(lines_dir: str, rows_dir: str | None = None, line_col: str = "line",
                       max_records_per_file: int | None = None):
     """``foreachBatch`` function writing each batch's ``line_col`` as UTF-8 text files.

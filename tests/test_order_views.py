@@ -48,3 +48,15 @@ def test_sizes_leave_no_empty_groups(spark, scratch):
     found = views(spark, scratch, by_size, retried=(1,))
     assert {b: {q: r["order_count"] for q, r in rows.items()} for b, rows in found.items()} == {
         0: {10: 1, 5: 1, 1: 1}, 1: {17: 1, 5: 1, 1: 1}, 2: {17: 1, 5: 1, 1: 1}}
+
+
+def test_products_meet_whatever_batch_they_come_in(spark, scratch):
+    from orderpulse.streaming.product_pairs import ProductPairs
+    # Made-up lines for the test: order 1 gets its products over three batches, one of them twice.
+    batches = [[(1, 10), (1, 20), (2, 10)], [(1, 5), (1, 20), (2, 20), (3, None)], [(1, 30), (1, 30), (1, 5)]]
+    for batch, rows in enumerate(batches):
+        for _ in range(2):
+            counts = ProductPairs(spark, scratch, range_size=2)
+            counts.apply(spark.createDataFrame(rows, "order_id long, product_id int"), batch)
+    got = {(r["product_a"], r["product_b"]): r["order_count"] for r in counts.read().collect()}
+    assert got == {(10, 20): 2, (5, 10): 1, (5, 20): 1, (5, 30): 1, (10, 30): 1, (20, 30): 1}

@@ -15,6 +15,7 @@ CASES = [
     ("line_change_apply", rounds.line_change_apply, rounds.LINE_CHANGE_APPLY_SQL),
     ("product_count_view_rounds", rounds.product_count_view_rounds, rounds.PRODUCT_COUNT_VIEW_ROUNDS_SQL),
     ("large_line_view_rounds", rounds.large_line_view_rounds, rounds.LARGE_LINE_VIEW_ROUNDS_SQL),
+    ("product_price_range_rounds", rounds.product_price_range_rounds, rounds.PRODUCT_PRICE_RANGE_ROUNDS_SQL),
     ("order_totals_changelog", rounds.order_totals_changelog, rounds.ORDER_TOTALS_CHANGELOG_SQL),
     ("order_totals_upserts", rounds.order_totals_upserts, rounds.ORDER_TOTALS_UPSERTS_SQL),
     ("country_total_view_batches", rounds.country_total_view_batches, rounds.COUNTRY_TOTAL_VIEW_BATCHES_SQL),
@@ -234,6 +235,22 @@ def test_a_round_replaces_only_the_ranges_it_changes(spark, scratch):
     assert got == {1: {11: 2, 21: 1}, 2: {11: 2, 12: 1, 21: 1}, 3: {11: 2, 12: 1, 21: 1}, 4: {2: 1, 11: 1, 12: 1, 21: 1}}
 
 
+def test_price_range_shrinks_when_its_line_goes(spark, scratch):
+    # Made-up lines and changes for the test.
+    line = lambda order, product, price: (order, product, price, 1, 0.0)
+    view = rounds.RefreshedPriceRanges(spark, scratch, range_size=10)
+    view.create(spark.createDataFrame([line(1, 1, 5.0), line(1, 1, 5.0), line(2, 1, 9.0), line(3, 25, 2.0), line(4, None, None)], LINE_SCHEMA))
+    steps = [[line(2, 1, 9.0)], [line(1, 1, 5.0)], [line(1, 1, 5.0), line(4, None, None)]]
+    for n in (1, 2, 2, 3):
+        view.apply(spark.createDataFrame([(10 * n + i, n, "delete", *values) for i, values in enumerate(steps[n - 1])], CHANGE_SCHEMA), n)
+    got = {}
+    for r in view.read().collect():
+        got.setdefault(r["round_no"], {})[r["product_id"]] = (r["min_price"], r["max_price"], r["order_count"])
+    rest = {25: (2.0, 2.0, 1), None: (None, None, 1)}
+    assert got == {1: {1: (5.0, 5.0, 1), **rest}, 2: {1: (5.0, 5.0, 1), **rest}, 3: {25: rest[25]}}
+    assert fs.list_children(spark, f"{scratch}/prices/batch_id=1", dirs=True) == ["key_range=0"]
+
+
 def test_appended_orders_are_in_both_tables(spark, small_dir, scratch):
     orders, lines = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("order_records", "order_lines"))
     added, before, after = rounds.append_order_rounds(spark, orders, lines, f"{scratch}/orders", f"{scratch}/lines")

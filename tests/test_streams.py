@@ -23,6 +23,7 @@ CASES = [
     ("monotonic_watermark_windows", streams.monotonic_watermark_windows, streams.MONOTONIC_WATERMARK_WINDOWS_SQL),
     ("order_window_text_files", streams.order_window_text_files, streams.ORDER_WINDOW_TEXT_FILES_SQL),
     ("headerless_line_backlog", streams.headerless_line_backlog, streams.HEADERLESS_LINE_BACKLOG_SQL),
+    ("products_ordered_together", streams.products_ordered_together, streams.PRODUCTS_ORDERED_TOGETHER_SQL),
     ("text_line_stream", streams.text_line_stream, streams.TEXT_LINE_STREAM_SQL),
 ]
 
@@ -51,6 +52,34 @@ def test_published_part_of_corrections_is_what_the_stream_published(spark, small
     assert any(r["published_quantity"] is not None for r in rows) and any(r["published_quantity"] != r["full_quantity"] for r in rows)
 
 
+def test_top_groups_need_no_totals_of_earlier_batches(spark, scratch):
+    from orderpulse.operators.aggregates import totals_by
+    from orderpulse.streaming import sinks
+    schema = "position INT, product_id INT, input_number INT, sum_quantity BIGINT"
+    write = sinks.merged_top_writer(f"{scratch}/top", [F.desc("sum_quantity")], 2, lambda df: totals_by(df, ["product_id", "input_number"]), schema)
+    # Made-up lines for the test; batch 1 is delivered twice.
+    for batch, rows in enumerate([[(1, 5), (1, 4), (2, 7), (3, 1)], [(1, 8), (4, 20)], [(5, 1)]]):
+        for _ in range(1 + batch % 2):
+            write(spark.createDataFrame([(p, batch, q) for p, q in rows], "product_id int, input_number int, quantity int"), batch)
+    tops = [sinks.latest_snapshot(spark, f"{scratch}/top", "csv", schema, before=b + 1).orderBy("position").collect() for b in range(3)]
+    assert [[tuple(r)[1:] for r in top] for top in tops] == [[(1, 0, 9), (2, 0, 7)], [(4, 1, 20), (1, 0, 9)], [(4, 1, 20), (1, 0, 9)]]
+
+
+def test_open_windows_are_refreshed_from_stored_parts(spark, scratch):
+    from orderpulse.streaming import jobs, sinks
+    keys = ["ship_country", "window_start", "window_end"]
+    write = sinks.window_totals_writer(f"{scratch}/parts", f"{scratch}/refreshed", keys, jobs.arrival_country_totals)
+    # Made-up pairs for the test: batches arrive at 8:00:05, 8:00:20 (delivered twice) and 8:02.
+    for batch, (second, rows) in enumerate([(5, [("Spain", 1), ("Peru", 2)]), (20, [("Spain", 10)]), (120, [("Spain", 100)])]):
+        at = dt.datetime(2024, 3, 4, 8) + dt.timedelta(seconds=second)
+        for _ in range(1 + batch % 2):
+            write(spark.createDataFrame([(c, q, at) for c, q in rows], "ship_country string, quantity int, arrival_ts timestamp"), batch)
+    refreshed = [{(r["ship_country"], r["window_start"].strftime("%M:%S")): r["sum_quantity"] for r in spark.read.parquet(f"{scratch}/refreshed/batch_id={b}").collect()}
+                 for b in range(3)]
+    assert refreshed[1] == {("Spain", "00:00"): 11, ("Peru", "00:00"): 2, ("Spain", "00:15"): 10}
+    assert set(refreshed[2].values()) == {100}
+
+
 def test_arrival_stamps_follow_batches(spark, small_dir):
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     out = streams.arrival_stamp(spark, small_dir)
