@@ -33,8 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = regex.compile(r"\s{10000}")  # the fast encoder can't split longer runs
 WORD_END = re.compile(r"(?<=\S) ")
 SPACES = re.compile(r"\s ")
-BLOCK_BYTES = 4 << 20
-KNOWN_WORDS = 200_000
+BLOCK_BYTES = 1 << 20
+KNOWN_WORDS = 50_000
 ENCODED = "block long, words binary, docs binary, pairs array<struct<pair:long,docs:long>>"
 ALIGNED = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
