@@ -11,6 +11,7 @@ of those pairs only.
 from __future__ import annotations
 
 import json
+import pickle
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -20,6 +21,7 @@ import pyarrow as pa
 import regex
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +97,8 @@ def groups_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Aligned:
     """The tokens of some words, end to end, with all their links."""
 
-    def __init__(self, table: pa.Table | pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.a, self.a_words = flat(table.column("a"))
-        self.b, self.b_words = flat(table.column("b"))
+    def __init__(self, a: tuple, b: tuple, a_sizes: np.ndarray, b_sizes: np.ndarray):
+        (self.a, self.a_words), (self.b, self.b_words) = flat(a), flat(b)
         a_ends, b_ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
         a_starts, b_starts = a_ends - a_sizes[self.a], b_ends - b_sizes[self.b]
         groups = groups_of(np.concatenate([a_starts, b_starts]), np.concatenate([a_ends, b_ends]))
@@ -107,14 +108,29 @@ class Aligned:
         left = np.repeat(np.arange(len(self.a)), links)
         right = np.arange(len(left)) - np.repeat(np.cumsum(links) - links - first, links)
         self.words = self.a_words[left]
-        self.pairs = (self.a[left].astype("int64") << 32) | self.b[right].astype("int64")
+        self.pairs = (self.a[left] << 32) | self.b[right]
 
 
-def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all rows of a list column, and the row number of each."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), sizes)
+def small(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def lists(values: list) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of numbers as their sizes and all their numbers."""
+    return small(np.fromiter(map(len, values), "int64", len(values))), small(np.fromiter(chain.from_iterable(values), "int64"))
+
+
+def flat(column: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ``lists``, and which list each is from."""
+    return column[1].astype("int64"), np.repeat(np.arange(len(column[0])), column[0])
+
+
+def stored(value: object) -> bytes:
+    return zstandard.compress(pickle.dumps(value))
+
+
+def loaded(column: pa.ChunkedArray) -> object:
+    return pickle.loads(zstandard.decompress(column[0].as_py()))
 
 
 def spelled(aligned: Aligned, rows: int) -> tuple[list[str], np.ndarray]:
@@ -133,23 +149,7 @@ def spelled(aligned: Aligned, rows: int) -> tuple[list[str], np.ndarray]:
     return ["".join(parts[i:j])[1:] for i, j in zip(ends[:-1], ends[1:])], np.bincount(words[opens], minlength=rows)
 
 
-def lists(values: list) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)], dtype="int32"), np.fromiter(chain.from_iterable(values), dtype="int32"))
-
-
-def stored(columns: dict) -> bytes:
-    """Columns as compressed bytes, which ``loaded`` reads."""
-    batch, out = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return out.getvalue().to_pybytes()
-
-
-def loaded(column: pa.ChunkedArray) -> pa.Table:
-    return pa.ipc.open_stream(column[0].as_buffer()).read_all()
-
-
-def linked_pairs(found: Aligned, docs: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_pairs(found: Aligned, docs: tuple, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of ids linked in a block, and in how many of its documents each is."""
     pairs, place = np.unique(found.pairs, return_inverse=True)
     if not len(pairs):
@@ -172,11 +172,11 @@ def encode(documents: DataFrame, bpe_json: str, piece_model: bytes, id_col: str,
     def packed(block: int, ids: list, texts: list[list[int]], encoded: list[tuple | None], sizes: tuple) -> pa.RecordBatch:
         changed = {i for i, found in enumerate(encoded) if found is None}
         docs = lists([() if changed and not changed.isdisjoint(words) else words for words in texts])
-        words = {side: lists([x[k] if x else () for x in encoded]) for k, side in enumerate("ab")}
-        pairs, counts = linked_pairs(Aligned(pa.RecordBatch.from_pydict(words), *sizes), docs, len(encoded))
+        words = tuple(lists([x[side] if x else () for x in encoded]) for side in (0, 1))
+        pairs, counts = linked_pairs(Aligned(*words, *sizes), docs, len(encoded))
         counted = pa.StructArray.from_arrays([pa.array(pairs, pa.int64()), pa.array(counts, pa.int64())], ["pair", "docs"])
         return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), pa.array([stored(words)], pa.binary()), pa.array([stored({"id": pa.array(ids, pa.int64()), "words": docs})], pa.binary()),
+            [pa.array([block], pa.int64()), pa.array([stored(words)], pa.binary()), pa.array([stored((ids, docs))], pa.binary()),
              pa.ListArray.from_arrays(pa.array([0, len(pairs)], pa.int32()), counted)], ["block", "words", "docs", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,14 +236,14 @@ def align_tokenizers(documents: DataFrame, bpe_json: str, piece_model: bytes, id
     scored = pairs.drop("docs").join(counts.join(top, "a").select("pair", "n", (F.col("n") == F.col("top")).alias("best")), "pair")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        words, docs = loaded(table["words"]), loaded(table["docs"])
-        found, rows = Aligned(words, *sizes), words.num_rows
+        words, (ids, docs) = loaded(table["words"]), loaded(table["docs"])
+        found, rows = Aligned(*words, *sizes), len(words[0][0])
         known = known.sort_by("pair")
         place = np.searchsorted(known["pair"].to_numpy(), found.pairs)
         n, best = known["n"].to_numpy()[place], known["best"].to_numpy()[place]
         groups, n_groups = spelled(found, rows)
-        text, of = flat(docs["words"])
-        ends = np.searchsorted(of, np.arange(docs.num_rows + 1))
+        text, of = flat(docs)
+        ends = np.searchsorted(of, np.arange(len(ids) + 1))
 
         def total(of_words: np.ndarray) -> np.ndarray:
             return np.diff(np.concatenate([[0], np.cumsum(of_words[text], dtype="int64")])[ends])
@@ -251,7 +251,7 @@ def align_tokenizers(documents: DataFrame, bpe_json: str, piece_model: bytes, id
         count = lambda at: total(np.bincount(at, minlength=rows))
         summed = np.diff(np.concatenate([[0], np.cumsum(n)])[np.searchsorted(found.words, np.arange(rows + 1))])
         spelling = [groups[w] for w in text.tolist()]
-        return pa.table({"id": docs["id"], "n_a": count(found.a_words), "n_b": count(found.b_words), "n_groups": total(n_groups),
+        return pa.table({"id": pa.array(ids, pa.int64()), "n_a": count(found.a_words), "n_b": count(found.b_words), "n_groups": total(n_groups),
                          "n_links": count(found.words), "n_best": count(found.words[best]), "count_sum": total(summed),
                          "groups": pa.array([";".join(spelling[i:j]) for i, j in zip(ends[:-1], ends[1:])], pa.string())})
 
