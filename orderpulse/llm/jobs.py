@@ -55,13 +55,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 words, equal texts apart; see ``packing.pack_documents``."""
-    return pack_texts(read_table(spark, data_dir, "documents"))
-
-
-def pack_texts(documents: DataFrame) -> DataFrame:
-    rows = documents.select("doc_id", "source", F.regexp_count("text", F.lit(r"\S+")).alias("words"), F.xxhash64("text").alias("copies"))
-    return packing.pack_documents(rows, "doc_id", "words", "source", "copies").withColumnRenamed("id", "doc_id")
+    """All documents packed into sequences of 4096 words, equal texts apart, with the text of each placed part."""
+    return packing.pack_texts(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

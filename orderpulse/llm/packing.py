@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 CAPACITY = 4096
 SOURCE_LIMIT = 4
 SHARD_ROWS = 20_000
+SHARD_BYTES = 128 << 20
 PACKED = "bin_id long, place int, id long, part int, offset long, length int"
 
 
@@ -68,7 +69,7 @@ def pack(rows: pa.Table, capacity: int, source_limit: int) -> pa.Table:
     """Pack one shard, longest documents first."""
     source, free = numbered(rows["source"], source_limit, 0, source_limit + 1)
     cluster, _ = numbered(rows["cluster"], 1, free, 2)
-    length, ids, part = (rows[c].to_numpy() for c in ("length", "id", "part"))
+    length, part, ids = rows["length"].to_numpy(), rows["part"].to_numpy(), rows["id"].fill_null(-1).to_numpy()
     source, cluster = np.where(length > 0, source, -1), np.where(length > 0, cluster, -1)
     order = np.lexsort((part, ids, -length))
     bins = Bins(capacity, source_limit)
@@ -78,8 +79,18 @@ def pack(rows: pa.Table, capacity: int, source_limit: int) -> pa.Table:
     starts = np.flatnonzero(np.diff(chosen, prepend=-1))
     place = np.arange(len(chosen)) - np.repeat(starts, np.diff(starts, append=len(chosen)))
     shard = rows["shard"][0].as_py()
-    return pa.table({"bin_id": (shard << 32) + chosen, "place": place.astype("int32"), "id": pa.array(ids[order], from_pandas=True).cast(pa.int64()),
-                     "part": part[order].astype("int32"), "offset": part[order].astype("int64") * capacity, "length": length[order].astype("int32")})
+    placed = {"bin_id": (shard << 32) + chosen, "place": place.astype("int32"), "id": rows["id"].take(order), "part": part[order].astype("int32"),
+              "offset": part[order].astype("int64") * capacity, "length": length[order].astype("int32")}
+    return pa.table(placed | ({"text": rows["text"].take(order)} if "text" in rows.column_names else {}))
+
+
+def pack_parts(parts: DataFrame, shards: int, capacity: int, source_limit: int) -> DataFrame:
+    """Deal parts (id, part, total, source, cluster and perhaps text) of documents to shards, and pack each shard."""
+    own = F.when(F.col("total") > capacity, F.concat_ws("", F.lit("parts of "), "id"))
+    dealt = parts.withColumns({"cluster": F.coalesce("cluster", own), "length": F.least(F.col("total") - F.col("part") * F.lit(capacity), F.lit(capacity))})
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id", "part", "total", "source", "cluster"), F.lit(shards))).drop("total")
+    return dealt.groupBy("shard").applyInArrow(lambda table: pack(table, capacity, source_limit),
+                                               PACKED + (", text string" if "text" in parts.columns else ""))
 
 
 def pack_documents(documents: DataFrame, id_col: str, length_col: str, source_col: str, cluster_col: str,
@@ -94,15 +105,28 @@ def pack_documents(documents: DataFrame, id_col: str, length_col: str, source_co
     Documents over ``capacity`` are cut into parts, which count like copies of
     each other. Null lengths count as 0; documents of length 0 are placed and
     conflict with nothing. A null source or cluster matches no other. Rows
-    with a null id take no part; repeated rows are placed each. An empty
-    table gives no rows.
+    with a null id are placed like others and keep it; repeated rows are placed
+    each. An empty table gives no rows.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.greatest(F.coalesce(F.col(length_col).cast("long"), F.lit(0)), F.lit(0)).alias("total"),
-                            F.col(source_col).cast("string").alias("source"), F.col(cluster_col).cast("string").alias("cluster")).where(F.col("id").isNotNull())
+                            F.col(source_col).cast("string").alias("source"), F.col(cluster_col).cast("string").alias("cluster"))
     last = F.greatest(F.ceil(F.col("total") / capacity) - 1, F.lit(0)).cast("int")
-    parts = rows.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
     shards = max(1, -(-rows.count() // shard_rows))
-    dealt = parts.select("id", "part", "source", F.coalesce("cluster", F.when(F.col("total") > capacity, F.concat(F.lit("parts of "), "id"))).alias("cluster"),
-                         F.least(F.col("total") - F.col("part") * F.lit(capacity), F.lit(capacity)).alias("length"),
-                         F.pmod(F.xxhash64("id", "part"), F.lit(shards)).alias("shard"))
-    return dealt.groupBy("shard").applyInArrow(lambda table: pack(table, capacity, source_limit), PACKED)
+    return pack_parts(rows.withColumn("part", F.explode(F.sequence(F.lit(0), last))), shards, capacity, source_limit)
+
+
+def pack_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               capacity: int = CAPACITY, source_limit: int = SOURCE_LIMIT, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Pack whole texts into sequences of ``capacity`` words, equal texts apart: as ``pack_documents``, with the text of each part.
+
+    Offset and length count words. The parts of a document, in order, join to
+    exactly its text. Null texts have no words and stay null. Shards also have
+    a bounded number of bytes, so long texts make more of them.
+    """
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("whole"), F.col(source_col).cast("string").alias("source"))
+    size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("whole")), F.lit(0))).first()
+    shards = max(1, -(-size[0] // shard_rows), -(-size[1] // SHARD_BYTES))
+    counted = rows.withColumns({"total": F.coalesce(F.regexp_count("whole", F.lit(r"\S+")), F.lit(0)).cast("long"), "cluster": F.xxhash64("whole").cast("string")})
+    cut = F.regexp_extract_all("whole", F.lit(rf"\s*+(?:\S++\s*+){{1,{capacity}}}+"), F.lit(0))
+    parts = counted.select("id", "total", "source", "cluster", F.posexplode(F.when(F.col("total") > capacity, cut).otherwise(F.array("whole"))).alias("part", "text"))
+    return pack_parts(parts, shards, capacity, source_limit)

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from orderpulse.llm.packing import Bins, pack_documents
+from orderpulse.llm.packing import Bins, pack_documents, pack_texts
 
 
 def test_bins_equal_a_plain_search():
@@ -32,8 +32,8 @@ def test_all_documents_are_placed_whole(spark):
     placed = Counter()
     for r in got:
         placed[r["id"]] += r["length"]
-    assert placed == Counter({i: (n or 0) * (2 if i == 2002 else 1) for i, n, _, _ in rows})
-    known = {i: (s, c) for i, _, s, c in rows}
+    assert placed == Counter({i: (n or 0) * (2 if i == 2002 else 1) for i, n, _, _ in rows} | {None: 5})
+    known = {i: (s, c) for i, _, s, c in rows} | {None: ("x", "y")}
     bins = {}
     for r in got:
         bins.setdefault(r["bin_id"], []).append(r)
@@ -45,6 +45,22 @@ def test_all_documents_are_placed_whole(spark):
         assert max(Counter(c for _, c in real if c).values(), default=0) <= 1
 
 
+def test_packed_parts_join_to_the_texts(spark):
+    rnd = random.Random(3)
+    text = lambda n: rnd.choice(["", " \n"]) + "".join(rnd.choice(["é", "word", "x,y"]) + rnd.choice([" ", "\n\n", "\t "]) for _ in range(n))
+    rows = [(i, text(rnd.choice([1, 9, 10, 11, 95])), "s", 1) for i in range(200)]
+    rows += [(300, "", "s", 1), (301, None, None, 1), (302, " \n ", "s", 1), (None, text(25), "s", 1), (303, "w " * 50_000, "s", 1)]
+    got = pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string, length int"), capacity=10, shard_rows=60).collect()
+    parts, bins = {}, Counter()
+    for r in sorted(got, key=lambda r: r["part"]):
+        assert r["length"] == len((r["text"] or "").split()) and r["offset"] == 10 * r["part"]
+        parts.setdefault(r["id"], []).append(r["text"])
+        bins[r["bin_id"]] += r["length"]
+    assert {i: None if p == [None] else "".join(p) for i, p in parts.items()} == {r[0]: r[1] for r in rows}
+    assert max(bins.values()) <= 10
+
+
 def test_empty_table(spark):
+    assert pack_texts(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
     df = spark.createDataFrame([], "id long, length long, source string, cluster string")
     assert pack_documents(df, "id", "length", "source", "cluster").count() == 0
