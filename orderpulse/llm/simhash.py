@@ -2,9 +2,10 @@
 
 Equal fingerprints are first merged into one point. A tree built from a
 bounded sample of points deals all points into shards: each goes to the shard
-it falls in, and also visits the shards that the ball around it overlaps. Each
-shard then prunes its pairs with a tree of its own and hands on one link per
-linked point, not one per pair.
+it falls in, and also visits the shards that the ball around it overlaps. The
+visitors of a shard are dealt into blocks, each of which meets the shard's own
+points in a task of its own. Each task prunes its pairs with a tree of its own
+and hands on one link per linked point, not one per pair.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 SHARD_POINTS = 32_768
+BLOCK_VISITORS = 262_144
 SAMPLE_POINTS = 20_000
 PAIRS_AT_ONCE = 1 << 18
 LANES = np.uint64(0x0101010101010101)
@@ -100,9 +102,18 @@ def route(codes: np.ndarray, routes: tuple | None, max_bits: int) -> tuple[np.nd
     return rows[keep], shards[keep], home[keep]
 
 
-def close_pairs(codes: np.ndarray, home: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of all pairs within ``max_bits``, of which one at least is at home here."""
-    todo = [(np.flatnonzero(home), np.arange(len(codes)))]
+def into_blocks(codes: np.ndarray, shards: np.ndarray, home: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, block): a point at home takes part in all blocks of its shard, a visitor in one."""
+    copies = np.where(home, blocks[shards], 1)
+    rows = np.repeat(np.arange(len(codes)), copies)
+    block = np.arange(len(rows)) - np.repeat(np.cumsum(copies) - copies, copies)
+    mixed = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    return rows, np.where(home[rows], block, (mixed % blocks[shards].astype("uint64")).astype("int64")[rows])
+
+
+def close_pairs(codes: np.ndarray, home: np.ndarray, max_bits: int, among_home: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs within ``max_bits``, of which one at least, or exactly one, is at home here."""
+    todo = [(np.flatnonzero(home), np.arange(len(codes)) if among_home else np.flatnonzero(~home))]
     while todo:
         left, right = todo.pop()
         if not len(left) or not len(right):
@@ -150,22 +161,37 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     sample = points.where(F.pmod(F.xxhash64("code"), F.lit(max(1, total // SAMPLE_POINTS))) == 0 if depth else F.lit(False))
     routes = build_routes(np.sort(np.array([r[0] for r in sample.select("code").limit(2 * SAMPLE_POINTS).collect()], dtype="int64")).view("uint64"), depth)
 
+    def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            _, shards, home = route(pdf["code"].to_numpy().view("uint64"), routes, max_bits)
+            found, counts = np.unique(shards[~home], return_counts=True)
+            yield pd.DataFrame({"shard": found, "n": counts})
+
+    # One block for each shard, or more where it has many visitors. There are fewer shards than sampled points.
+    blocks = np.ones(2 ** depth, dtype="int64")
+    if depth:
+        for shard, n in points.select("code").mapInPandas(visits, "shard int, n long").groupBy("shard").agg(F.sum("n")).collect():
+            blocks[shard] = -(-n // BLOCK_VISITORS)
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows, shards, home = route(pdf["code"].to_numpy().view("uint64"), routes, max_bits)
-            yield pd.DataFrame({"shard": shards, "code": pdf["code"].to_numpy()[rows], "id": pdf["id"].to_numpy()[rows], "home": home})
+            codes = pdf["code"].to_numpy().view("uint64")
+            rows, shards, home = route(codes, routes, max_bits)
+            again, block = into_blocks(codes[rows], shards, home, blocks)
+            rows = rows[again]
+            yield pd.DataFrame({"shard": shards[again], "block": block, "code": pdf["code"].to_numpy()[rows], "id": pdf["id"].to_numpy()[rows], "home": home[again]})
 
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         ids, values, home = ids[order], table["code"].to_numpy()[order].view("uint64"), table["home"].to_numpy()[order]
         groups = np.arange(len(ids))
-        for a, b in close_pairs(values, home, max_bits):
+        for a, b in close_pairs(values, home, max_bits, table["block"][0].as_py() == 0):
             groups = join_groups(groups, a, b)
         moved = groups != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[groups[moved]]})
 
-    links = points.mapInPandas(deal, "shard int, code long, id long, home boolean").groupBy("shard").applyInArrow(link, "a long, b long")
+    links = points.mapInPandas(deal, "shard int, block long, code long, id long, home boolean").groupBy("shard", "block").applyInArrow(link, "a long, b long")
     found = smallest_reachable(links)
     named = points.join(found, "id", "left").select("code", F.coalesce("component_id", "id").alias("component_id"))
     return codes.join(named, "code").select("id", "code", "component_id")

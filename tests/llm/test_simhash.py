@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -38,9 +39,10 @@ def texts():
     return [None, "", " \n\t", "A b", "a B", *base, *near, *base[:9], "long " * 5000]
 
 
-@pytest.mark.parametrize("shard_points", [8, 10_000])
-def test_groups_equal_all_pairs(spark, monkeypatch, shard_points):
+@pytest.mark.parametrize("shard_points, visitors", [(8, 1 << 18), (8, 5), (10_000, 5)])
+def test_groups_equal_all_pairs(spark, monkeypatch, shard_points, visitors):
     monkeypatch.setattr(simhash, "SHARD_POINTS", shard_points)
+    monkeypatch.setattr(simhash, "BLOCK_VISITORS", visitors)
     monkeypatch.setattr(simhash, "PAIRS_AT_ONCE", 64)
     rows = list(enumerate(texts(), start=5))
     df = spark.createDataFrame([(i, t, 1) for i, t in rows] + [(None, "x", 1)], "doc_id long, text string, code int")
@@ -52,6 +54,16 @@ def test_groups_equal_all_pairs(spark, monkeypatch, shard_points):
     assert len(set(want.values())) < len(want) - 20
 
 
+def test_blocks_bound_the_visitors_and_keep_every_meeting():
+    codes = np.random.default_rng(4).integers(0, 2**63, 5000).astype("uint64")
+    shards, home, blocks = np.arange(5000) % 2, np.arange(5000) % 10 < 2, np.array([8, 1])
+    rows, block = simhash.into_blocks(codes, shards, home, blocks)
+    assert sorted(rows[~home[rows]]) == list(np.flatnonzero(~home))
+    assert all(sorted(block[rows == r]) == list(range(blocks[shards[r]])) for r in np.flatnonzero(home))
+    sizes = np.bincount(block[~home[rows] & (shards[rows] == 0)])
+    assert len(sizes) == 8 and sizes.max() < 2 * sizes.mean()
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
