@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderpulse.llm.lexicon import Lexicon, compile_lexicon
-from orderpulse.session import run_folder
+from orderpulse.session import run_folder, shared_root
 
 LEXICON_WORDS = 60_000
 COUNTED_AT_ONCE = 300_000
@@ -205,9 +205,11 @@ def frequent_pieces(documents: DataFrame, text_col: str, bpe: WordBpe, limit: in
                     yield flush()
         yield flush()
 
+    shared_root(documents.sparkSession)
     counted = documents.select(F.col(text_col).cast("string")).mapInArrow(run, "piece binary, n long").where(F.length("piece") <= LONG_WORD)
     top = counted.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(limit)
-    return [bytes(r["piece"]) for r in top.collect()]
+    # The checkpoint makes an executor merge the partitions' best pieces; a plain collect would send them all to the driver.
+    return [bytes(r["piece"]) for r in top.select("piece").checkpoint().collect()]
 
 
 def share_lexicon(documents: DataFrame, text_col: str, bpe: WordBpe, limit: int) -> str:
