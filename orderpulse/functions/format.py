@@ -59,8 +59,14 @@ def header_field(c: Column, data_type: T.DataType) -> Column:
 
 
 def header_line(schema: T.StructType) -> Column:
-    """One order header in the comma-and-space, single-quoted dialect."""
-    return F.concat_ws(", ", *[header_field(F.col(f.name), f.dataType) for f in schema.fields])
+    """One order header in the comma-and-space, single-quoted dialect.
+
+    A header is one line, so the dialect cannot hold a line break: a value with
+    one fails the job, rather than being written as several broken lines.
+    """
+    line = F.concat_ws(", ", *[header_field(F.col(f.name), f.dataType) for f in schema.fields])
+    broken = F.raise_error(F.concat(F.lit("order header holds a line break: "), line))
+    return F.when(line.rlike(r"[\r\n]"), broken).otherwise(line)
 
 
 # Longest ``<key>,<total>`` line of two 64-bit numbers, with its line feed.

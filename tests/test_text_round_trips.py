@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from orderpulse.functions.format import header_line, plain_number
 from orderpulse.functions.parse import parse_headers, parse_lines
 from orderpulse.schemas import ORDER_HEADER_FIELDS
-from orderpulse.sources.files import read_text_lines
+from orderpulse.sources.files import read_text_lines, write_header_text_by_batch
 
 
 def test_floats_keep_their_value_as_plain_text(spark):
@@ -29,6 +29,14 @@ def test_quotes_in_header_text_survive(spark):
     assert back["valid"] and {k: back[k] for k in row} == row
 
 
+@pytest.mark.parametrize("address", ["1 Main St\nFloor 2", "1 Main St\rFloor 2"])
+def test_headers_with_line_breaks_are_refused(spark, scratch, address):
+    row = {f.name: None for f in ORDER_HEADER_FIELDS.fields} | {"order_id": 5, "ship_address": address}
+    df = spark.createDataFrame([tuple(row.values())], ORDER_HEADER_FIELDS).withColumn("input_number", F.lit(0))
+    with pytest.raises(Exception, match="holds a line break"):
+        write_header_text_by_batch(df, f"{scratch}/headers")
+
+
 def test_bad_headers_are_rejected_at_once(spark):
     line = ("," + " " * 50).join(["1"] * 13)
     started = time.time()
