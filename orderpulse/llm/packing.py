@@ -89,8 +89,9 @@ def pack_parts(parts: DataFrame, shards: int, capacity: int, source_limit: int)
     own = F.when(F.col("total") > capacity, F.concat_ws("", F.lit("parts of "), "id"))
     dealt = parts.withColumns({"cluster": F.coalesce("cluster", own), "length": F.least(F.col("total") - F.col("part") * F.lit(capacity), F.lit(capacity))})
     dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("id", "part", "total", "source", "cluster"), F.lit(shards))).drop("total")
-    return dealt.groupBy("shard").applyInArrow(lambda table: pack(table, capacity, source_limit),
-                                               PACKED + (", text string" if "text" in parts.columns else ""))
+    # As many tasks as shards, so that none grows with the input.
+    return dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(lambda table: pack(table, capacity, source_limit),
+                                                                           PACKED + (", text string" if "text" in parts.columns else ""))
 
 
 def pack_documents(documents: DataFrame, id_col: str, length_col: str, source_col: str, cluster_col: str,
