@@ -18,8 +18,9 @@ from orderpulse.schemas import LINE_COLUMNS, LINE_TEXT, ORDER_LINES, ORDER_RECOR
 from orderpulse.session import run_folder, utc_job
 from orderpulse.sources import files, fs, tables
 from orderpulse.streaming import jobs, sinks
+from orderpulse.streaming.order_join import TIMED_PAIRS, OrderJoin
 from orderpulse.streaming.product_pairs import ProductPairs
-from orderpulse.streaming.replay import Feed, new_feed, replay, staged_batches
+from orderpulse.streaming.replay import Feed, new_feed, replay, replay_stateless, staged_batches
 
 
 # --- staging -----------------------------------------------------------------
@@ -103,17 +104,17 @@ def processing_time_country_windows(spark: SparkSession, data_dir: str, size: st
                                     slide: str = "15 seconds") -> DataFrame:
     """Country totals over the stream join, in windows of wall-clock arrival, refreshed after every batch.
 
-    Spark can't re-emit the open windows of a join of two streams, so each
-    batch's pairs are totalled on their own and merged with the stored totals.
+    Each batch's pairs are totalled on their own and merged with the stored totals.
     """
     run = run_folder(spark, "processing_time_country_windows")
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
     parts, keys = f"{run}/parts", ["ship_country", "window_start", "window_end"]
     write = sinks.window_totals_writer(parts, f"{run}/refreshed", keys, lambda pairs: jobs.arrival_country_totals(pairs, size, slide))
-    pairs = jobs.arrival_pairs_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed))
-    replay(spark, [lines_feed, orders_feed],
-           lambda trigger: jobs.start(pairs, "append", f"{run}/checkpoint", trigger, foreach_batch=write))
+    deliveries = jobs.arrival_stamped(jobs.line_order_join_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed)))
+    join = OrderJoin(spark, f"{run}/join", write)
+    replay_stateless(spark, [lines_feed, orders_feed],
+                     lambda trigger: jobs.start(deliveries, "append", f"{run}/checkpoint", trigger, foreach_batch=join.apply))
     return sinks.merged_totals(spark.read.parquet(parts), keys).select("ship_country", second_label(F.col("window_start")).alias("time_string"), "sum_quantity")
 
 
@@ -130,44 +131,46 @@ def late_line_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _country_window_totals(spark: SparkSession, run: str, feeds: list[Feed], headers: DataFrame, header_watermark: str | None) -> DataFrame:
+    """Join both feeds, batch by batch, then total the stored pairs as a stream of the same batches."""
+    pairs = new_feed(spark, f"{run}/windows", "pairs", folder_col="batch_id")
+    join = OrderJoin(spark, f"{run}/join")
+    join.write = join.timed_pairs_writer(pairs.staging)
+    deliveries = jobs.line_order_join_stream(line_stream(spark, feeds[0]), headers, header_watermark=header_watermark)
+    replay_stateless(spark, feeds, lambda trigger: jobs.start(deliveries, "append", f"{run}/join_checkpoint", trigger, foreach_batch=join.apply))
+    out = f"{run}/output"
+    result = jobs.country_window_totals_stream(spark.readStream.schema(TIMED_PAIRS).parquet(pairs.source), header_watermark=header_watermark)
+    replay(spark, [pairs], lambda trigger: jobs.start(result, "append", f"{run}/checkpoint", trigger, fmt="parquet", path=out))
+    return spark.read.parquet(out)
+
+
 @utc_job
 def country_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines joined to headers as two streams, then quantity per country in 30 s windows every 15 s."""
     run = run_folder(spark, "country_window_totals")
-    lines_feed = stage_lines_csv(spark, data_dir, run)
-    orders_feed = stage_headers_text(spark, data_dir, run)
-    out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    headers = jobs.headers_from_text_stream(files.stream_text_lines(spark, orders_feed.source))
-    result = jobs.country_window_totals_stream(line_stream(spark, lines_feed), headers)
-    replay(spark, [lines_feed, orders_feed],
-           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
-    return spark.read.parquet(out)
+    feeds = [stage_lines_csv(spark, data_dir, run), stage_headers_text(spark, data_dir, run)]
+    headers = jobs.headers_from_text_stream(files.stream_text_lines(spark, feeds[1].source))
+    return _country_window_totals(spark, run, feeds, headers, None)
 
 
 @utc_job
 def country_window_totals_two_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country window totals over the stream join with a 5 s watermark on each side's own entry time."""
     run = run_folder(spark, "country_window_totals_two_watermarks")
-    lines_feed = stage_lines_csv(spark, data_dir, run)
-    orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
-    out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    result = jobs.country_window_totals_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed),
-                                               header_watermark="5 seconds")
-    replay(spark, [lines_feed, orders_feed],
-           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
-    return spark.read.parquet(out)
+    feeds = [stage_lines_csv(spark, data_dir, run), stage_parquet(tables.order_records(spark, data_dir), run, "orders")]
+    return _country_window_totals(spark, run, feeds, record_stream(spark, feeds[1]), "5 seconds")
 
 
 def _stream_join(spark: SparkSession, data_dir: str, job: str, header_watermark: str | None) -> DataFrame:
     run = run_folder(spark, job)
     lines_feed = stage_lines_csv(spark, data_dir, run)
     orders_feed = stage_parquet(tables.order_records(spark, data_dir), run, "orders")
-    out, checkpoint = f"{run}/output", f"{run}/checkpoint"
-    result = jobs.line_order_join_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed),
-                                         header_watermark=header_watermark)
-    replay(spark, [lines_feed, orders_feed],
-           lambda trigger: jobs.start(result, "append", checkpoint, trigger, fmt="parquet", path=out))
-    return spark.read.parquet(out)
+    deliveries = jobs.line_order_join_stream(line_stream(spark, lines_feed), record_stream(spark, orders_feed),
+                                             header_watermark=header_watermark)
+    join = OrderJoin(spark, f"{run}/join")
+    replay_stateless(spark, [lines_feed, orders_feed],
+                     lambda trigger: jobs.start(deliveries, "append", f"{run}/checkpoint", trigger, foreach_batch=join.apply))
+    return spark.read.parquet(join.pairs).drop("batch_id")
 
 
 @utc_job
@@ -187,11 +190,11 @@ def headerless_line_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines the stream join still holds without a header, after every batch, read from its saved state."""
     run = run_folder(spark, "headerless_line_backlog")
     feeds = [stage_lines_csv(spark, data_dir, run), stage_parquet(tables.order_records(spark, data_dir), run, "orders")]
-    checkpoint = f"{run}/checkpoint"
-    pairs = jobs.line_order_join_stream(line_stream(spark, feeds[0]), record_stream(spark, feeds[1]))
+    deliveries = jobs.line_order_join_stream(line_stream(spark, feeds[0]), record_stream(spark, feeds[1]))
+    join = OrderJoin(spark, f"{run}/join")
     for b in sorted({b for feed in feeds for b in staged_batches(spark, feed)}):
-        replay(spark, feeds, lambda trigger: jobs.start(pairs, "append", checkpoint, trigger, fmt="parquet", path=f"{run}/pairs"), [b], flush=False)
-        jobs.waiting_lines(spark, checkpoint).write.parquet(f"{run}/backlog/input_number={b}")
+        replay_stateless(spark, feeds, lambda trigger: jobs.start(deliveries, "append", f"{run}/checkpoint", trigger, foreach_batch=join.apply), [b])
+        join.waiting_lines().write.parquet(f"{run}/backlog/input_number={b}")
     return spark.read.parquet(f"{run}/backlog").select("input_number", "order_id", "line_count", "sum_quantity", "oldest_entry_ts")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from orderpulse.functions.parse import parse_headers, parse_line_columns
 from orderpulse.functions.windows import second_label, time_window, window_bounds
 from orderpulse.operators.aggregates import large_lines, quantity_sum
-from orderpulse.operators.joins import line_order_join
 
 
 def start(df: DataFrame, mode: str, checkpoint: str, trigger: dict, fmt: str | None = None,
@@ -63,11 +62,6 @@ def processing_time_windows_stream(lines: DataFrame, key: str = "product_id", si
         .select(*window_bounds(), key, "sum_quantity")
 
 
-def arrival_pairs_stream(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Lines joined to headers as two streams, each pair stamped with the time of the micro-batch that found it."""
-    return arrival_stamped(lines.select("order_id", "quantity").join(headers.select("order_id", "ship_country"), "order_id"))
-
-
 def arrival_country_totals(pairs: DataFrame, size: str = "30 seconds", slide: str = "15 seconds") -> DataFrame:
     """Quantity per ship country and window of wall-clock arrival: ship_country, window_start, window_end, sum_quantity."""
     return pairs.groupBy("ship_country", time_window("arrival_ts", size, slide).alias("window")) \
@@ -87,68 +81,48 @@ def unmarked(stream: DataFrame, time_col: str, watermark: str) -> tuple[DataFram
     return plain, F.col(time_col).alias(time_col, metadata=timed.schema[time_col].metadata)
 
 
-def country_window_totals_stream(lines: DataFrame, headers: DataFrame, size: str = "30 seconds",
+def country_window_totals_stream(lines: DataFrame, headers: DataFrame | None = None, size: str = "30 seconds",
                                  slide: str = "15 seconds", watermark: str = "5 seconds",
                                  header_watermark: str | None = None) -> DataFrame:
-    """Stream-stream join of lines to headers, then quantity per ship country and window.
+    """Quantity per ship country and window over pairs of a line and a header.
 
-    There is no time bound between the sides, so join state is kept for the
-    whole run and a pair is found whichever side arrives first. Append mode
-    emits each window once, after the watermark passes its end; a pair whose
-    window had already closed when it appeared is dropped there.
+    Append mode emits each window once, after the watermark passes its end; a
+    pair whose window had already closed when it appeared is dropped. The
+    watermark follows every line's time.
 
-    With only a line watermark, the watermark follows every line's time, and
-    lateness is judged only per window (see ``unmarked``). With
-    ``header_watermark`` each input carries its own watermark and the join's
-    own lateness rules apply.
+    With ``headers``, the two streams are joined here, and Spark holds both in
+    memory for the whole run. Without, ``lines`` are the timed pairs that an
+    ``OrderJoin`` has stored. These can also have a ``header_watermark`` on the
+    headers' own time, and the slower side then holds back closing.
     """
     window = time_window("entry_ts", size, slide).alias("window")
-    if header_watermark:
-        l = lines.withWatermark("entry_ts", watermark)
-        h = headers.withColumnRenamed("entry_ts", "header_ts").withWatermark("header_ts", header_watermark)
-        joined = line_order_join(l, h)
-        return joined.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity")) \
-            .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
-    # Only the columns the totals need enter the join state.
-    timed, mark = unmarked(lines.select("order_id", "quantity", "entry_ts"), "entry_ts", watermark)
-    pairs = timed.join(headers.select("order_id", "ship_country"), "order_id", "inner") \
-        .select("ship_country", "quantity", mark)
-    return pairs.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity")) \
-        .select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
+    if headers is not None:
+        # Only the columns the totals need enter the join state.
+        timed, mark = unmarked(lines.select("order_id", "quantity", "entry_ts"), "entry_ts", watermark)
+        pairs = timed.join(headers.select("order_id", "ship_country"), "order_id", "inner") \
+            .select("ship_country", "quantity", mark, F.lit(True).alias("paired"))
+    else:
+        pairs = lines.where("is_line").withWatermark("entry_ts", watermark)
+        if header_watermark:
+            pairs = pairs.unionByName(lines.where("not is_line").withWatermark("entry_ts", header_watermark))
+    return pairs.groupBy("ship_country", window).agg(quantity_sum().alias("sum_quantity"), F.max("paired").alias("has_pairs")) \
+        .where("has_pairs").select("ship_country", second_label(F.col("window.start")).alias("time_string"), "sum_quantity")
 
 
 def line_order_join_stream(lines: DataFrame, headers: DataFrame, watermark: str = "5 seconds",
                            header_watermark: str | None = None) -> DataFrame:
-    """Stream-stream inner join on order_id without a time bound (state kept for the run).
-
-    Spark's join discards input rows older than a watermark it sees on its
-    inputs, which without a time bound would lose pairs. With one watermark
-    it is declared on the join's output, where it travels downstream on
-    ``entry_ts``. With a watermark on each input, each is declared on its
-    own side and hidden from the join, so every pair is kept, and ``entry_ts``
-    carries the query's watermark, the lower of the two, downstream.
-    """
-    if not header_watermark:
-        return line_order_join(lines, headers).withWatermark("entry_ts", watermark)
-    timed, mark = unmarked(lines, "entry_ts", watermark)
-    h = headers.withWatermark("entry_ts", header_watermark).select("order_id", "ship_country", "employee_id")
-    return line_order_join(timed, h).select("order_id", "ship_country", "employee_id", "quantity", mark)
+    """Lines and headers as one stream of deliveries, which ``OrderJoin.apply`` joins on order_id without a time bound.
 
-
-def waiting_lines(spark: SparkSession, checkpoint: str, batch_id: int | None = None) -> DataFrame:
-    """Per order, the lines that a stopped ``line_order_join_stream`` holds without any header.
-
-    They are read from the join's saved state, as of its last micro-batch or
-    an earlier one that is still kept. State is stored by order id, so an order
-    is compared within its own state partition's rows.
+    Spark's own join of two streams holds every row in memory if no time
+    bound lets it forget any. Lines carry a watermark on ``entry_ts``. With
+    ``header_watermark`` headers carry one on theirs, and the query's watermark
+    is the lower of the two. Neither drops a row.
     """
-    reader = spark.read.format("statestore")
-    if batch_id is not None:
-        reader = reader.option("batchId", batch_id)
-    lines, headers = (reader.option("joinSide", side).load(checkpoint).select("value.*") for side in ("left", "right"))
-    per_order = lines.groupBy("order_id").agg(F.count("*").alias("line_count"), quantity_sum().alias("sum_quantity"),
-                                              F.min("entry_ts").alias("oldest_entry_ts"))
-    return per_order.join(headers.select("order_id"), "order_id", "left_anti")
+    sides = lines.withWatermark("entry_ts", watermark).select(F.lit(True).alias("is_line"), "order_id", "quantity", "entry_ts")
+    if header_watermark:
+        headers = headers.withWatermark("entry_ts", header_watermark)
+    known = ["order_id", "ship_country", *[c for c in ("employee_id", "entry_ts") if c in headers.columns and (c != "entry_ts" or header_watermark)]]
+    return sides.unionByName(headers.select(F.lit(False).alias("is_line"), *known), allowMissingColumns=True)
 
 
 def headers_from_text_stream(text: DataFrame) -> DataFrame:

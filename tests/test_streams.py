@@ -240,3 +240,29 @@ def test_order_text_parsed_as_a_stream_equals_batch_parse(spark, small_dir, scra
     cols = [*HEADER_FIELD_NAMES, "input_number"]
     assert spark_bag(spark.read.parquet(out).select(*cols)) == \
         spark_bag(texts.order_text_parse(spark, small_dir).select(*cols))
+
+
+def test_order_join_keeps_its_rows_in_files_and_can_repeat_a_batch(spark, scratch):
+    from orderpulse.schemas import ORDER_LINES, ORDER_RECORDS
+    from orderpulse.streaming import jobs
+    from orderpulse.streaming.order_join import OrderJoin
+    from orderpulse.streaming.replay import replay_stateless
+    at = dt.datetime(2024, 3, 4, 8)
+    # Made-up deliveries for the test: headers come before, with and after their lines, and order 4 gets none.
+    lines = spark.createDataFrame([(o, 1, 1.0, q, 0.0, b, at) for o, q, b in [(1, 5, 0), (2, 7, 0), (4, 9, 0), (3, 1, 1), (2, 8, 2)]], ORDER_LINES)
+    headers = spark.createDataFrame([{"order_id": o, "ship_country": c, "input_number": b, "entry_ts": at}
+                                     for o, c, b in [(1, "Peru", 0), (3, "Chile", 0), (2, "Spain", 1)]], ORDER_RECORDS)
+    feeds = [streams.stage_parquet(lines, scratch, "lines"), streams.stage_parquet(headers, scratch, "orders")]
+    sides = [spark.readStream.schema(s).parquet(f.source) for s, f in zip((ORDER_LINES, ORDER_RECORDS), feeds)]
+    join = OrderJoin(spark, f"{scratch}/join")
+
+    def twice(df, batch_id):
+        join.apply(df, batch_id)
+        join.apply(df, batch_id)
+
+    deliveries = jobs.line_order_join_stream(*sides)
+    progress = replay_stateless(spark, feeds, lambda trigger: jobs.start(deliveries, "append", f"{scratch}/ck", trigger, foreach_batch=twice))
+    assert not any(p["stateOperators"] for p in progress)
+    pairs = spark.read.parquet(join.pairs).select("batch_id", "order_id", "ship_country", "quantity").collect()
+    assert sorted(map(tuple, pairs)) == [(0, 1, "Peru", 5), (1, 2, "Spain", 7), (1, 3, "Chile", 1), (2, 2, "Spain", 8)]
+    assert [r["order_id"] for r in join.waiting_lines().collect()] == [4]
