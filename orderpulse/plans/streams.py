@@ -22,6 +22,8 @@ from orderpulse.streaming.order_join import TIMED_PAIRS, OrderJoin
 from orderpulse.streaming.product_pairs import ProductPairs
 from orderpulse.streaming.replay import Feed, new_feed, replay, replay_stateless, staged_batches
 
+DELAY_S = 5
+
 
 # --- staging -----------------------------------------------------------------
 
@@ -131,10 +133,11 @@ def late_line_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _country_window_totals(spark: SparkSession, run: str, feeds: list[Feed], headers: DataFrame, header_watermark: str | None) -> DataFrame:
+def _country_window_totals(spark: SparkSession, run: str, feeds: list[Feed], headers: DataFrame, both_timed: bool) -> DataFrame:
     """Join both feeds, batch by batch, then total the stored pairs as a stream of the same batches."""
+    header_watermark = f"{DELAY_S} seconds" if both_timed else None
     pairs = new_feed(spark, f"{run}/windows", "pairs", folder_col="batch_id")
-    join = OrderJoin(spark, f"{run}/join")
+    join = OrderJoin(spark, f"{run}/join", delay_s=DELAY_S if both_timed else None)
     join.write = join.timed_pairs_writer(pairs.staging)
     deliveries = jobs.line_order_join_stream(line_stream(spark, feeds[0]), headers, header_watermark=header_watermark)
     replay_stateless(spark, feeds, lambda trigger: jobs.start(deliveries, "append", f"{run}/join_checkpoint", trigger, foreach_batch=join.apply))
@@ -150,7 +153,7 @@ def country_window_totals_stream(spark: SparkSession, data_dir: str) -> DataFram
     run = run_folder(spark, "country_window_totals")
     feeds = [stage_lines_csv(spark, data_dir, run), stage_headers_text(spark, data_dir, run)]
     headers = jobs.headers_from_text_stream(files.stream_text_lines(spark, feeds[1].source))
-    return _country_window_totals(spark, run, feeds, headers, None)
+    return _country_window_totals(spark, run, feeds, headers, both_timed=False)
 
 
 @utc_job
@@ -158,7 +161,7 @@ def country_window_totals_two_watermarks(spark: SparkSession, data_dir: str) ->
     """Country window totals over the stream join with a 5 s watermark on each side's own entry time."""
     run = run_folder(spark, "country_window_totals_two_watermarks")
     feeds = [stage_lines_csv(spark, data_dir, run), stage_parquet(tables.order_records(spark, data_dir), run, "orders")]
-    return _country_window_totals(spark, run, feeds, record_stream(spark, feeds[1]), "5 seconds")
+    return _country_window_totals(spark, run, feeds, record_stream(spark, feeds[1]), both_timed=True)
 
 
 def _stream_join(spark: SparkSession, data_dir: str, job: str, header_watermark: str | None) -> DataFrame:

@@ -26,19 +26,33 @@ class OrderJoin:
     ``write(pairs, batch_id)`` stores the new pairs, by default under
     ``root/pairs``. If deliveries carry the time of their micro-batch as
     ``arrival_ts``, so do the pairs that it found.
+
+    With ``delay_s``, lines that arrive behind the time of either side by more
+    than so many seconds are left out. That time is the one known when the
+    batch before was planned, as in Spark's joins with watermarks.
     """
 
-    def __init__(self, spark: SparkSession, root: str, write: Callable[[DataFrame, int], None] | None = None):
+    def __init__(self, spark: SparkSession, root: str, write: Callable[[DataFrame, int], None] | None = None, delay_s: int | None = None):
         self.spark, self.deliveries, self.pairs = spark, f"{root}/deliveries", f"{root}/pairs"
         self.write = write or sinks.snapshot_writer(self.pairs)
+        self.delay_s = delay_s
 
     def held(self) -> tuple[DataFrame, DataFrame]:
         """All lines and all headers stored so far, with their ``batch_id``."""
         rows = self.spark.read.parquet(self.deliveries)
         return rows.where("is_line"), rows.where("not is_line")
 
+    def _in_time(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
+        times = self.spark.read.parquet(self.deliveries).where(F.col("batch_id") <= batch_id - 2).groupBy("is_line").agg(F.max("entry_ts").alias("latest"))
+        reached = times.agg(F.min(F.unix_millis("latest"))).first()[0]
+        if reached is None:
+            return deliveries
+        return deliveries.where(~F.col("is_line") | (F.unix_micros("entry_ts") > (reached - 1000 * self.delay_s) * 1000))
+
     def apply(self, deliveries: DataFrame, batch_id: int) -> None:
         """Join one batch of deliveries; usable as a ``foreachBatch`` function."""
+        if self.delay_s is not None and batch_id >= 2:
+            deliveries = self._in_time(deliveries, batch_id)
         deliveries.write.mode("overwrite").parquet(sinks.batch_folder(self.deliveries, batch_id))
         lines, headers = self.held()
         now, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id

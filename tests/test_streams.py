@@ -266,3 +266,15 @@ def test_order_join_keeps_its_rows_in_files_and_can_repeat_a_batch(spark, scratc
     pairs = spark.read.parquet(join.pairs).select("batch_id", "order_id", "ship_country", "quantity").collect()
     assert sorted(map(tuple, pairs)) == [(0, 1, "Peru", 5), (1, 2, "Spain", 7), (1, 3, "Chile", 1), (2, 2, "Spain", 8)]
     assert [r["order_id"] for r in join.waiting_lines().collect()] == [4]
+
+
+def test_order_join_leaves_out_lines_behind_both_sides(spark, scratch):
+    from orderpulse.streaming.order_join import OrderJoin
+    join = OrderJoin(spark, f"{scratch}/join", delay_s=5)
+    at = lambda second: dt.datetime(2024, 3, 4, 8) + dt.timedelta(seconds=second)
+    # Made-up deliveries for the test: by batch 2, lines have come to second 100 and headers to second 60.
+    for batch, rows in enumerate([[(True, 1, 1, None, at(100)), (False, 1, None, "Peru", at(60))], [(True, 1, 2, None, at(1))],
+                                  [(True, 1, 3, None, at(55)), (True, 1, 4, None, at(56))]]):
+        df = spark.createDataFrame(rows, "is_line boolean, order_id long, quantity int, ship_country string, entry_ts timestamp")
+        join.apply(df.withColumn("employee_id", F.lit(1)), batch)
+    assert sorted(r["quantity"] for r in spark.read.parquet(join.pairs).collect()) == [1, 2, 4]
