@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderpulse.functions.format import lines_per_file, total_line
+from orderpulse.functions.format import TEXT_FILE_MAX_BYTES, total_line
 from orderpulse.session import build_session
 from orderpulse.sources import files
 from orderpulse.streaming import jobs, sinks
@@ -59,7 +59,7 @@ def start_order_totals_text(spark: SparkSession, text_dir: str, output_dir: str,
     totals = jobs.order_window_totals_from_text(parsed) \
         .withColumn("line", total_line(F.col("order_id"), F.col("quantity")))
     main = jobs.start(totals, "append", f"{checkpoint_dir}/totals", {"processingTime": every},
-                      foreach_batch=sinks.text_lines_writer(output_dir, max_records_per_file=lines_per_file()))
+                      foreach_batch=sinks.text_lines_writer(output_dir, max_file_bytes=TEXT_FILE_MAX_BYTES))
     rejected = parsed.where(~F.col("valid")).select("received_ts", "value")
     side = jobs.start(rejected, "append", f"{checkpoint_dir}/quarantine", {"processingTime": every},
                       fmt="parquet", path=quarantine_dir)

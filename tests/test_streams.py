@@ -278,3 +278,12 @@ def test_order_join_leaves_out_lines_behind_both_sides(spark, scratch):
         df = spark.createDataFrame(rows, "is_line boolean, order_id long, quantity int, ship_country string, entry_ts timestamp")
         join.apply(df.withColumn("employee_id", F.lit(1)), batch)
     assert sorted(r["quantity"] for r in spark.read.parquet(join.pairs).collect()) == [1, 2, 4]
+
+
+def test_text_files_are_filled_up_to_their_greatest_size(spark, scratch):
+    from orderpulse.sources import fs
+    from orderpulse.streaming.sinks import text_lines_writer
+    lines = spark.range(4000).select(F.format_string("%d,7", F.col("id") + 10000).alias("line")).coalesce(1)
+    text_lines_writer(f"{scratch}/out", max_file_bytes=1000)(lines, 0)
+    sizes = [s for name, s in fs.file_sizes(spark, f"{scratch}/out").items() if "part-" in name]
+    assert len(sizes) == 32 and max(sizes) == 1000 and sum(sizes) == 32000
