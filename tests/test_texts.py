@@ -69,3 +69,9 @@ def test_header_dialect_edge_cases(spark):
     assert r.ship_name == "Name, Inc" and r.ship_region is None and r.ship_postal_code == "00123"
     assert r.ship_country == "Country "
     assert not got[2].valid and not got[3].valid and not got[4].valid
+
+
+def test_headers_are_split_once_when_filtered(spark, capsys):
+    df = spark.createDataFrame([("7, 'ABCDE'",)], "value string")
+    parse_headers(df, keep=()).where("valid").select("order_id", "ship_country").explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
